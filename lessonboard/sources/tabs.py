@@ -174,15 +174,18 @@ class LessonTables:
     excluded: DataFrame
 
 
-def load_tables(spark: SparkSession, tables_dir: str) -> LessonTables:
-    """Read every tab and lookup from ``tables_dir``/<name>.parquet."""
+def load_tables(spark: SparkSession, tables_dir: str, live: DataFrame | None = None) -> LessonTables:
+    """Read every tab and lookup from ``tables_dir``/<name>.parquet.
+
+    ``live`` replaces the stored live tab, for instance with a captured copy.
+    """
 
     def p(name: str) -> str:
         return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
     return LessonTables(
         archive=read_archive(spark, p("lesson_archive")),
-        live=read_lesson_log(spark, p("lesson_live")),
+        live=live if live is not None else read_lesson_log(spark, p("lesson_live")),
         schedule=read_schedule(spark, p("test_schedule")),
         levels=read_lookup(spark, p("vocab_levels"), "levels"),
         classes=read_lookup(spark, p("class_orders"), "classes"),

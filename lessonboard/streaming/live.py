@@ -85,8 +85,7 @@ def _start(
 
 def _board_outputs(rules: Rules) -> Outputs:
     def build(spark: SparkSession, tables_dir: str, capture: DataFrame) -> dict[str, DataFrame]:
-        tables = load_tables(spark, tables_dir)
-        tables = type(tables)(**{**tables.__dict__, "live": capture})
+        tables = load_tables(spark, tables_dir, live=capture)
         return scoreboard_tables(classify_tabs(tables, rules), rules)
 
     return build
@@ -94,8 +93,7 @@ def _board_outputs(rules: Rules) -> Outputs:
 
 def _hero_count_outputs(rules: Rules) -> Outputs:
     def build(spark: SparkSession, tables_dir: str, capture: DataFrame) -> dict[str, DataFrame]:
-        tables = load_tables(spark, tables_dir)
-        tables = type(tables)(**{**tables.__dict__, "live": capture})
+        tables = load_tables(spark, tables_dir, live=capture)
         log = classify_tabs(tables, rules).log
         return {"monthly_hero_counts": leaderboards.monthly_hero_counts(log, tables.excluded)}
 
