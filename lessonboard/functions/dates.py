@@ -15,18 +15,20 @@ SERIAL_PATTERN = r"^[0-9]{1,7}$"
 
 
 def parse_date_text(raw: Column, rules: Rules = DEFAULT_RULES) -> Column:
-    """The calendar date a cell's stripped text names, or null.
+    """The calendar date a cell's stripped text names, or null."""
+    return parse_stripped_date(strip_text(raw), rules)
 
-    Spelled dates are rebuilt as ISO text and read with ``try_to_date``, which
-    rejects impossible days such as 2026-02-30. A whole number within the
-    serial bounds counts days after the spreadsheet epoch.
+
+def parse_stripped_date(text: Column, rules: Rules = DEFAULT_RULES) -> Column:
+    """The calendar date already-stripped text names, or null.
+
+    One regex rewrites a spelled date as ``#yyyy-M-d`` (the mark tells a match
+    from unchanged text); ``try_to_date`` then rejects impossible days such as
+    2026-02-30. A whole number within the serial bounds counts days after the
+    spreadsheet epoch.
     """
-    text = strip_text(raw)
-    year = F.regexp_extract(text, DATE_PATTERN, 1)
-    month = F.regexp_extract(text, DATE_PATTERN, 3)
-    day = F.regexp_extract(text, DATE_PATTERN, 4)
-    iso = F.concat_ws("-", year, F.lpad(month, 2, "0"), F.lpad(day, 2, "0"))
-    spelled = F.when(year != "", F.try_to_date(iso, "yyyy-MM-dd"))
+    canon = F.regexp_replace(text, DATE_PATTERN, "#$1-$3-$4")
+    spelled = F.when(canon.startswith("#"), F.try_to_date(F.substring(canon, 2, 12), "yyyy-M-d"))
     serial_num = F.when(text.rlike(SERIAL_PATTERN), text.try_cast("int"))
     serial = F.when(
         serial_num.between(rules.serial_min, rules.serial_max),

@@ -22,5 +22,9 @@ def parse_number_text(raw: Column) -> Column:
     Spark would happily cast ``nan``, ``inf`` or ``95d``; the pattern guard keeps
     those out so that only what a teacher would call a number survives.
     """
-    stripped = strip_text(raw)
+    return parse_stripped_number(strip_text(raw))
+
+
+def parse_stripped_number(stripped: Column) -> Column:
+    """As ``parse_number_text``, for text that is already stripped."""
     return F.when(is_number_text(stripped), stripped.try_cast("double"))

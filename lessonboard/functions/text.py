@@ -7,8 +7,14 @@ from pyspark.sql import functions as F
 
 from lessonboard.rules import DEFAULT_RULES, Rules
 
-# Leading or trailing Unicode white space (tab, no-break space, U+3000 and the like).
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# The Unicode White_Space characters: tab to carriage return, space, next line,
+# no-break space, ogham space, en quad to hair space, line and paragraph
+# separators, narrow no-break space, medium mathematical space, ideographic space.
+WHITE_SPACE = (
+    "\t\n\u000b\u000c\r \u0085\u00a0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def _col(c: Column | str) -> Column:
@@ -18,10 +24,11 @@ def _col(c: Column | str) -> Column:
 def strip_text(c: Column | str) -> Column:
     """Remove leading and trailing Unicode white space; null stays null.
 
-    Spark's ``trim`` only removes ASCII spaces, while teachers' cells carry tabs
-    and ideographic spaces, so the regex uses Unicode white space classes.
+    Spark's one-argument ``trim`` only removes ASCII spaces, while teachers'
+    cells carry tabs and ideographic spaces, so ``btrim`` is given the whole
+    Unicode white space set (a character-set trim, no regex).
     """
-    return F.regexp_replace(_col(c), _EDGE_SPACE, "")
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def blank_to_null(c: Column | str) -> Column:

@@ -16,8 +16,10 @@ from lessonboard.functions import (
     is_number_text,
     parse_date_text,
     parse_number_text,
+    parse_stripped_date,
     strip_text,
 )
+from lessonboard.functions.numbers import parse_stripped_number
 from lessonboard.rules import DEFAULT_RULES, Rules
 from lessonboard.sources.tabs import HOMEWORK_COLUMNS
 
@@ -49,29 +51,35 @@ def stack_tabs(archive: DataFrame, live: DataFrame) -> DataFrame:
     )
 
 
-def _reject_reason(raw_date: Column, student: Column, rules: Rules) -> Column:
-    text = strip_text(raw_date)
-    return (
-        F.when(text.isNull() | text.isin(*rules.no_date_texts), F.lit("no_date"))
-        .when(parse_date_text(raw_date, rules).isNull(), F.lit("bad_date"))
-        .when(student.isNull() | (student == F.lit("")), F.lit("no_student"))
-    )
-
-
 def tag_rows(stacked: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Typed columns for every stacked row, plus ``reason`` when the load drops it."""
-    student = strip_text("student")
-    return stacked.select(
+    """Typed columns for every stacked row, plus ``reason`` when the load drops it.
+
+    Each cell is stripped once and parsed once: the stripped texts are a
+    projection of their own, which Catalyst keeps separate rather than
+    repeating the string work in every expression that reads them.
+    """
+    texts = stacked.select(
         F.col("source_rank").cast("int").alias("source_rank"),
         "row_no",
-        parse_date_text(F.col("lesson_date"), rules).alias("lesson_date"),
-        student.alias("student"),
+        F.col("lesson_date").alias("raw_date"),
+        strip_text("lesson_date").alias("_date_text"),
+        strip_text("student").alias("student"),
         *[blank_to_null(c).alias(c) for c in ["class_code", "attendance"]],
-        *[parse_number_text(F.col(c)).alias(c) for c in SCORE_COLUMNS],
+        *[strip_text(c).alias(f"_{c}_text") for c in SCORE_COLUMNS],
         *[blank_to_null(c).alias(c) for c in ["exam_type", *HOMEWORK_COLUMNS]],
-        _reject_reason(F.col("lesson_date"), student, rules).alias("reason"),
-        F.col("lesson_date").alias("raw_date"),
     )
+    typed = texts.select(
+        "*",
+        parse_stripped_date(F.col("_date_text"), rules).alias("lesson_date"),
+        *[parse_stripped_number(F.col(f"_{c}_text")).alias(c) for c in SCORE_COLUMNS],
+    )
+    date_text, student = F.col("_date_text"), F.col("student")
+    reason = (
+        F.when(date_text.isNull() | date_text.isin(*rules.no_date_texts), F.lit("no_date"))
+        .when(F.col("lesson_date").isNull(), F.lit("bad_date"))
+        .when(student.isNull() | (student == F.lit("")), F.lit("no_student"))
+    )
+    return typed.select(*PREPARED_COLUMNS, reason.alias("reason"), "raw_date")
 
 
 def prepare_log(archive: DataFrame, live: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

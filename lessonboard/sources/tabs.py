@@ -111,7 +111,7 @@ def _read(spark: SparkSession, path: str, schema: StructType, fmt: str | None) -
     else:
         raw = spark.read.parquet(path)
     present = set(raw.columns)
-    return raw.select(
+    return _spread(raw).select(
         [
             (F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
             for f in schema.fields
@@ -119,6 +119,19 @@ def _read(spark: SparkSession, path: str, schema: StructType, fmt: str | None) -
     )
 
 
+def _spread(df: DataFrame) -> DataFrame:
+    """Split a scan that yields fewer tasks than the cluster has cores.
+
+    A small export is one file of one or two row groups, which would leave the
+    string parsing to one or two tasks. A large input already has many splits
+    and is left as it is, so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_lesson_log(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
     """The live lesson tab: lesson columns plus the three homework marks."""
     return _read(spark, path, LIVE_SCHEMA, fmt)
