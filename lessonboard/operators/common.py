@@ -31,10 +31,12 @@ def exclude_students(log: DataFrame, excluded: DataFrame) -> DataFrame:
     return log.join(bounded_broadcast(names), "student", "left_anti")
 
 
-def excluded_only(log: DataFrame, excluded: DataFrame) -> DataFrame:
-    """Semi join: the rows of excluded students."""
-    names = excluded.select(strip_text("student").alias("student")).distinct()
-    return log.join(bounded_broadcast(names), "student", "left_semi")
+def flag_excluded(log: DataFrame, excluded: DataFrame, name: str = "is_excluded") -> DataFrame:
+    """Adds a boolean column telling whether the row's student is excluded."""
+    names = excluded.select(strip_text("student").alias("student")).distinct().withColumn(name, F.lit(True))
+    return log.join(bounded_broadcast(names), "student", "left").withColumn(
+        name, F.coalesce(F.col(name), F.lit(False))
+    )
 
 
 def number_rows(

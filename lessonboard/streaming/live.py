@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lessonboard.operators import leaderboards
-from lessonboard.plans.jobs import scoreboard_tables
+from lessonboard.plans.jobs import load_lesson_log, scoreboard_tables
 from lessonboard.plans.prepare import classify_tabs
 from lessonboard.rules import DEFAULT_RULES, Rules
 from lessonboard.sources import load_tables, read_snapshot_stream
@@ -83,10 +83,11 @@ def _start(
     return writer.start()
 
 
-def _board_outputs(rules: Rules) -> Outputs:
+def _board_outputs(rules: Rules, out_dir: str) -> Outputs:
     def build(spark: SparkSession, tables_dir: str, capture: DataFrame) -> dict[str, DataFrame]:
+        # Store the capture's classified log once; the eight outputs read it back.
         tables = load_tables(spark, tables_dir, live=capture)
-        return scoreboard_tables(classify_tabs(tables, rules), rules)
+        return scoreboard_tables(load_lesson_log(spark, tables, out_dir, rules), rules)
 
     return build
 
@@ -116,7 +117,7 @@ def start_live_scoreboard(
     ``tables_dir`` provides the archive, schedule and lookups; the captures
     arrive under ``snapshots_path``. By default a batch runs every 30 seconds.
     """
-    handler = _capture_handler(tables_dir, out_dir, _board_outputs(rules))
+    handler = _capture_handler(tables_dir, out_dir, _board_outputs(rules, out_dir))
     return _start(
         spark, snapshots_path, handler, checkpoint or f"{out_dir}/_checkpoint",
         available_now, trigger_seconds, max_files_per_trigger,
