@@ -131,3 +131,14 @@ def classify(
         .withColumn("status", status)
         .withColumn("retest", F.when(F.col("status") == "normal", ~passes_all(rules)))
     )
+
+
+def unmarked_comprehensive(log: DataFrame) -> DataFrame:
+    """Lessons the schedule makes comprehensive but whose own exam type is not marked.
+
+    Needs ``scheduled`` and ``marked`` (``flag_comprehensive``); the stored
+    exam type is shown so the teacher can correct the log.
+    """
+    return log.filter(F.col("scheduled") & ~F.col("marked")).select(
+        "lesson_date", "source_rank", "row_no", "student", "exam_type", "status"
+    )

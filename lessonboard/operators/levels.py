@@ -202,3 +202,18 @@ def schedule_row_checks(
         ),
         (has_student & has_date & vocab).alias("level_candidate"),
     )
+
+
+def schedule_students_without_lessons(schedule: DataFrame, log: DataFrame) -> DataFrame:
+    """Names on the typed schedule that never appear in the prepared log, with their tests.
+
+    Catches misspelled names and students who left: their tests can neither
+    mark a comprehensive exam nor set a level.
+    """
+    named = schedule.filter(F.col("student").isNotNull())
+    missing = named.join(roster_students(log), "student", "left_anti")
+    return missing.groupBy("student").agg(
+        F.count(F.lit(1)).alias("tests"),
+        F.min("test_date").alias("first_test_date"),
+        F.max("test_date").alias("last_test_date"),
+    )

@@ -93,6 +93,20 @@ def comprehensive_lessons(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def unmarked_comprehensive_lessons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lessons on a scheduled comprehensive-exam day whose exam type is not marked."""
+    from lessonboard.operators.classify import unmarked_comprehensive
+
+    return unmarked_comprehensive(_prepared(spark, tables_dir).log)
+
+
+def schedule_students_without_lessons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scheduled students who never appear in either lesson tab."""
+    t = load_tables(spark, tables_dir)
+    log = cleaning.prepare_log(t.archive, t.live, R)
+    return levels.schedule_students_without_lessons(cleaning.clean_schedule(t.schedule, R), log)
+
+
 # Board
 
 

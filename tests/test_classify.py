@@ -133,3 +133,16 @@ def test_counts_laws_on_small_tables(spark, small_dir):
     status = queries.lesson_status(spark, small_dir)
     assert status.filter(F.col("status").isNull()).count() == 0
     assert status.filter((F.col("status") == "normal") != F.col("retest").isNotNull()).count() == 0
+
+
+def test_unmarked_comprehensive(spark):
+    from lessonboard.operators.classify import unmarked_comprehensive
+
+    live = [
+        (1, "2026-03-02", "S1", "중등", "출석", "90", "90", "90", None, "단어"),
+        (2, "2026-03-02", "S2", "중등", "출석", "90", "90", "90", None, "총괄"),
+        (3, "2026-03-02", "S3", "중등", "출석", "90", "90", "90"),
+    ]
+    schedule = [(1, "S1", "2026-03-02", "1", "10", "x", ""), (2, "S2", "2026-03-02", "1", "12", "x", "")]
+    log = classify_tabs(tables(spark, live=live, schedule=schedule)).log
+    assert [(r.student, r.exam_type) for r in unmarked_comprehensive(log).collect()] == [("S1", "단어")]

@@ -51,3 +51,16 @@ def test_level_groups_and_occupancy(spark):
     assert [(g.level, g.members, g.names) for g in groups] == [("commoner", 2, "가□다, 가□")]
     occ = levels.level_occupancy(log, held, t.levels).collect()
     assert len(occ) == 9 and sum(r.active for r in occ) == 1
+
+
+def test_schedule_students_without_lessons(spark):
+    live = [(1, "2026-03-02", "S1", "중등", "출석", "100")]
+    schedule = [
+        (1, " S1", "2026-01-05", "1", "2", "중학기초", ""),
+        (2, "S9", "2026-01-05", "1", "2", "중학기초", ""),
+        (3, "S9", "bad", "1", "2", "중학기초", ""),
+        (4, "  ", "2026-01-05", "1", "2", "중학기초", ""),
+    ]
+    t = tables(spark, live=live, schedule=schedule)
+    out = levels.schedule_students_without_lessons(clean_schedule(t.schedule), prepare_log(t.archive, t.live)).collect()
+    assert [(r.student, r.tests, str(r.first_test_date)) for r in out] == [("S9", 2, "2026-01-05")]
