@@ -37,9 +37,17 @@ def prepare(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT_RULES)
 
 
 def write_lesson_log(log: DataFrame, path: str) -> None:
-    """Store the classified table partitioned by lesson month; a rerun replaces it."""
+    """Store the classified table partitioned by lesson month; a rerun replaces it.
+
+    The ``rebalance`` hint groups rows by month before the write, and adaptive
+    execution splits a large month into pieces of the advisory partition
+    size, so each task writes one file of one month instead of every task
+    writing a small file into every month. Unlike a range repartition it
+    needs no sampling pass over the (re-computed) input.
+    """
     (
         log.select(*LESSON_LOG_COLUMNS, month_start("lesson_date").alias("lesson_month"))
+        .hint("rebalance", "lesson_month")
         .write.mode("overwrite")
         .partitionBy("lesson_month")
         .parquet(path)
