@@ -72,3 +72,18 @@ def test_timeline_labels_and_order(spark):
     live = [(2, "2026-03-05", "S1", "중등", "지각"), (1, "2026-03-05", "S1", "중등", "출석"), (3, "2026-03-04", "S1")]
     tl = report.student_timeline(classify_tabs(tables(spark, live=live)).log).orderBy("position").collect()
     assert [(r.row_no, r.label) for r in tl] == [(3, "3/4"), (1, "3/5"), (2, "3/5 ⏰")]
+
+
+def test_custom_period_default_and_given_start(spark):
+    live = [
+        (1, "2025-11-01", "S1"), (2, "2025-12-20", "S1"), (3, "2026-03-10", "S1"),
+        (4, "2026-03-01", "S2"), (5, "2026-03-12", "S2"),
+    ]
+    log = classify_tabs(tables(spark, live=live)).log
+    tl = report.student_report(log, "custom", AS_OF)["timeline"]
+    # S1 starts 90 days back (2025-12-15); S2's first lesson is later, so it starts there.
+    assert {(r.student, r.row_no) for r in tl.collect()} == {("S1", 2), ("S1", 3), ("S2", 4), ("S2", 5)}
+    given = report.student_report(log, "custom", AS_OF, custom_start=dt.date(2026, 3, 5))["timeline"]
+    assert {(r.student, r.row_no) for r in given.collect()} == {("S1", 3), ("S2", 5)}
+    month = report.student_report(log, "2025-12", AS_OF)["timeline"]
+    assert [(r.student, r.position, r.label) for r in month.collect()] == [("S1", 1, "12/20")]
