@@ -146,3 +146,14 @@ def test_unmarked_comprehensive(spark):
     schedule = [(1, "S1", "2026-03-02", "1", "10", "x", ""), (2, "S2", "2026-03-02", "1", "12", "x", "")]
     log = classify_tabs(tables(spark, live=live, schedule=schedule)).log
     assert [(r.student, r.exam_type) for r in unmarked_comprehensive(log).collect()] == [("S1", "단어")]
+
+
+def test_duplicate_entries(spark):
+    from lessonboard.operators.board import duplicate_lesson_entries
+
+    row = ("2026-02-27", "S1", "중등", "출석", "95", "95", "90")
+    archive = [(1, *row), (2, "2026-02-27", "S2", "중등", "출석", "95")]
+    live = [(7, *row), (8, "2026-02-27", "S2", "중등", "출석", "96"), (9, "2026-02-27", "S2", "중등", "출석", "95")]
+    log = classify_tabs(tables(spark, live=live, archive=archive)).log
+    got = {(r.student, r.rows, r.in_both_tabs, r.identical) for r in duplicate_lesson_entries(log).collect()}
+    assert got == {("S1", 2, True, True), ("S2", 3, True, False)}

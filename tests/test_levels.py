@@ -64,3 +64,18 @@ def test_schedule_students_without_lessons(spark):
     t = tables(spark, live=live, schedule=schedule)
     out = levels.schedule_students_without_lessons(clean_schedule(t.schedule), prepare_log(t.archive, t.live)).collect()
     assert [(r.student, r.tests, str(r.first_test_date)) for r in out] == [("S9", 2, "2026-01-05")]
+
+
+def test_schedule_row_checks(spark):
+    schedule = [
+        (1, "S1", "2026-01-05", "1", "10", "중학기초 2판", ""),
+        (2, "S1", "2026-01-05", "10", "1", "독해교재 1", ""),
+        (3, "", "2026-01-05", "a", "10", "중학기초", None),
+        (4, "S2", "nan", " 3.7 ", "12.2", "중학기초", ""),
+    ]
+    t = tables(spark, schedule=schedule)
+    rows = {r.row_no: r for r in levels.schedule_row_checks(t.schedule, t.levels).collect()}
+    assert (rows[1].span, rows[1].vocab_book, rows[1].comprehensive_key, rows[1].level_candidate) == (10, True, True, True)
+    assert (rows[2].span, rows[2].vocab_book, rows[2].comprehensive_key) == (-8, False, False)
+    assert (rows[3].has_student, rows[3].has_range, rows[3].span, rows[3].level_candidate) == (False, False, None, False)
+    assert (rows[4].has_date, rows[4].span, rows[4].comprehensive_key, rows[4].level_candidate) == (False, 10, False, False)
