@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,17 +13,26 @@ from lessonboard.functions import strip_text
 # Lookup tables at or under this many rows are broadcast; bigger ones fall back
 # to whatever join Catalyst and AQE choose (sort-merge beyond the threshold).
 BROADCAST_MAX_ROWS = 100_000
+# A size check is reused for this many seconds by plans with the same meaning.
+CHECK_TTL_SECONDS = 300.0
+_checked: dict[tuple[int, int], tuple[bool, float]] = {}
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df`` unchanged.
 
     The check reads at most ``max_rows + 1`` rows, so it stays cheap even when
-    the table turns out to be large.
+    the table turns out to be large. A job uses the same lookup many times, so
+    the answer is remembered briefly for plans with the same semantics; after
+    ``CHECK_TTL_SECONDS`` the table is counted again, in case it has grown.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    key = (df.semanticHash(), max_rows)
+    now = time.monotonic()
+    hit = _checked.get(key)
+    if hit is None or now - hit[1] > CHECK_TTL_SECONDS:
+        hit = (df.limit(max_rows + 1).count() <= max_rows, now)
+        _checked[key] = hit
+    return F.broadcast(df) if hit[0] else df
 
 
 def exclude_students(log: DataFrame, excluded: DataFrame) -> DataFrame:

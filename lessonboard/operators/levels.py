@@ -23,16 +23,20 @@ from lessonboard.rules import DEFAULT_RULES, Rules
 MAX_LEVELS = 1000
 
 
+def _level_dim(levels: DataFrame) -> DataFrame:
+    """The level lookup, broadcast after one size check shared by every use."""
+    return bounded_broadcast(levels.select("level_rank", "book_key", "level"), MAX_LEVELS)
+
+
 def _book_matches(books: DataFrame, levels: DataFrame) -> DataFrame:
     """Pairs of a distinct book row and a level key its name contains."""
-    keys = bounded_broadcast(levels.select("level_rank", "book_key", "level"), MAX_LEVELS)
-    return books.join(keys, F.col("book_name").contains(F.col("book_key")), "inner")
+    return books.join(_level_dim(levels), F.col("book_name").contains(F.col("book_key")), "inner")
 
 
 def vocab_books(schedule: DataFrame, levels: DataFrame) -> DataFrame:
     """Distinct book names (typed schedule) containing some level key."""
     books = schedule.select("book_name").filter(F.col("book_name").isNotNull()).distinct()
-    keys = bounded_broadcast(levels.select("book_key"), MAX_LEVELS)
+    keys = _level_dim(levels).select("book_key")
     return books.join(keys, F.col("book_name").contains(F.col("book_key")), "left_semi")
 
 
@@ -63,8 +67,7 @@ def book_level_resolution(
         .otherwise(F.col("lowest.book_key"))
     )
     resolved = picked.select("book_name", "options", key.alias("book_key"))
-    dim = bounded_broadcast(levels.select("book_key", "level_rank", "level"), MAX_LEVELS)
-    return resolved.join(dim, "book_key").select(
+    return resolved.join(_level_dim(levels), "book_key").select(
         "book_name", "options", "book_key", F.col("level_rank").cast("int"), "level"
     )
 

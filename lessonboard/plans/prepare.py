@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from lessonboard.functions import month_start
 from lessonboard.operators.classify import classify, comprehensive_keys, flag_comprehensive
 from lessonboard.operators.cleaning import PREPARED_COLUMNS, clean_schedule, prepare_log
@@ -24,9 +25,17 @@ class Prepared:
     schedule: DataFrame  # typed schedule
 
 
-def classify_tabs(tables: LessonTables, rules: Rules = DEFAULT_RULES) -> Prepared:
-    """Type both lesson tabs and the schedule, flag comprehensive exams and judge every row."""
-    log = prepare_log(tables.archive, tables.live, rules)
+def classify_tabs(
+    tables: LessonTables, rules: Rules = DEFAULT_RULES, tagged: DataFrame | None = None
+) -> Prepared:
+    """Type both lesson tabs and the schedule, flag comprehensive exams and judge every row.
+
+    ``tagged`` may pass the already typed rows (``tag_rows``) to build on.
+    """
+    if tagged is None:
+        log = prepare_log(tables.archive, tables.live, rules)
+    else:
+        log = tagged.filter(F.col("reason").isNull()).select(PREPARED_COLUMNS)
     schedule = clean_schedule(tables.schedule, rules)
     keys = comprehensive_keys(schedule, rules)
     return Prepared(tables, classify(flag_comprehensive(log, keys, rules), rules), schedule)
