@@ -270,6 +270,12 @@ def first_class(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report.first_class(cleaning.prepare_log(t.archive, t.live, R))
 
 
+def class_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each row where a student's stored class code changes from their previous row."""
+    t = load_tables(spark, tables_dir)
+    return report.class_changes(cleaning.prepare_log(t.archive, t.live, R))
+
+
 def student_date_span(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = load_tables(spark, tables_dir)
     return report.student_date_span(cleaning.prepare_log(t.archive, t.live, R))

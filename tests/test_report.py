@@ -87,3 +87,21 @@ def test_custom_period_default_and_given_start(spark):
     assert {(r.student, r.row_no) for r in given.collect()} == {("S1", 3), ("S2", 5)}
     month = report.student_report(log, "2025-12", AS_OF)["timeline"]
     assert [(r.student, r.position, r.label) for r in month.collect()] == [("S1", 1, "12/20")]
+
+
+def test_class_changes(spark):
+    archive = [(1, "2026-02-27", "S1", "초등"), (2, "2026-02-27", "S2", "중등")]
+    live = [
+        (5, "2026-02-27", "S1", "중등"),   # same day, live tab after archive: change
+        (6, "2026-03-02", "S1", "중등"),
+        (7, "2026-03-03", "S1", None),     # null class: change
+        (8, "2026-03-04", "S1", None),     # null again: no change
+        (9, "2026-03-04", "S1", "초등"),   # later row the same day: change
+        (10, "2026-03-02", "S2", "중등"),
+    ]
+    t = tables(spark, archive=archive, live=live)
+    got = sorted(
+        (r.student, r.row_no, r.previous_class, r.class_code)
+        for r in report.class_changes(prepare_log(t.archive, t.live)).collect()
+    )
+    assert got == [("S1", 5, "초등", "중등"), ("S1", 7, "중등", None), ("S1", 9, None, "초등")]
