@@ -94,8 +94,14 @@ def _detect_format(path: str) -> str:
     return "csv" if lower.endswith(".csv") or lower.endswith(".csv.gz") else "parquet"
 
 
-def _read(spark: SparkSession, path: str, schema: StructType, fmt: str | None) -> DataFrame:
-    """Scan one tab and conform it to ``schema``; absent columns become nulls."""
+def _read(
+    spark: SparkSession, path: str, schema: StructType, fmt: str | None, spread: bool = True
+) -> DataFrame:
+    """Scan one tab and conform it to ``schema``; absent columns become nulls.
+
+    ``spread`` splits a scan with too few tasks (see ``_spread``); lookups,
+    which are tiny and broadcast, are read as they are.
+    """
     fmt = fmt or _detect_format(path)
     if fmt == "csv":
         raw = (
@@ -111,7 +117,7 @@ def _read(spark: SparkSession, path: str, schema: StructType, fmt: str | None) -
     else:
         raw = spark.read.parquet(path)
     present = set(raw.columns)
-    return _spread(raw).select(
+    return (_spread(raw) if spread else raw).select(
         [
             (F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
             for f in schema.fields
@@ -154,7 +160,7 @@ def read_schedule(spark: SparkSession, path: str | None, fmt: str | None = None)
 def read_lookup(spark: SparkSession, path: str, kind: str) -> DataFrame:
     """One of the fixed lookup tables: ``levels``, ``classes`` or ``excluded``."""
     schema = {"levels": LEVELS_SCHEMA, "classes": CLASSES_SCHEMA, "excluded": EXCLUDED_SCHEMA}[kind]
-    return _read(spark, path, schema, None)
+    return _read(spark, path, schema, None, spread=False)
 
 
 def read_snapshot_stream(

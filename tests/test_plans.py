@@ -40,3 +40,20 @@ def test_stored_table_prunes_months(spark, small_dir, tmp_path):
     assert "PartitionFilters: [isnotnull(lesson_month" in plan
     assert "PushedFilters: [IsNotNull(lesson_date), GreaterThanOrEqual(lesson_date" in plan
     assert read_lesson_log(spark, path).count() == p.log.count()
+
+
+def test_leaderboard_limits_before_shuffle(spark, small_dir):
+    p = prepare(spark, small_dir)
+    counts = leaderboards.monthly_hero_counts(p.log, p.tables.excluded)
+    df = leaderboards.rank_leaderboard(counts, ["month"])
+    df.count()
+    plan = _plan(df)
+    assert "WindowGroupLimit" in plan and ", Partial" in plan
+
+
+def test_lookups_are_not_reshuffled(spark, small_dir):
+    from lessonboard.sources import load_tables
+
+    t = load_tables(spark, small_dir)
+    for lookup in (t.levels, t.classes, t.excluded):
+        assert "RoundRobinPartitioning" not in _plan(lookup)
