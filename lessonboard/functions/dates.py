@@ -2,18 +2,30 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from lessonboard.functions.text import strip_text
 from lessonboard.rules import DEFAULT_RULES, Rules
 
-# Four-digit year, month and day with one separator used twice:
-# yyyy-M-d, "yyyy. M. d", yyyy.M.d or yyyy/M/d.
-DATE_PATTERN = r"^([0-9]{4})(-|\. |\.|/)([0-9]{1,2})\2([0-9]{1,2})$"
 SERIAL_PATTERN = r"^[0-9]{1,7}$"
 
 
+def date_pattern(rules: Rules = DEFAULT_RULES) -> str:
+    """Four-digit year, month and day with one of the rules' separators used twice.
+
+    Longer separators come first, so ". " is tried before ".".
+    """
+    seps = sorted(rules.date_separators, key=len, reverse=True)
+    alternatives = "|".join(re.escape(s) for s in seps)
+    return rf"^([0-9]{{4}})({alternatives})([0-9]{{1,2}})\2([0-9]{{1,2}})$"
+
+
+DATE_PATTERN = date_pattern()
+
+
 def parse_date_text(raw: Column, rules: Rules = DEFAULT_RULES) -> Column:
     """The calendar date a cell's stripped text names, or null."""
     return parse_stripped_date(strip_text(raw), rules)
@@ -27,7 +39,8 @@ def parse_stripped_date(text: Column, rules: Rules = DEFAULT_RULES) -> Column:
     2026-02-30. A whole number within the serial bounds counts days after the
     spreadsheet epoch.
     """
-    canon = F.regexp_replace(text, DATE_PATTERN, "#$1-$3-$4")
+    pattern = DATE_PATTERN if rules.date_separators == DEFAULT_RULES.date_separators else date_pattern(rules)
+    canon = F.regexp_replace(text, pattern, "#$1-$3-$4")
     spelled = F.when(canon.startswith("#"), F.try_to_date(F.substring(canon, 2, 12), "yyyy-M-d"))
     serial_num = F.when(text.rlike(SERIAL_PATTERN), text.try_cast("int"))
     serial = F.when(

@@ -90,11 +90,18 @@ def daily_scoreboard(
     )
 
 
-def hero_audit(classified: DataFrame, excluded: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Scored, attending rows on the board with each hero condition spelled out."""
+def hero_audit(
+    classified: DataFrame, excluded: DataFrame, rules: Rules = DEFAULT_RULES, heroes_only: bool = False
+) -> DataFrame:
+    """Scored, attending rows on the board with each hero condition spelled out.
+
+    Comprehensive rows are included; ``heroes_only`` keeps just the heroes.
+    """
     rows = exclude_students(classified, excluded).filter(
         ~is_absent(rules) & F.col("vocab").isNotNull() & F.col("spell").isNotNull()
     )
+    if heroes_only:
+        rows = rows.filter(F.col("status") == "hero")
     return rows.select(
         "lesson_date",
         "source_rank",

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import datetime as _dt
 import re
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lessonboard.functions import month_start, strip_text, with_late_suffix
 from lessonboard.operators.common import number_rows
+from lessonboard.operators.filters import for_students
 from lessonboard.operators.summaries import _rate_columns, _with_rate, status_counts
 from lessonboard.rules import DEFAULT_RULES, Rules
 
@@ -215,14 +217,18 @@ def student_report(
     as_of: _dt.date | None = None,
     rules: Rules = DEFAULT_RULES,
     custom_start: _dt.date | None = None,
+    students: Iterable[str] | DataFrame | None = None,
 ) -> dict[str, DataFrame]:
-    """All report tables for every student over one period ending ``as_of``.
+    """All report tables over one period ending ``as_of``, for every student or a selection.
 
     Keys: ``timeline``, ``header`` (first class and the period's hero rate),
-    ``subjects``, ``homework`` and ``summary`` (status counts).
+    ``subjects``, ``homework`` and ``summary`` (status counts). The first
+    class is taken over each student's whole history, before any filtering.
     """
     if as_of is None:
         raise ValueError("as_of is required")
+    if students is not None:
+        classified = for_students(classified, students)
     rows = in_period(classified, period, as_of, rules, custom_start)
     timeline = student_timeline(rows, rules)
     rates = _with_rate(

@@ -42,6 +42,10 @@ class Rules:
     hw_not_submitted: str = "미제출"
     hw_incomplete: tuple[str, ...] = ("미완", "x")
 
+    # Separators of the spelled dates, each used twice: yyyy-M-d, "yyyy. M. d",
+    # yyyy.M.d and yyyy/M/d (four-digit year, one- or two-digit month and day).
+    date_separators: tuple[str, ...] = ("-", ". ", ".", "/")
+
     # Date-text values that mean "no date" after stripping.
     no_date_texts: tuple[str, ...] = ("", "nan", "None")
 
