@@ -51,6 +51,23 @@ def default_date(log: DataFrame, as_of: _dt.date) -> DataFrame:
     ).select(F.lit(as_of).alias("as_of"), "default_date")
 
 
+def attach_class_order(log: DataFrame, classes: DataFrame) -> DataFrame:
+    """Adds ``class_order`` by the stored class code; unknown or null classes get null."""
+    orders = bounded_broadcast(classes.select("class_code", F.col("class_order").cast("int")))
+    return log.join(orders, "class_code", "left")
+
+
+def display_labels(classified: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Adds ``board_label`` (masked name) and ``date_label`` (M/d), both marked when late."""
+    late = F.col("is_late")
+    return classified.withColumns(
+        {
+            "board_label": with_late_suffix(mask_name("student", rules), late, rules),
+            "date_label": with_late_suffix(F.date_format("lesson_date", "M/d"), late, rules),
+        }
+    )
+
+
 def _status_rank():
     return F.array_position(F.array(*[F.lit(s) for s in STATUS_ORDER]), F.col("status"))
 
@@ -65,8 +82,7 @@ def daily_scoreboard(
     code), name in code point order, then tab and row number.
     """
     kept = exclude_students(classified, excluded)
-    orders = bounded_broadcast(classes.select("class_code", F.col("class_order").cast("int")))
-    board = kept.join(orders, "class_code", "left").select(
+    board = display_labels(attach_class_order(kept, classes), rules).select(
         "*",
         _status_rank().alias("_status"),
         F.col("class_order").isNull().cast("int").alias("_unknown"),
@@ -86,7 +102,7 @@ def daily_scoreboard(
         "student",
         "status",
         "class_order",
-        with_late_suffix(mask_name("student", rules), F.col("is_late"), rules).alias("label"),
+        F.col("board_label").alias("label"),
     )
 
 
@@ -155,14 +171,8 @@ def retest_list(classified: DataFrame, excluded: DataFrame, rules: Rules = DEFAU
 
 def pending_list(classified: DataFrame, excluded: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Attending rows whose scores are not entered yet, labelled as on the board."""
-    rows = exclude_students(classified.filter(F.col("status") == "pending"), excluded)
-    return rows.select(
-        "lesson_date",
-        "source_rank",
-        "row_no",
-        "student",
-        with_late_suffix(mask_name("student", rules), F.col("is_late"), rules).alias("label"),
-    )
+    rows = display_labels(exclude_students(classified.filter(F.col("status") == "pending"), excluded), rules)
+    return rows.select("lesson_date", "source_rank", "row_no", "student", F.col("board_label").alias("label"))
 
 
 def duplicate_lesson_entries(classified: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lessonboard.functions import month_start
 from lessonboard.operators.common import exclude_students, top_rows
+from lessonboard.operators.filters import between_dates, in_month
 from lessonboard.rules import DEFAULT_RULES, Rules
 
 
@@ -17,11 +18,16 @@ def _heroes(classified: DataFrame, excluded: DataFrame) -> DataFrame:
     return exclude_students(classified.filter(F.col("status") == "hero"), excluded)
 
 
-def monthly_hero_counts(classified: DataFrame, excluded: DataFrame) -> DataFrame:
+def monthly_hero_counts(
+    classified: DataFrame, excluded: DataFrame, day: _dt.date | None = None
+) -> DataFrame:
     """Hero rows per calendar month and student; students without heroes are absent.
 
-    A month counts all its days. Rows, not days, are counted.
+    A month counts all its days, also those after a chosen ``day``; with
+    ``day`` only that day's month is counted. Rows, not days, are counted.
     """
+    if day is not None:
+        classified = in_month(classified, day)
     return (
         _heroes(classified, excluded)
         .groupBy(month_start("lesson_date").alias("month"), "student")
@@ -89,6 +95,20 @@ def cumulative_hero_counts(
     )
 
 
+def hero_counts_as_of(
+    classified: DataFrame, excluded: DataFrame, day: _dt.date, rules: Rules = DEFAULT_RULES,
+    since: _dt.date | None = None,
+) -> DataFrame:
+    """Each student's hero rows from ``since`` through ``day``: one date of the cumulative counts."""
+    since = since or rules.season_start
+    return (
+        _heroes(between_dates(classified, since, day), excluded)
+        .groupBy("student")
+        .agg(F.count(F.lit(1)).alias("hero_count"))
+        .select(F.lit(day).alias("as_of_date"), "student", "hero_count")
+    )
+
+
 def rank_leaderboard(counts: DataFrame, group: Sequence[str], rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Top ``rules.top_n`` per group by hero count, then name; with rank, tier and pct.
 

@@ -77,16 +77,27 @@ def roster_students(log: DataFrame) -> DataFrame:
     return log.select("student").distinct()
 
 
+def schedule_for_roster(schedule: DataFrame, roster: DataFrame) -> DataFrame:
+    """Schedule rows of the students in ``roster`` (a table with a ``student`` column)."""
+    return schedule.join(roster.select("student").distinct(), "student", "left_semi")
+
+
+def vocab_book_rows(schedule: DataFrame, levels: DataFrame) -> DataFrame:
+    """Typed schedule rows with a name and a date whose book contains some level key."""
+    return schedule.filter(F.col("student").isNotNull() & F.col("test_date").isNotNull()).join(
+        vocab_books(schedule, levels), "book_name", "left_semi"
+    )
+
+
 def latest_vocab_book(schedule: DataFrame, levels: DataFrame, log: DataFrame) -> DataFrame:
     """Each logged student's newest vocabulary-book test; ties go to the lowest row_no.
 
     ``schedule`` is the typed schedule. The test may lie after every lesson,
-    and an older vocabulary test beats a newer test in another book.
+    and an older vocabulary test beats a newer test in another book. The
+    newest row is picked per student first (a combining aggregate) and only
+    then matched to the log's roster, which is the smaller side by then.
     """
-    candidates = schedule.filter(
-        F.col("student").isNotNull() & F.col("test_date").isNotNull()
-    ).join(vocab_books(schedule, levels), "book_name", "left_semi")
-    newest = candidates.groupBy("student").agg(
+    newest = vocab_book_rows(schedule, levels).groupBy("student").agg(
         F.max(
             F.struct(
                 F.col("test_date"),
@@ -97,7 +108,7 @@ def latest_vocab_book(schedule: DataFrame, levels: DataFrame, log: DataFrame) ->
             )
         ).alias("r")
     )
-    return newest.join(roster_students(log), "student", "left_semi").select(
+    return schedule_for_roster(newest, roster_students(log)).select(
         "student", "r.row_no", "r.test_date", "r.book_name", "r.options"
     )
 

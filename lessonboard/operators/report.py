@@ -9,7 +9,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lessonboard.functions import month_start, strip_text, with_late_suffix
+from lessonboard.functions import month_start, strip_text
+from lessonboard.operators.board import display_labels
 from lessonboard.operators.common import number_rows
 from lessonboard.operators.filters import for_students
 from lessonboard.operators.summaries import _rate_columns, _with_rate, status_counts
@@ -72,11 +73,6 @@ def homework_status(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return rows.withColumn("hw_status", status)
 
 
-def date_label(rules: Rules = DEFAULT_RULES) -> Column:
-    """The lesson date as M/d without zero padding, marked when late."""
-    return with_late_suffix(F.date_format("lesson_date", "M/d"), F.col("is_late"), rules)
-
-
 def student_timeline(classified: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each student's rows numbered by date, tab and row number, with status and date label.
 
@@ -86,8 +82,8 @@ def student_timeline(classified: DataFrame, rules: Rules = DEFAULT_RULES) -> Dat
     numbered = number_rows(
         classified, ["student"], ["lesson_date", "source_rank"], [F.col("row_no")]
     )
-    return numbered.select(
-        "student", "position", "lesson_date", "source_rank", "row_no", "status", date_label(rules).alias("label")
+    return display_labels(numbered, rules).select(
+        "student", "position", "lesson_date", "source_rank", "row_no", "status", F.col("date_label").alias("label")
     )
 
 

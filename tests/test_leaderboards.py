@@ -59,3 +59,18 @@ def test_cumulative_matches_brute_force(spark, small_dir):
         .agg(F.count(F.lit(1)).alias("hero_count"))
     )
     assert got.exceptAll(brute).count() == 0 and brute.exceptAll(got).count() == 0
+
+
+def test_single_day_forms_match_all_days(spark, small_dir):
+    from lessonboard.plans.prepare import prepare
+
+    p = prepare(spark, small_dir)
+    day = dt.date(2026, 3, 14)  # a lesson day; the cumulative table has rows for lesson days only
+    all_months = leaderboards.monthly_hero_counts(p.log, p.tables.excluded)
+    one = leaderboards.monthly_hero_counts(p.log, p.tables.excluded, day=day)
+    want = all_months.filter(all_months.month == dt.date(2026, 3, 1))
+    assert one.exceptAll(want).count() == 0 and want.exceptAll(one).count() == 0
+    cum = leaderboards.cumulative_hero_counts(p.log, p.tables.excluded)
+    want = cum.filter(cum.as_of_date == day)
+    got = leaderboards.hero_counts_as_of(p.log, p.tables.excluded, day)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
