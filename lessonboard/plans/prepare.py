@@ -14,6 +14,11 @@ from lessonboard.sources import LessonTables, load_tables
 
 # Columns of the stored, classified lesson table.
 LESSON_LOG_COLUMNS = PREPARED_COLUMNS + ["is_late", "is_comprehensive", "status", "retest"]
+_TYPES = {"source_rank": "INT", "row_no": "BIGINT", "lesson_date": "DATE", "is_late": "BOOLEAN",
+          "is_comprehensive": "BOOLEAN", "retest": "BOOLEAN",
+          "vocab": "DOUBLE", "spell": "DOUBLE", "reading": "DOUBLE", "grammar": "DOUBLE"}
+# Schema of the stored table, partition column last; an empty table has no files to infer it from.
+LESSON_LOG_SCHEMA = ", ".join(f"{c} {_TYPES.get(c, 'STRING')}" for c in LESSON_LOG_COLUMNS) + ", lesson_month DATE"
 
 
 @dataclass(frozen=True)
@@ -65,7 +70,7 @@ def write_lesson_log(log: DataFrame, path: str) -> None:
 
 def read_lesson_log(spark: SparkSession, path: str) -> DataFrame:
     """The stored classified table, without its partition column."""
-    return spark.read.parquet(path).select(*LESSON_LOG_COLUMNS)
+    return spark.read.schema(LESSON_LOG_SCHEMA).parquet(path).select(*LESSON_LOG_COLUMNS)
 
 
 def write_table(df: DataFrame, path: str) -> None:

@@ -39,6 +39,21 @@ def _published_id(spark: SparkSession, progress_path: str) -> int | None:
     return row[0] if row else None
 
 
+def _write_outputs(spark: SparkSession, tables_dir: str, out_dir: str, outputs: Outputs, capture: DataFrame) -> None:
+    for name, df in outputs(spark, tables_dir, capture).items():
+        df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
+
+
+def _publish_empty_if_none(spark: SparkSession, tables_dir: str, out_dir: str, outputs: Outputs) -> None:
+    """Before any capture has arrived, the live tab is empty: publish the archive alone.
+
+    No capture id is recorded, so the first real capture is still taken.
+    """
+    if _published_id(spark, f"{out_dir}/_published") is None:
+        empty = spark.createDataFrame([], LIVE_SCHEMA)
+        _write_outputs(spark, tables_dir, out_dir, outputs, empty)
+
+
 def _capture_handler(tables_dir: str, out_dir: str, outputs: Outputs):
     progress_path = f"{out_dir}/_published"
 
@@ -56,8 +71,7 @@ def _capture_handler(tables_dir: str, out_dir: str, outputs: Outputs):
             .dropDuplicates(["row_no"])
             .select(*[f.name for f in LIVE_SCHEMA.fields])
         )
-        for name, df in outputs(spark, tables_dir, capture).items():
-            df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
+        _write_outputs(spark, tables_dir, out_dir, outputs, capture)
         spark.createDataFrame([(int(newest), int(epoch_id))], "snapshot_id BIGINT, epoch BIGINT").write.mode(
             "overwrite"
         ).parquet(progress_path)
@@ -144,9 +158,13 @@ def start_live_hero_counts(
 
 
 def run_live_scoreboard(spark: SparkSession, tables_dir: str, snapshots_path: str, out_dir: str, **kw) -> dict[str, str]:
-    """Process every capture available now, then stop; returns the output paths."""
+    """Process every capture available now, then stop; returns the output paths.
+
+    With no capture at all, the outputs describe the archive alone.
+    """
     q = start_live_scoreboard(spark, tables_dir, snapshots_path, out_dir, available_now=True, **kw)
     q.awaitTermination()
+    _publish_empty_if_none(spark, tables_dir, out_dir, _board_outputs(kw.get("rules", DEFAULT_RULES), out_dir))
     names = ["board", "daily_summary", "monthly_leaderboard", "cumulative_leaderboard",
              "level_groups", "level_occupancy", "hero_audit", "villain_reasons"]
     return {n: f"{out_dir}/{n}" for n in names}
@@ -156,4 +174,5 @@ def run_live_hero_counts(spark: SparkSession, tables_dir: str, snapshots_path: s
     """Process every capture available now, then stop; returns the counts' path."""
     q = start_live_hero_counts(spark, tables_dir, snapshots_path, out_dir, available_now=True, **kw)
     q.awaitTermination()
+    _publish_empty_if_none(spark, tables_dir, out_dir, _hero_count_outputs(kw.get("rules", DEFAULT_RULES)))
     return f"{out_dir}/monthly_hero_counts"
