@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -30,10 +31,11 @@ Outputs = Callable[[SparkSession, str, DataFrame], dict[str, DataFrame]]
 
 
 def _published_id(spark: SparkSession, progress_path: str) -> int | None:
+    """The id of the last capture whose outputs were written, or None before the first."""
     try:
         row = spark.read.parquet(progress_path).agg(F.max("snapshot_id")).first()
-    except Exception as err:  # no capture published yet
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
             return None
         raise
     return row[0] if row else None
@@ -59,22 +61,27 @@ def _capture_handler(tables_dir: str, out_dir: str, outputs: Outputs):
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        newest = batch.agg(F.max("snapshot_id")).first()[0]
-        if newest is None:
-            return
-        published = _published_id(spark, progress_path)
-        if published is not None and newest <= published:
-            return
-        # Rows equal in (snapshot_id, row_no) are copies of one capture row.
-        capture = (
-            batch.filter(F.col("snapshot_id") == F.lit(newest))
-            .dropDuplicates(["row_no"])
-            .select(*[f.name for f in LIVE_SCHEMA.fields])
-        )
-        _write_outputs(spark, tables_dir, out_dir, outputs, capture)
-        spark.createDataFrame([(int(newest), int(epoch_id))], "snapshot_id BIGINT, epoch BIGINT").write.mode(
-            "overwrite"
-        ).parquet(progress_path)
+        # Read once for the newest id and once for its rows: keep the batch.
+        batch = batch.persist()
+        try:
+            newest = batch.agg(F.max("snapshot_id")).first()[0]
+            if newest is None:
+                return
+            published = _published_id(spark, progress_path)
+            if published is not None and newest <= published:
+                return
+            # Rows equal in (snapshot_id, row_no) are copies of one capture row.
+            capture = (
+                batch.filter(F.col("snapshot_id") == F.lit(newest))
+                .dropDuplicates(["row_no"])
+                .select(*[f.name for f in LIVE_SCHEMA.fields])
+            )
+            _write_outputs(spark, tables_dir, out_dir, outputs, capture)
+            spark.createDataFrame(
+                [(int(newest), int(epoch_id))], "snapshot_id BIGINT, epoch BIGINT"
+            ).write.mode("overwrite").parquet(progress_path)
+        finally:
+            batch.unpersist()
 
     return handle
 
