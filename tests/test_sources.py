@@ -23,3 +23,20 @@ def test_csv_with_original_headers(spark, tmp_path):
 def test_missing_archive_and_schedule_are_empty(spark, tmp_path):
     assert read_archive(spark, str(tmp_path / "nope.parquet")).count() == 0
     assert read_schedule(spark, None).count() == 0
+
+
+def test_schedule_csv_with_original_headers(spark, tmp_path):
+    from lessonboard.operators.cleaning import clean_schedule
+
+    path = tmp_path / "schedule.csv"
+    # Made-up pseudonyms for the test.
+    path.write_text(
+        "row_no,StudentName,TestDate,RangeStart,RangeEnd,BookName,Options\n"
+        "1, D01 ,2026. 3. 2, 3.7 ,12.2,수능필수 2판,파생어 포함\n"
+        "2,,2026-02-30,a,,독해교재 1,\n",
+        encoding="utf-8",
+    )
+    rows = clean_schedule(read_schedule(spark, str(path))).orderBy("row_no").collect()
+    assert (rows[0].student, str(rows[0].test_date), rows[0].range_start, rows[0].range_end) == ("D01", "2026-03-02", 3, 12)
+    assert (rows[0].book_name, rows[0].options) == ("수능필수 2판", "파생어 포함")
+    assert (rows[1].student, rows[1].test_date, rows[1].range_start, rows[1].range_end) == (None, None, None, None)
