@@ -157,3 +157,19 @@ def test_duplicate_entries(spark):
     log = classify_tabs(tables(spark, live=live, archive=archive)).log
     got = {(r.student, r.rows, r.in_both_tabs, r.identical) for r in duplicate_lesson_entries(log).collect()}
     assert got == {("S1", 2, True, True), ("S2", 3, True, False)}
+
+
+def test_neutral_names_are_normal_after_comprehensive(spark):
+    from lessonboard.operators.classify import classify, comprehensive_keys, flag_comprehensive
+    from lessonboard.operators.cleaning import clean_schedule, prepare_log
+
+    live = [
+        (1, "2026-03-02", "N1", "중등", "출석", "100", "100", "90"),            # would be a hero
+        (2, "2026-03-02", "N1", "중등", "출석", "10", "10", "10", None, "총괄"),  # comprehensive wins
+        (3, "2026-03-02", "N1", "중등", "결석"),                               # absent wins
+        (4, "2026-03-02", "S1", "중등", "출석", "100", "100", "90"),
+    ]
+    t = tables(spark, live=live)
+    log = flag_comprehensive(prepare_log(t.archive, t.live), comprehensive_keys(clean_schedule(t.schedule)))
+    got = {r.row_no: r.status for r in classify(log, neutral=["N1"]).collect()}
+    assert got == {1: "normal", 2: "comprehensive", 3: "absent", 4: "hero"}
