@@ -14,11 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lessonboard.operators import board, cleaning, leaderboards, levels, report, summaries
 from lessonboard.operators.classify import comprehensive_keys as _comprehensive_keys
+from lessonboard.operators.classify import unmarked_comprehensive
 from lessonboard.plans import jobs
 from lessonboard.plans.prepare import LESSON_LOG_COLUMNS, Prepared, prepare, read_lesson_log
 from lessonboard.rules import DEFAULT_RULES
 from lessonboard.session import report_day, run_dir
 from lessonboard.sources import load_tables
+from lessonboard.streaming.live import run_live_hero_counts, run_live_scoreboard
 
 R = DEFAULT_RULES
 
@@ -95,8 +97,6 @@ def comprehensive_lessons(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def unmarked_comprehensive_lessons(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lessons on a scheduled comprehensive-exam day whose exam type is not marked."""
-    from lessonboard.operators.classify import unmarked_comprehensive
-
     return unmarked_comprehensive(_prepared(spark, tables_dir).log)
 
 
@@ -298,8 +298,6 @@ def student_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def live_scoreboard_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs the live board stream over all captures, and returns the summary it keeps."""
-    from lessonboard.streaming.live import run_live_scoreboard
-
     out = run_dir(spark, "live_scoreboard_stream")
     paths = run_live_scoreboard(spark, tables_dir, f"{tables_dir.rstrip('/')}/live_snapshots.parquet", out)
     return spark.read.parquet(paths["daily_summary"])
@@ -307,8 +305,6 @@ def live_scoreboard_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def live_hero_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs the monthly hero count stream over all captures, and returns the counts it keeps."""
-    from lessonboard.streaming.live import run_live_hero_counts
-
     out = run_dir(spark, "live_hero_counts_stream")
     path = run_live_hero_counts(spark, tables_dir, f"{tables_dir.rstrip('/')}/live_snapshots.parquet", out)
     return spark.read.parquet(path)
