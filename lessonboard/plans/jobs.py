@@ -54,13 +54,17 @@ def load_lesson_log(
     )
 
 
-def scoreboard_tables(prepared: Prepared, rules: Rules = DEFAULT_RULES) -> dict[str, DataFrame]:
+def scoreboard_tables(
+    prepared: Prepared, rules: Rules = DEFAULT_RULES, held: DataFrame | None = None
+) -> dict[str, DataFrame]:
     """The board and its side tables for every lesson date.
 
-    Exclusions apply to everything except the level tables.
+    Exclusions apply to everything except the level tables. ``held`` may pass
+    the students' levels when the caller already has them.
     """
     t, log = prepared.tables, prepared.log
-    held = levels.student_levels(prepared.schedule, t.levels, log, rules)
+    if held is None:
+        held = levels.student_levels(prepared.schedule, t.levels, log, rules)
     return {
         "board": board.daily_scoreboard(log, t.classes, t.excluded, rules),
         "daily_summary": summaries.daily_summary(log, t.excluded),
@@ -77,16 +81,32 @@ def scoreboard_tables(prepared: Prepared, rules: Rules = DEFAULT_RULES) -> dict[
     }
 
 
+def write_scoreboard(prepared: Prepared, out_dir: str, rules: Rules = DEFAULT_RULES) -> dict[str, str]:
+    """Write the board and every side table under ``out_dir``.
+
+    The students' levels feed two tables, so they are kept for the writes
+    (a lost block is recomputed from the stored tables).
+    """
+    t = prepared.tables
+    held = levels.student_levels(prepared.schedule, t.levels, prepared.log, rules).persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
+    try:
+        paths = {}
+        for name, df in scoreboard_tables(prepared, rules, held).items():
+            paths[name] = f"{out_dir}/{name}"
+            write_table(df, paths[name])
+        return paths
+    finally:
+        held.unpersist()
+
+
 def publish_scoreboard(
     spark: SparkSession, tables_dir: str, out_dir: str, rules: Rules = DEFAULT_RULES
 ) -> dict[str, str]:
     """Load the tabs, then write the board and every side table under ``out_dir``."""
     prepared = load_lesson_log(spark, load_tables(spark, tables_dir), out_dir, rules)
-    paths = {}
-    for name, df in scoreboard_tables(prepared, rules).items():
-        paths[name] = f"{out_dir}/{name}"
-        write_table(df, paths[name])
-    return paths
+    return write_scoreboard(prepared, out_dir, rules)
 
 
 def publish_student_report(

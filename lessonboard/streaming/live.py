@@ -21,13 +21,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lessonboard.operators import leaderboards
-from lessonboard.plans.jobs import load_lesson_log, scoreboard_tables
+from lessonboard.plans.jobs import load_lesson_log, write_scoreboard
 from lessonboard.plans.prepare import classify_tabs
 from lessonboard.rules import DEFAULT_RULES, Rules
 from lessonboard.sources import load_tables, read_snapshot_stream
 from lessonboard.sources.tabs import LIVE_SCHEMA
 
-Outputs = Callable[[SparkSession, str, DataFrame], dict[str, DataFrame]]
+# Writes a job's outputs under a folder from the tables folder and one capture.
+Outputs = Callable[[SparkSession, str, DataFrame, str], None]
 
 
 def _published_id(spark: SparkSession, progress_path: str) -> int | None:
@@ -41,19 +42,13 @@ def _published_id(spark: SparkSession, progress_path: str) -> int | None:
     return row[0] if row else None
 
 
-def _write_outputs(spark: SparkSession, tables_dir: str, out_dir: str, outputs: Outputs, capture: DataFrame) -> None:
-    for name, df in outputs(spark, tables_dir, capture).items():
-        df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
-
-
 def _publish_empty_if_none(spark: SparkSession, tables_dir: str, out_dir: str, outputs: Outputs) -> None:
     """Before any capture has arrived, the live tab is empty: publish the archive alone.
 
     No capture id is recorded, so the first real capture is still taken.
     """
     if _published_id(spark, f"{out_dir}/_published") is None:
-        empty = spark.createDataFrame([], LIVE_SCHEMA)
-        _write_outputs(spark, tables_dir, out_dir, outputs, empty)
+        outputs(spark, tables_dir, spark.createDataFrame([], LIVE_SCHEMA), out_dir)
 
 
 def _capture_handler(tables_dir: str, out_dir: str, outputs: Outputs):
@@ -76,7 +71,7 @@ def _capture_handler(tables_dir: str, out_dir: str, outputs: Outputs):
                 .dropDuplicates(["row_no"])
                 .select(*[f.name for f in LIVE_SCHEMA.fields])
             )
-            _write_outputs(spark, tables_dir, out_dir, outputs, capture)
+            outputs(spark, tables_dir, capture, out_dir)
             spark.createDataFrame(
                 [(int(newest), int(epoch_id))], "snapshot_id BIGINT, epoch BIGINT"
             ).write.mode("overwrite").parquet(progress_path)
@@ -104,22 +99,23 @@ def _start(
     return writer.start()
 
 
-def _board_outputs(rules: Rules, out_dir: str) -> Outputs:
-    def build(spark: SparkSession, tables_dir: str, capture: DataFrame) -> dict[str, DataFrame]:
+def _board_outputs(rules: Rules) -> Outputs:
+    def write(spark: SparkSession, tables_dir: str, capture: DataFrame, out_dir: str) -> None:
         # Store the capture's classified log once; the eight outputs read it back.
         tables = load_tables(spark, tables_dir, live=capture)
-        return scoreboard_tables(load_lesson_log(spark, tables, out_dir, rules), rules)
+        write_scoreboard(load_lesson_log(spark, tables, out_dir, rules), out_dir, rules)
 
-    return build
+    return write
 
 
 def _hero_count_outputs(rules: Rules) -> Outputs:
-    def build(spark: SparkSession, tables_dir: str, capture: DataFrame) -> dict[str, DataFrame]:
+    def write(spark: SparkSession, tables_dir: str, capture: DataFrame, out_dir: str) -> None:
         tables = load_tables(spark, tables_dir, live=capture)
         log = classify_tabs(tables, rules).log
-        return {"monthly_hero_counts": leaderboards.monthly_hero_counts(log, tables.excluded)}
+        counts = leaderboards.monthly_hero_counts(log, tables.excluded)
+        counts.write.mode("overwrite").parquet(f"{out_dir}/monthly_hero_counts")
 
-    return build
+    return write
 
 
 def start_live_scoreboard(
@@ -138,7 +134,7 @@ def start_live_scoreboard(
     ``tables_dir`` provides the archive, schedule and lookups; the captures
     arrive under ``snapshots_path``. By default a batch runs every 30 seconds.
     """
-    handler = _capture_handler(tables_dir, out_dir, _board_outputs(rules, out_dir))
+    handler = _capture_handler(tables_dir, out_dir, _board_outputs(rules))
     return _start(
         spark, snapshots_path, handler, checkpoint or f"{out_dir}/_checkpoint",
         available_now, trigger_seconds, max_files_per_trigger,
@@ -171,7 +167,7 @@ def run_live_scoreboard(spark: SparkSession, tables_dir: str, snapshots_path: st
     """
     q = start_live_scoreboard(spark, tables_dir, snapshots_path, out_dir, available_now=True, **kw)
     q.awaitTermination()
-    _publish_empty_if_none(spark, tables_dir, out_dir, _board_outputs(kw.get("rules", DEFAULT_RULES), out_dir))
+    _publish_empty_if_none(spark, tables_dir, out_dir, _board_outputs(kw.get("rules", DEFAULT_RULES)))
     names = ["board", "daily_summary", "monthly_leaderboard", "cumulative_leaderboard",
              "level_groups", "level_occupancy", "hero_audit", "villain_reasons"]
     return {n: f"{out_dir}/{n}" for n in names}
