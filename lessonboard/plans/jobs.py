@@ -13,10 +13,9 @@ import datetime as _dt
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lessonboard.operators import board, leaderboards, levels, report, summaries
-from lessonboard.operators.cleaning import stack_tabs, tag_rows
+from lessonboard.operators.cleaning import rejected_rows
 from lessonboard.plans.prepare import (
     Prepared,
     classify_tabs,
@@ -35,18 +34,12 @@ def load_lesson_log(
 
     Returns the run's inputs with the log read back from storage.
     """
-    # Typed once, kept for both writes; a lost block is recomputed from the tabs.
-    tagged = tag_rows(stack_tabs(tables.archive, tables.live), rules).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        prepared = classify_tabs(tables, rules, tagged)
-        write_lesson_log(prepared.log, f"{out_dir}/lesson_log")
-        write_table(
-            tagged.filter(F.col("reason").isNotNull()).select("source_rank", "row_no", "reason", "raw_date"),
-            f"{out_dir}/rejected",
-        )
-        write_table(prepared.schedule, f"{out_dir}/schedule")
-    finally:
-        tagged.unpersist()
+    prepared = classify_tabs(tables, rules)
+    write_lesson_log(prepared.log, f"{out_dir}/lesson_log")
+    # A plan of its own rather than a persisted copy of every typed row: it
+    # reads only row_no, the date and the name, and parses only the dates.
+    write_table(rejected_rows(tables.archive, tables.live, rules), f"{out_dir}/rejected")
+    write_table(prepared.schedule, f"{out_dir}/schedule")
     return Prepared(
         tables,
         read_lesson_log(spark, f"{out_dir}/lesson_log"),
