@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lessonboard.llm.encoding import default_tokenizer
 from lessonboard.llm.idfiles import read_checksums, write_ids
+from lessonboard.llm.jaccard import near_copies
 from lessonboard.llm.lengths import context_limits, length_histogram
+from lessonboard.llm.pitman_yor import score
 from lessonboard.llm.quality import quality_verdicts
+from lessonboard.llm.repeats import removal_digests
 from lessonboard.llm.sharding import assign_shards
 from lessonboard.llm.tables import documents
 from lessonboard.session import run_dir
@@ -37,3 +41,23 @@ def quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token totals of the corpus for every context limit."""
     return context_limits(length_histogram(documents(spark, tables_dir), default_tokenizer()))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each document loses when passages of 50 words stay only in the first document that has them."""
+    return removal_digests(documents(spark, tables_dir), min_words=50)
+
+
+def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near copies that each document belongs to."""
+    return near_copies(documents(spark, tables_dir))
+
+
+def _part(of: int) -> Column:
+    """A stable part, 0 to ``of - 1``, for each ``doc_id``."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % of
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of every document under a model that never saw one seventh of them."""
+    return score(documents(spark, tables_dir), held_out=_part(7) == 2)
