@@ -160,8 +160,17 @@ def _count(texts: DataFrame, contexts: np.ndarray) -> DataFrame:
 
 
 def _frequent_words(texts: DataFrame) -> np.ndarray:
-    """The sorted hashes of the most frequent words, which have contexts of their own."""
-    counts = _count(texts, np.full(1, END)).groupBy("word").agg(F.sum("n").alias("n"))
+    """The sorted hashes of the most frequent words, which have contexts of their own.
+
+    A slice of texts reports the words that make up a thousandth of it.
+    """
+
+    def run(batch: pa.RecordBatch) -> pa.RecordBatch:
+        word, n = np.unique(_tokens(batch["text"], np.full(1, END))[1], return_counts=True)
+        often = 1000 * n >= n.sum()
+        return pa.RecordBatch.from_pydict({"word": pa.array(signed(word[often])), "n": pa.array(n[often])})
+
+    counts = map_arrow(texts.select("text"), run, "word BIGINT, n BIGINT").groupBy("word").agg(F.sum("n").alias("n"))
     top = counts.orderBy(F.desc("n"), "word").limit(CONTEXTS - 1).collect()
     return np.sort(np.array([r["word"] for r in top] or [0], np.int64).view(np.uint64))
 
@@ -173,7 +182,7 @@ def train(texts: DataFrame) -> tuple[Model, np.ndarray, DataFrame]:
     parent per sample, and ``blocks`` with the part of its probability that
     each ``context`` adds of its own, ``p``.
     """
-    contexts = _frequent_words(texts.where(F.pmod(F.xxhash64("text"), F.lit(16)) == 0))
+    contexts = _frequent_words(texts)
     blocks = _count(texts, contexts)
     words = stored(
         blocks.groupBy("word").agg(F.sum("n").alias("n"), F.collect_list(F.struct("context", "n")).alias("blocks")),

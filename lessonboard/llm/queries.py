@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from lessonboard.llm.encoding import default_tokenizer
 from lessonboard.llm.idfiles import read_checksums, write_ids
 from lessonboard.llm.jaccard import near_copies
+from lessonboard.llm.languages import predict_languages
+from lessonboard.llm.leaks import find_leaks
 from lessonboard.llm.lengths import context_limits, length_histogram
+from lessonboard.llm.mixing import mix_sources, source_rates
 from lessonboard.llm.pitman_yor import score
 from lessonboard.llm.quality import quality_verdicts
 from lessonboard.llm.repeats import removal_digests
@@ -61,3 +64,19 @@ def _part(of: int) -> Column:
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log probability of every document under a model that never saw one seventh of them."""
     return score(documents(spark, tables_dir), held_out=_part(7) == 2)
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents that contain a benchmark item."""
+    return find_leaks(documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The corpus with small sources lifted, in random order."""
+    docs = documents(spark, tables_dir)
+    return mix_sources(docs, source_rates(docs))
+
+
+def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The languages of every document, learned from four fifths of them."""
+    return predict_languages(documents(spark, tables_dir), held_out=_part(5) == 0)

@@ -70,3 +70,8 @@ def assign_shards(docs: DataFrame, weights: Sequence[float], new_weight: float =
     )
     columns = ["doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard"]
     return number_within(rows, "shard", "doc_id", "slot").select(columns)
+
+
+def place_documents(docs: DataFrame, weights: Sequence[float]) -> DataFrame:
+    """The documents with their ``shard`` and ``slot``, which replace columns of these names."""
+    return number_within(docs.withColumn("shard", rendezvous_shard(F.col("doc_id"), weights)), "shard", "doc_id", "slot")

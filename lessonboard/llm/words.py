@@ -25,6 +25,8 @@ _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
+# White space, control characters and ASCII punctuation.
+PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -118,10 +120,10 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return body[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def find_words(texts: pa.Array, lower: bool = False) -> Words:
-    """Splits texts into words; ``lower`` hashes A-Z as a-z."""
+def find_words(texts: pa.Array, lower: bool = False, breaks: np.ndarray = SPACE) -> Words:
+    """Splits texts into words at the bytes ``breaks`` marks; ``lower`` hashes A-Z as a-z."""
     body, offsets = text_bytes(texts)
-    space = SPACE[body]
+    space = breaks[body]
     edge = np.zeros(len(body) + 1, bool)  # a text begins here
     edge[offsets] = True
     before = np.ones(len(body), bool)
