@@ -19,7 +19,7 @@ distances to the pivot differ by at most the reach. Members of one component
 need no more links between them. What remains joins again with new pivots,
 eight times as many each round, until no region has anything left to compare.
 
-**Distances** start from a parity signature of about one bit per shingle, whose
+**Distances** start from a parity signature of a few bits per shingle, whose
 differing bits bound the distance from below; only pairs that may link have
 their sets compared.
 
@@ -48,7 +48,7 @@ SHINGLE_WORDS = 5
 LINK_PERCENT = 75
 REACH = 1 - LINK_PERCENT / 100
 # One document in so many tells which shingles are common.
-SAMPLE = 8
+SAMPLE = 16
 PIVOT_GROWTH = 8
 
 
@@ -77,8 +77,8 @@ class ShingleSets:
 
 
 def parity(hashes: np.ndarray) -> bytes:
-    """One bit per slot, set if an odd number of hashes falls into it; at least one slot per hash."""
-    slots = max(64, 1 << (len(hashes) - 1).bit_length())
+    """One bit per slot, set if an odd number of hashes falls into it; at least four slots per hash."""
+    slots = max(64, 4 << (len(hashes) - 1).bit_length())
     odd = np.bincount((hashes & np.uint64(slots - 1)).astype(np.int64), minlength=slots) & 1
     return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
 
