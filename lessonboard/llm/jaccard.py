@@ -20,8 +20,10 @@ need no more links between them. What remains joins again with new pivots,
 eight times as many each round, until no region has anything left to compare.
 
 **Distances** start from a parity signature of a few bits per shingle, whose
-differing bits bound the distance from below; only pairs that may link have
-their sets compared.
+differing bits bound the distance from below and tell it closely. A pair links
+if a more distant one would differ in so few bits only by a chance of eight
+standard deviations, which is as rare as equal hashes of different shingles.
+Pairs nearer to the limit have their sets compared.
 
 Documents with equal sets are one node throughout. Null and empty texts have no
 set and link with nothing. A null ``doc_id`` is never a component's name.
@@ -30,6 +32,7 @@ Repeated rows are one document.
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 import numpy as np
@@ -94,6 +97,15 @@ def least_difference(a: bytes, b: bytes) -> int:
     return (small ^ large).bit_count()
 
 
+def surely_linked(apart: int, slots: int, sizes: int) -> bool:
+    """Whether sets with ``sizes`` elements together differ too little in their parities for a pair that does not link."""
+    least = (100 - LINK_PERCENT) * sizes // (100 + LINK_PERCENT) + 1  # elements apart without a link
+    load = least / slots
+    odd = (1 - math.exp(-2 * load)) / 2
+    spread = math.sqrt(slots * max(0.0, odd * (1 - odd) - load * math.exp(-4 * load)))
+    return apart < slots * odd - 8 * spread - 4
+
+
 def _describe(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles``, the set's ``node`` id and ``parity`` of each document."""
 
@@ -143,19 +155,20 @@ def _regions(docs: DataFrame, common: Broadcast) -> DataFrame:
 
 
 def _bounds(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Adds the sizes ``n``, ``m`` of both sets and ``apart``, the least size of their difference."""
+    """Adds the sizes ``n``, ``m`` of both sets, ``apart``, the least size of their difference, and ``sure``, if they link."""
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        both = zip(batch["parity"].to_pylist(), batch["parity_p"].to_pylist(), strict=True)
-        apart = pa.array([least_difference(a, b) for a, b in both], pa.int64())
-        return pa.RecordBatch.from_arrays(
-            [*(batch[k] for k in ("node", "pivot", "n", "m")), apart], ["node", "pivot", "n", "m", "apart"]
-        )
+        apart, sure = [], []
+        for a, b, n, m in zip(*(batch[k].to_pylist() for k in ("parity", "parity_p", "n", "m")), strict=True):
+            apart.append(least_difference(a, b))
+            sure.append(surely_linked(apart[-1], 8 * min(len(a), len(b)), n + m))
+        same = {k: batch[k] for k in ("node", "pivot", "n", "m")}
+        return pa.RecordBatch.from_pydict(same | {"apart": pa.array(apart, pa.int64()), "sure": pa.array(sure, pa.bool_())})
 
     left = nodes.select("node", F.col("n_shingles").alias("n"), "parity")
     right = nodes.select(F.col("node").alias("pivot"), F.col("n_shingles").alias("m"), F.col("parity").alias("parity_p"))
     joined = pairs.join(left, "node").join(right, "pivot").select("node", "pivot", "n", "m", "parity", "parity_p")
-    return joined.mapInArrow(lambda batches: map(run, batches), "node BIGINT, pivot BIGINT, n BIGINT, m BIGINT, apart BIGINT")
+    return joined.mapInArrow(lambda batches: map(run, batches), "node BIGINT, pivot BIGINT, n BIGINT, m BIGINT, apart BIGINT, sure BOOLEAN")
 
 
 def _common_sizes(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
@@ -191,15 +204,15 @@ def _measure(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
     bounds = stored(_bounds(pairs, nodes), "pair-bounds")
     # common >= share * union, written for the difference of the two sets
     possible = (100 + LINK_PERCENT) * F.col("apart") <= (100 - LINK_PERCENT) * (F.col("n") + F.col("m"))
-    exact = _common_sizes(bounds.where(possible), nodes, docs)
+    exact = _common_sizes(bounds.where(~F.col("sure") & possible), nodes, docs)
     union = F.col("n") + F.col("m") - F.col("common")
     far = 2 * F.col("apart") / (F.col("n") + F.col("m") + F.col("apart"))
     return stored(
         bounds.join(exact, ["node", "pivot"], "left").select(
             "node", "pivot",
-            F.coalesce(100 * F.col("common") >= LINK_PERCENT * union, F.lit(False)).alias("linked"),
+            F.coalesce(100 * F.col("common") >= LINK_PERCENT * union, "sure").alias("linked"),
             F.coalesce(1 - F.col("common") / union, far).alias("low"),
-            F.coalesce(1 - F.col("common") / union, F.lit(1.0)).alias("high"),
+            F.coalesce(1 - F.col("common") / union, F.when(F.col("sure"), REACH).otherwise(1.0)).alias("high"),
         ),
         "pair-distances",
     )
