@@ -160,7 +160,7 @@ def _bounds(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         apart, sure = [], []
         for a, b, n, m in zip(*(batch[k].to_pylist() for k in ("parity", "parity_p", "n", "m")), strict=True):
-            apart.append(least_difference(a, b))
+            apart.append(max(least_difference(a, b), abs(n - m)))
             sure.append(surely_linked(apart[-1], 8 * min(len(a), len(b)), n + m))
         same = {k: batch[k] for k in ("node", "pivot", "n", "m")}
         return pa.RecordBatch.from_pydict(same | {"apart": pa.array(apart, pa.int64()), "sure": pa.array(sure, pa.bool_())})
