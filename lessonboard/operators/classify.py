@@ -23,7 +23,7 @@ def comprehensive_keys(schedule: DataFrame, rules: Rules = DEFAULT_RULES) -> Dat
     ``schedule`` is the typed schedule (``clean_schedule``). Rows with a blank
     name, bad date or non-numeric range are skipped.
     """
-    span = F.col("range_end") - F.col("range_start") + 1
+    span = F.try_add(F.try_subtract("range_end", "range_start"), F.lit(1))
     return (
         schedule.filter(
             F.col("student").isNotNull()

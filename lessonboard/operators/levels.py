@@ -202,7 +202,7 @@ def schedule_row_checks(
     checked = typed.join(books, "book_name", "left")
     has_student = F.col("student").isNotNull()
     has_date = F.col("test_date").isNotNull()
-    span = F.when(F.col("has_range"), F.col("range_end") - F.col("range_start") + 1)
+    span = F.when(F.col("has_range"), F.try_add(F.try_subtract("range_end", "range_start"), F.lit(1)))
     vocab = F.coalesce(F.col("vocab_book"), F.lit(False))
     return checked.select(
         "row_no",

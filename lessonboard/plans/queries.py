@@ -16,9 +16,9 @@ from lessonboard.operators import board, cleaning, leaderboards, levels, report,
 from lessonboard.operators.classify import comprehensive_keys as _comprehensive_keys
 from lessonboard.operators.classify import unmarked_comprehensive
 from lessonboard.plans import jobs
-from lessonboard.plans.prepare import LESSON_LOG_COLUMNS, Prepared, prepare, read_lesson_log
+from lessonboard.plans.prepare import LESSON_LOG_COLUMNS, Prepared, prepare, read_lesson_log, write_table
 from lessonboard.rules import DEFAULT_RULES
-from lessonboard.session import report_day, run_dir
+from lessonboard.session import job_dir, report_day
 from lessonboard.sources import load_tables
 from lessonboard.streaming.live import run_live_hero_counts, run_live_scoreboard
 
@@ -38,14 +38,14 @@ def _levels(p: Prepared) -> DataFrame:
 
 def lesson_log_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The classified lesson table, written partitioned by month and read back."""
-    out = run_dir(spark, "lesson_log_load")
+    out = job_dir(spark, "lesson_log_load", tables_dir)
     jobs.load_lesson_log(spark, load_tables(spark, tables_dir), out, R)
     return read_lesson_log(spark, f"{out}/lesson_log").select(*LESSON_LOG_COLUMNS)
 
 
 def schedule_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The typed test schedule, written and read back."""
-    out = run_dir(spark, "schedule_load")
+    out = job_dir(spark, "schedule_load", tables_dir)
     t = load_tables(spark, tables_dir)
     cleaning.clean_schedule(t.schedule, R).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
@@ -63,8 +63,11 @@ def lesson_date_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rejected_lesson_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rows that the load drops, written beside the lesson table and read back."""
+    out = job_dir(spark, "lesson_log_load", tables_dir)
     t = load_tables(spark, tables_dir)
-    return cleaning.rejected_rows(t.archive, t.live, R)
+    write_table(cleaning.rejected_rows(t.archive, t.live, R), f"{out}/rejected")
+    return spark.read.parquet(f"{out}/rejected")
 
 
 def unparsed_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -122,7 +125,7 @@ def daily_summary_by_class(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_scoreboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes the board with all side tables, and returns the board."""
-    out = run_dir(spark, "daily_scoreboard")
+    out = job_dir(spark, "daily_scoreboard", tables_dir)
     paths = jobs.publish_scoreboard(spark, tables_dir, out, R)
     return spark.read.parquet(paths["board"])
 
@@ -288,7 +291,7 @@ def student_months(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def student_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes every report table for the default period, and returns the timeline."""
-    out = run_dir(spark, "student_report")
+    out = job_dir(spark, "student_report", tables_dir)
     paths = jobs.publish_student_report(spark, tables_dir, out, report_day(spark), "since_2026", R)
     return spark.read.parquet(paths["timeline"])
 
@@ -298,14 +301,14 @@ def student_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def live_scoreboard_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs the live board stream over all captures, and returns the summary it keeps."""
-    out = run_dir(spark, "live_scoreboard_stream")
+    out = job_dir(spark, "live_scoreboard_stream", tables_dir)
     paths = run_live_scoreboard(spark, tables_dir, f"{tables_dir.rstrip('/')}/live_snapshots.parquet", out)
     return spark.read.parquet(paths["daily_summary"])
 
 
 def live_hero_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs the monthly hero count stream over all captures, and returns the counts it keeps."""
-    out = run_dir(spark, "live_hero_counts_stream")
+    out = job_dir(spark, "live_hero_counts_stream", tables_dir)
     path = run_live_hero_counts(spark, tables_dir, f"{tables_dir.rstrip('/')}/live_snapshots.parquet", out)
     return spark.read.parquet(path)
 

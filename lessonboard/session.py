@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 import tempfile
 import uuid
 
@@ -36,6 +37,11 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def job_dir(spark: SparkSession, name: str, tables_dir: str) -> str:
+    """The folder of job ``name`` over one folder of tables: a rerun replaces or resumes what is there."""
+    return f"{work_dir(spark)}/{name}-{hashlib.sha256(tables_dir.rstrip('/').encode()).hexdigest()[:12]}"
+
+
 def report_day(spark: SparkSession) -> _dt.date:
     """The report day: session setting ``lessonboard.as_of`` (ISO date) or the default."""
     text = spark.conf.get(AS_OF_CONF, None)

@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -94,14 +95,8 @@ def _detect_format(path: str) -> str:
     return "csv" if lower.endswith(".csv") or lower.endswith(".csv.gz") else "parquet"
 
 
-def _read(
-    spark: SparkSession, path: str, schema: StructType, fmt: str | None, spread: bool = True
-) -> DataFrame:
-    """Scan one tab and conform it to ``schema``; absent columns become nulls.
-
-    ``spread`` splits a scan with too few tasks (see ``_spread``); lookups,
-    which are tiny and broadcast, are read as they are.
-    """
+def _read(spark: SparkSession, path: str, schema: StructType, fmt: str | None) -> DataFrame:
+    """Scan one tab and conform it to ``schema``; absent columns become nulls."""
     fmt = fmt or _detect_format(path)
     if fmt == "csv":
         raw = (
@@ -117,7 +112,7 @@ def _read(
     else:
         raw = spark.read.parquet(path)
     present = set(raw.columns)
-    return (_spread(raw) if spread else raw).select(
+    return raw.select(
         [
             (F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
             for f in schema.fields
@@ -125,17 +120,15 @@ def _read(
     )
 
 
-def _spread(df: DataFrame) -> DataFrame:
-    """Split a scan that yields fewer tasks than the cluster has cores.
-
-    A small export is one file of one or two row groups, which would leave the
-    string parsing to one or two tasks. A large input already has many splits
-    and is left as it is, so no shuffle is added at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+def _read_if_there(spark: SparkSession, path: str | None, schema: StructType, fmt: str | None) -> DataFrame:
+    """The tab, or an empty table if Spark finds nothing at the path."""
+    try:
+        if path is not None:
+            return _read(spark, path, schema, fmt)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+    return spark.createDataFrame([], schema)
 
 
 def read_lesson_log(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
@@ -145,22 +138,18 @@ def read_lesson_log(spark: SparkSession, path: str, fmt: str | None = None) -> D
 
 def read_archive(spark: SparkSession, path: str | None, fmt: str | None = None) -> DataFrame:
     """The archive tab (no homework columns). A missing archive is an empty table."""
-    if path is None or (not _is_remote(path) and not os.path.exists(path)):
-        return spark.createDataFrame([], ARCHIVE_SCHEMA)
-    return _read(spark, path, ARCHIVE_SCHEMA, fmt)
+    return _read_if_there(spark, path, ARCHIVE_SCHEMA, fmt)
 
 
 def read_schedule(spark: SparkSession, path: str | None, fmt: str | None = None) -> DataFrame:
     """The test schedule with every cell as text. A missing schedule is an empty table."""
-    if path is None or (not _is_remote(path) and not os.path.exists(path)):
-        return spark.createDataFrame([], SCHEDULE_SCHEMA)
-    return _read(spark, path, SCHEDULE_SCHEMA, fmt)
+    return _read_if_there(spark, path, SCHEDULE_SCHEMA, fmt)
 
 
 def read_lookup(spark: SparkSession, path: str, kind: str) -> DataFrame:
     """One of the fixed lookup tables: ``levels``, ``classes`` or ``excluded``."""
     schema = {"levels": LEVELS_SCHEMA, "classes": CLASSES_SCHEMA, "excluded": EXCLUDED_SCHEMA}[kind]
-    return _read(spark, path, schema, None, spread=False)
+    return _read(spark, path, schema, None)
 
 
 def read_snapshot_stream(
@@ -177,10 +166,6 @@ def read_snapshot_stream(
     return reader.parquet(path)
 
 
-def _is_remote(path: str) -> bool:
-    return "://" in path
-
-
 @dataclass(frozen=True)
 class LessonTables:
     """The raw tabs and lookups one run of the jobs reads."""

@@ -3,8 +3,9 @@
 The live tab has no row key and is edited in place: scores are filled in or
 corrected and rows deleted. An append-only aggregate over its rows would count
 every edit again, so each capture is treated as the whole tab at that moment.
-Per micro-batch the job takes the newest capture it received, ignores it unless
-it is newer than the last one published, rebuilds the outputs from the archive
+Per micro-batch the job takes the newest capture it received, ignores it if it
+is older than the last one published, adds its rows to those of the same
+capture that came in earlier batches, rebuilds the outputs from the archive
 and schedule (re-read each time) plus that capture, overwrites them, and only
 then records the capture id. Replaying a batch after a failure therefore
 rewrites identical tables, and a restart from the checkpoint resumes without
@@ -34,7 +35,7 @@ Outputs = Callable[[SparkSession, str, DataFrame, str], None]
 def _published_id(spark: SparkSession, progress_path: str) -> int | None:
     """The id of the last capture whose outputs were written, or None before the first."""
     try:
-        row = spark.read.parquet(progress_path).agg(F.max("snapshot_id")).first()
+        row = spark.read.schema("snapshot_id BIGINT, epoch BIGINT").parquet(progress_path).agg(F.max("snapshot_id")).first()
     except AnalysisException as err:
         if err.getCondition() == "PATH_NOT_FOUND":
             return None
@@ -56,27 +57,21 @@ def _capture_handler(tables_dir: str, out_dir: str, outputs: Outputs):
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        # Read once for the newest id and once for its rows: keep the batch.
-        batch = batch.persist()
-        try:
-            newest = batch.agg(F.max("snapshot_id")).first()[0]
-            if newest is None:
-                return
-            published = _published_id(spark, progress_path)
-            if published is not None and newest <= published:
-                return
-            # Rows equal in (snapshot_id, row_no) are copies of one capture row.
-            capture = (
-                batch.filter(F.col("snapshot_id") == F.lit(newest))
-                .dropDuplicates(["row_no"])
-                .select(*[f.name for f in LIVE_SCHEMA.fields])
-            )
-            outputs(spark, tables_dir, capture, out_dir)
-            spark.createDataFrame(
-                [(int(newest), int(epoch_id))], "snapshot_id BIGINT, epoch BIGINT"
-            ).write.mode("overwrite").parquet(progress_path)
-        finally:
-            batch.unpersist()
+        newest = batch.agg(F.max("snapshot_id")).first()[0]
+        published = _published_id(spark, progress_path)
+        if newest is None or (published is not None and newest < published):
+            return
+        # A capture may arrive over several batches: keep each batch's part, and build from all.
+        parts = f"{out_dir}/_captures/{newest}"
+        columns = [f.name for f in LIVE_SCHEMA.fields]
+        rows = batch.filter(F.col("snapshot_id") == F.lit(newest)).select(columns)
+        rows.write.mode("overwrite").parquet(f"{parts}/{epoch_id}")
+        # Rows equal in (snapshot_id, row_no) are copies of one capture row.
+        capture = spark.read.schema(LIVE_SCHEMA).parquet(f"{parts}/*").dropDuplicates(["row_no"])
+        outputs(spark, tables_dir, capture, out_dir)
+        spark.createDataFrame(
+            [(int(newest), int(epoch_id))], "snapshot_id BIGINT, epoch BIGINT"
+        ).write.mode("overwrite").parquet(progress_path)
 
     return handle
 
