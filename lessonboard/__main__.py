@@ -40,10 +40,14 @@ def _parser() -> argparse.ArgumentParser:
 
     common(sub.add_parser("load", help="write the classified lesson table, rejected rows and typed schedule"))
     common(sub.add_parser("scoreboard", help="write the board and all its side tables"))
+    day = sub.add_parser("day", help="write the board page of one day")
+    common(day)
+    day.add_argument("--day", type=_dt.date.fromisoformat, help="default: the last lesson date up to the report day")
     rep = sub.add_parser("report", help="write the student report tables for one period")
     common(rep)
     rep.add_argument("--period", default="since_2026", help="since_2026, last_60, last_90, last_180, all, custom or YYYY-MM")
     rep.add_argument("--start", type=_dt.date.fromisoformat, help="start of the custom period")
+    rep.add_argument("--student", action="append", help="report on this student only (may be repeated)")
     tab = sub.add_parser("table", help="write one published table")
     tab.add_argument("name", choices=TABLES)
     common(tab)
@@ -63,13 +67,16 @@ def main(argv: list[str] | None = None) -> int:
         spark.conf.set(AS_OF_CONF, args.as_of.isoformat())
     result: object
     if args.command == "load":
-        jobs.load_lesson_log(spark, load_tables(spark, args.tables), args.out)
+        jobs.load_lesson_log(spark, load_tables(spark, args.tables, lookups=False), args.out)
         result = {"lesson_log": f"{args.out}/lesson_log", "rejected": f"{args.out}/rejected"}
     elif args.command == "scoreboard":
         result = jobs.publish_scoreboard(spark, args.tables, args.out)
+    elif args.command == "day":
+        result = jobs.publish_day_scoreboard(spark, args.tables, args.out, report_day(spark), args.day)
     elif args.command == "report":
         result = jobs.publish_student_report(
-            spark, args.tables, args.out, report_day(spark), args.period, custom_start=args.start
+            spark, args.tables, args.out, report_day(spark), args.period, custom_start=args.start,
+            students=args.student,
         )
     elif args.command == "table":
         getattr(queries, args.name)(spark, args.tables).write.mode("overwrite").parquet(args.out)

@@ -1,20 +1,21 @@
 """The daily scoreboard and its side lists: roster, masked names, audits, retests, pending.
 
 The board numbers each date's rows by status, class order and name. That
-numbering is computed with ``number_rows`` split by status and class, so one
-crowded day is spread over many tasks rather than one window partition.
+numbering is computed with ``number_rows`` split by status and class, the name's
+first characters, the name and ranges of row numbers, so a crowded day and a
+very common name are both spread over many tasks.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lessonboard.functions import mask_name, with_late_suffix
 from lessonboard.operators.classify import is_absent, spell_ok, vocab_ok
-from lessonboard.operators.common import bounded_broadcast, exclude_students, number_rows
+from lessonboard.operators.common import exclude_students, number_rows, row_range
 from lessonboard.operators.cleaning import PREPARED_COLUMNS
 from lessonboard.rules import DEFAULT_RULES, STATUS_ORDER, Rules
 
@@ -24,12 +25,15 @@ def masked_names(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return log.select("student").distinct().select("student", mask_name("student", rules).alias("masked"))
 
 
+def _name_starts() -> list[Column]:
+    """The name's first three characters: each splits names by an alphabet at most, in code point order."""
+    return [F.substring("student", i, 1).alias(name) for i, name in enumerate(("_first", "_second", "_third"), 1)]
+
+
 def daily_roster(log: DataFrame) -> DataFrame:
     """Distinct (date, student) numbered per date in code point order of the name."""
-    pairs = log.select("lesson_date", "student").distinct().withColumn(
-        "_initial", F.substring("student", 1, 1)
-    )
-    return number_rows(pairs, ["lesson_date"], ["_initial"], [F.col("student")]).select(
+    pairs = log.select("lesson_date", "student").distinct().select("*", *_name_starts())
+    return number_rows(pairs, ["lesson_date"], [["_first"], ["_second"], ["_third"]], [F.col("student")]).select(
         "lesson_date", "student", "position"
     )
 
@@ -53,7 +57,7 @@ def default_date(log: DataFrame, as_of: _dt.date) -> DataFrame:
 
 def attach_class_order(log: DataFrame, classes: DataFrame) -> DataFrame:
     """Adds ``class_order`` by the stored class code; unknown or null classes get null."""
-    orders = bounded_broadcast(classes.select("class_code", F.col("class_order").cast("int")))
+    orders = classes.select("class_code", F.col("class_order").cast("int"))
     return log.join(orders, "class_code", "left")
 
 
@@ -87,12 +91,14 @@ def daily_scoreboard(
         _status_rank().alias("_status"),
         F.col("class_order").isNull().cast("int").alias("_unknown"),
         F.coalesce(F.col("class_order"), F.lit(0)).alias("_cls"),
+        *_name_starts(),
+        row_range().alias("_range"),
     )
     numbered = number_rows(
         board,
         ["lesson_date"],
-        ["_status", "_unknown", "_cls"],
-        [F.col("student"), F.col("source_rank"), F.col("row_no")],
+        [["_status", "_unknown", "_cls"], ["_first"], ["_second"], ["student"], ["source_rank", "_range"]],
+        [F.col("row_no")],
     )
     return numbered.select(
         "lesson_date",

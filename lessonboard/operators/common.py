@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import time
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,72 +9,63 @@ from pyspark.sql import functions as F
 
 from lessonboard.functions import strip_text
 
-# Lookup tables at or under this many rows are broadcast; bigger ones fall back
-# to whatever join Catalyst and AQE choose (sort-merge beyond the threshold).
-BROADCAST_MAX_ROWS = 100_000
-# A size check is reused for this many seconds by plans with the same meaning.
-CHECK_TTL_SECONDS = 300.0
-_checked: dict[tuple[int, int], tuple[bool, float]] = {}
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df`` unchanged.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap even when
-    the table turns out to be large. A job uses the same lookup many times, so
-    the answer is remembered briefly for plans with the same semantics; after
-    ``CHECK_TTL_SECONDS`` the table is counted again, in case it has grown.
-    """
-    key = (df.semanticHash(), max_rows)
-    now = time.monotonic()
-    hit = _checked.get(key)
-    if hit is None or now - hit[1] > CHECK_TTL_SECONDS:
-        hit = (df.limit(max_rows + 1).count() <= max_rows, now)
-        _checked[key] = hit
-    return F.broadcast(df) if hit[0] else df
-
-
 def exclude_students(log: DataFrame, excluded: DataFrame) -> DataFrame:
     """Anti join on the exact stripped name."""
     names = excluded.select(strip_text("student").alias("student")).distinct()
-    return log.join(bounded_broadcast(names), "student", "left_anti")
+    return log.join(names, "student", "left_anti")
 
 
 def flag_excluded(log: DataFrame, excluded: DataFrame, name: str = "is_excluded") -> DataFrame:
     """Adds a boolean column telling whether the row's student is excluded."""
     names = excluded.select(strip_text("student").alias("student")).distinct().withColumn(name, F.lit(True))
-    return log.join(bounded_broadcast(names), "student", "left").withColumn(
+    return log.join(names, "student", "left").withColumn(
         name, F.coalesce(F.col(name), F.lit(False))
     )
 
 
+# So many neighbouring row numbers of a tab are numbered together.
+ROWS_PER_RANGE = 10_000
+
+
+def row_range() -> Column:
+    """The range of row numbers a row lies in, ascending with ``row_no``; a null number comes first."""
+    return F.coalesce(F.floor(F.col("row_no") / ROWS_PER_RANGE), F.lit(-(2**63)))
+
+
 def number_rows(
     df: DataFrame,
     group: Sequence[str],
-    split: Sequence[str],
+    levels: Sequence[Sequence[str]],
     rest: Sequence[Column],
     name: str = "position",
 ) -> DataFrame:
-    """``row_number()`` within ``group`` ordered by ``split`` then ``rest``, skew-safe.
+    """``row_number()`` within ``group`` ordered by the columns of ``levels``, then ``rest``.
 
     A plain window puts every row of a group in one task, and a single student
-    or day can hold a large share of all rows. Here each group is cut into
-    sub-buckets by the leading sort columns ``split`` (ascending, never null).
-    Bucket sizes come from a partially aggregated count, a running sum over the
-    small bucket table gives each bucket's offset, and the row number is the
-    offset plus the row's number inside its bucket. The result equals the
-    plain window numbering; ``rest`` must make the order total.
+    or day can hold a large share of all rows. Here each level cuts the groups
+    of the level above into smaller ones, by ascending columns that are never
+    null. A row's number is its place in the smallest group plus the rows of
+    all groups before it, which come from counts per group; so a window over
+    rows holds one smallest group, and every other window holds only the
+    groups that one level makes of one group above. The result equals the
+    plain numbering; ``rest`` must make the order total.
     """
-    group, split = list(group), list(split)
-    keys = group + split
-    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_bucket_rows"))
-    before = Window.partitionBy(*group).orderBy(*split).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(
-        *keys, F.coalesce(F.sum("_bucket_rows").over(before), F.lit(0)).alias("_offset")
-    )
+    keys = [*group, *(c for level in levels for c in level)]
+    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    offsets, above = None, list(group)
+    for level in levels:
+        here = [*above, *level]
+        before = Window.partitionBy(*above).orderBy(*level).rowsBetween(Window.unboundedPreceding, -1)
+        counts = sizes if here == keys else sizes.groupBy(*here).agg(F.sum("_rows").alias("_rows"))
+        starts = counts.select(*here, F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start"))
+        if offsets is None:
+            offsets = starts.withColumnRenamed("_start", "_offset")
+        else:
+            offsets = starts.join(offsets, above).select(*here, (F.col("_offset") + F.col("_start")).alias("_offset"))
+        above = here
     inner = Window.partitionBy(*keys).orderBy(*rest)
     return (
-        df.join(offsets, keys, "inner")
+        df.join(offsets, keys)
         .withColumn(name, (F.col("_offset") + F.row_number().over(inner)).cast("int"))
         .drop("_offset")
     )

@@ -1,8 +1,8 @@
 """Row selections a board or report starts from: one day, one month, a date range, some students.
 
-Each is a filter on ``lesson_date`` or ``student`` that Catalyst pushes into
-the scan of the stored, month-partitioned lesson table: a date range prunes
-month partitions and reaches the Parquet reader as min/max filters.
+Catalyst pushes each filter into the scan of the stored lesson table. That table
+is partitioned by ``lesson_month``; where the column is present, a date range
+filters it too, so the scan skips all other months.
 """
 
 from __future__ import annotations
@@ -10,20 +10,23 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lessonboard.operators.common import bounded_broadcast
+from lessonboard.functions import month_start, strip_text
 
 
 def on_date(log: DataFrame, day: _dt.date) -> DataFrame:
     """Rows of one lesson date."""
-    return log.filter(F.col("lesson_date") == F.lit(day))
+    return between_dates(log, day, day)
 
 
-def between_dates(log: DataFrame, start: _dt.date, end: _dt.date) -> DataFrame:
+def between_dates(log: DataFrame, start: _dt.date | Column, end: _dt.date | Column) -> DataFrame:
     """Rows dated from ``start`` through ``end``, both included."""
-    return log.filter(F.col("lesson_date").between(F.lit(start), F.lit(end)))
+    start, end = (x if isinstance(x, Column) else F.lit(x) for x in (start, end))
+    if "lesson_month" in log.columns:
+        log = log.filter(F.col("lesson_month").between(month_start(start), month_start(end)))
+    return log.filter(F.col("lesson_date").between(start, end))
 
 
 def in_month(log: DataFrame, day: _dt.date) -> DataFrame:
@@ -36,10 +39,10 @@ def in_month(log: DataFrame, day: _dt.date) -> DataFrame:
 def for_students(log: DataFrame, students: Iterable[str] | DataFrame) -> DataFrame:
     """Rows of the given students: a list of names, or a one-column ``student`` table.
 
-    A table is semi-joined (broadcast when it is small), so a long selection
-    never becomes a huge literal list in the plan.
+    Given names are stripped like those of the log. A table is semi-joined, so
+    a long selection never becomes a huge literal list in the plan.
     """
     if isinstance(students, DataFrame):
-        names = students.select("student").distinct()
-        return log.join(bounded_broadcast(names), "student", "left_semi")
-    return log.filter(F.col("student").isin(list(students)))
+        names = students.select(strip_text("student").alias("student")).distinct()
+        return log.join(names, "student", "left_semi")
+    return log.filter(F.col("student").isin([strip_text(F.lit(s)) for s in students]))

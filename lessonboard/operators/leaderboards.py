@@ -44,55 +44,35 @@ def class_hero_counts(classified: DataFrame, excluded: DataFrame) -> DataFrame:
     )
 
 
-def indexed_dates(classified: DataFrame, since: _dt.date | None = None) -> DataFrame:
-    """Distinct lesson dates (optionally from ``since``) with their 1-based index and the count.
-
-    The distinct dates are bounded by the calendar, so the unpartitioned window
-    runs over at most a few thousand rows.
-    """
-    dates = classified.select("lesson_date").distinct()
-    if since is not None:
-        dates = dates.filter(F.col("lesson_date") >= F.lit(since))
-    return dates.select(
-        "lesson_date",
-        F.row_number().over(Window.orderBy("lesson_date")).alias("date_idx"),
-        F.count(F.lit(1)).over(Window.partitionBy()).alias("n_dates"),
-    )
-
-
 def cumulative_hero_counts(
     classified: DataFrame, excluded: DataFrame, rules: Rules = DEFAULT_RULES, since: _dt.date | None = None
 ) -> DataFrame:
     """For each lesson date from ``since``, each student's hero rows from ``since`` to that date.
 
     Heroes are first counted per (student, day). A running sum over each
-    student's hero days gives the total as of that day; the total holds until
-    the student's next hero day, so it is spread over the lesson dates between
-    the two by an index range joined back to the (small) date index. Output
-    grows with (dates x students with heroes), as the leaderboard needs.
+    student's hero days gives the total as of that day, which holds for all
+    lesson dates before the student's next hero day. These are cut from the
+    list of all lesson dates, which the calendar bounds, so nothing is joined
+    by date. Output grows with (dates x students with heroes).
     """
     since = since or rules.season_start
-    dates = indexed_dates(classified, since)
+    classified = classified.filter(F.col("lesson_date") >= F.lit(since))
+    dates = classified.select("lesson_date").distinct().agg(F.sort_array(F.collect_list("lesson_date"))).scalar()
     daily = (
         _heroes(classified, excluded)
-        .filter(F.col("lesson_date") >= F.lit(since))
         .groupBy("student", "lesson_date")
         .agg(F.count(F.lit(1)).alias("n"))
-        .join(dates, "lesson_date")
+        .withColumn("at", F.array_position(dates, F.col("lesson_date")).cast("int"))
     )
     w = Window.partitionBy("student").orderBy("lesson_date")
     running = daily.select(
         "student",
         F.sum("n").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("hero_count"),
-        "date_idx",
-        F.coalesce(F.lead("date_idx").over(w) - 1, F.col("n_dates")).alias("last_idx"),
-    )
-    spread = running.select(
-        "student", "hero_count", F.explode(F.sequence("date_idx", "last_idx")).alias("date_idx")
-    )
-    return spread.join(dates, "date_idx").select(
-        F.col("lesson_date").alias("as_of_date"), "student", F.col("hero_count").cast("bigint").alias("hero_count")
+        "at",
+        F.lead("at").over(w).alias("next"),
     )
+    held = F.slice(dates, F.col("at"), F.coalesce("next", F.size(dates) + 1) - F.col("at"))
+    return running.select(F.explode(held).alias("as_of_date"), "student", F.col("hero_count").cast("bigint").alias("hero_count"))
 
 
 def hero_counts_as_of(

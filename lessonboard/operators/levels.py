@@ -1,43 +1,59 @@
 """Vocabulary levels: which level a scheduled book stands for, and each student's current level.
 
 A student's level comes from the newest scheduled test in a vocabulary book,
-that is, a book whose name contains one of the level keys. The substring test
-runs once per *distinct* (book, options) pair against the nine level keys, so
-the only non-equi join works on the book catalogue, never on the schedule. The
-schedule itself is then matched with plain equi-joins, and the newest row per
-student is a ``max(struct)`` aggregate, which combines map-side and so stays
-cheap for a name shared by many children.
+that is, a book whose name contains one of the level keys. The level table is a
+short list that each row is tested against in place, as a subquery's value, so
+the schedule is not shuffled by book. The newest row per student is a
+``max(struct)`` aggregate, which combines map-side and so stays cheap for a name
+shared by many children.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as _dt
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lessonboard.functions import is_number_text, mask_name, strip_text
 from lessonboard.operators.cleaning import clean_schedule
-from lessonboard.operators.common import bounded_broadcast
 from lessonboard.rules import DEFAULT_RULES, Rules
 
-# The level dimension is a fixed, small lookup; larger tables are refused.
-MAX_LEVELS = 1000
 
+def _level_list(levels: DataFrame) -> Column:
+    """All levels in rank order, as one array value."""
+    level = F.struct(F.col("level_rank").cast("int").alias("level_rank"), "book_key", "level")
+    return levels.agg(F.sort_array(F.collect_list(level))).scalar()
 
-def _level_dim(levels: DataFrame) -> DataFrame:
-    """The level lookup, broadcast after one size check shared by every use."""
-    return bounded_broadcast(levels.select("level_rank", "book_key", "level"), MAX_LEVELS)
 
+def flag_vocab_books(schedule: DataFrame, levels: DataFrame) -> DataFrame:
+    """Adds ``vocab_book``, whether ``book_name`` contains some level key."""
+    found = F.exists("_levels", lambda level: F.contains(F.col("book_name"), level["book_key"]))
+    listed = schedule.withColumn("_levels", _level_list(levels))
+    return listed.withColumn("vocab_book", F.coalesce(found, F.lit(False))).drop("_levels")
 
-def _book_matches(books: DataFrame, levels: DataFrame) -> DataFrame:
-    """Pairs of a distinct book row and a level key its name contains."""
-    return books.join(_level_dim(levels), F.col("book_name").contains(F.col("book_key")), "inner")
 
+def attach_level(books: DataFrame, levels: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Adds ``level_rank``, ``book_key`` and ``level`` to rows with ``book_name`` and ``options``.
 
-def vocab_books(schedule: DataFrame, levels: DataFrame) -> DataFrame:
-    """Distinct book names (typed schedule) containing some level key."""
-    books = schedule.select("book_name").filter(F.col("book_name").isNotNull()).distinct()
-    keys = _level_dim(levels).select("book_key")
-    return books.join(keys, F.col("book_name").contains(F.col("book_key")), "left_semi")
+    The base book with a derivative-words option becomes the derivative
+    edition; otherwise a book equal to a key takes it; otherwise the contained
+    key with the lowest rank wins. Rows of other books are dropped.
+    """
+    book = F.col("book_name")
+    derivative = (book == F.lit(rules.derivative_base_book)) & F.coalesce(
+        F.contains(F.col("options"), F.lit(rules.derivative_option)), F.lit(False)
+    )
+    exact = F.exists("_levels", lambda level: level["book_key"] == book)
+    key = (
+        F.when(derivative, F.lit(rules.derivative_book))
+        .when(exact, book)
+        .otherwise(F.filter("_levels", lambda level: F.contains(book, level["book_key"]))[0]["book_key"])
+    )
+    columns = books.columns
+    known = flag_vocab_books(books, levels).filter("vocab_book")
+    keyed = known.withColumn("_levels", _level_list(levels)).withColumn("_key", key)
+    return keyed.select(*columns, F.inline(F.filter("_levels", lambda level: level["book_key"] == F.col("_key"))))
 
 
 def book_level_resolution(
@@ -45,31 +61,10 @@ def book_level_resolution(
 ) -> DataFrame:
     """The level each distinct (book_name, options) pair of the typed schedule stands for.
 
-    The base book with a derivative-words option becomes the derivative
-    edition; otherwise a book equal to a key takes it; otherwise the contained
-    key with the lowest rank wins. Null options form their own pair.
+    Null options form their own pair.
     """
-    books = (
-        schedule.select("book_name", "options").filter(F.col("book_name").isNotNull()).distinct()
-    )
-    matched = _book_matches(books, levels)
-    info = F.struct("level_rank", "book_key", "level")
-    picked = matched.groupBy("book_name", "options").agg(
-        F.max(F.when(F.col("book_name") == F.col("book_key"), info)).alias("exact"),
-        F.min(info).alias("lowest"),
-    )
-    derivative = (F.col("book_name") == F.lit(rules.derivative_base_book)) & F.coalesce(
-        F.col("options").contains(rules.derivative_option), F.lit(False)
-    )
-    key = (
-        F.when(derivative, F.lit(rules.derivative_book))
-        .when(F.col("exact").isNotNull(), F.col("exact.book_key"))
-        .otherwise(F.col("lowest.book_key"))
-    )
-    resolved = picked.select("book_name", "options", key.alias("book_key"))
-    return resolved.join(_level_dim(levels), "book_key").select(
-        "book_name", "options", "book_key", F.col("level_rank").cast("int"), "level"
-    )
+    books = schedule.select("book_name", "options").distinct()
+    return attach_level(books, levels, rules).select("book_name", "options", "book_key", "level_rank", "level")
 
 
 def roster_students(log: DataFrame) -> DataFrame:
@@ -84,9 +79,8 @@ def schedule_for_roster(schedule: DataFrame, roster: DataFrame) -> DataFrame:
 
 def vocab_book_rows(schedule: DataFrame, levels: DataFrame) -> DataFrame:
     """Typed schedule rows with a name and a date whose book contains some level key."""
-    return schedule.filter(F.col("student").isNotNull() & F.col("test_date").isNotNull()).join(
-        vocab_books(schedule, levels), "book_name", "left_semi"
-    )
+    dated = schedule.filter(F.col("student").isNotNull() & F.col("test_date").isNotNull())
+    return flag_vocab_books(dated, levels).filter("vocab_book").drop("vocab_book")
 
 
 def latest_vocab_book(schedule: DataFrame, levels: DataFrame, log: DataFrame) -> DataFrame:
@@ -118,12 +112,26 @@ def student_levels(
 ) -> DataFrame:
     """Current vocabulary level of each logged student who has a vocabulary test."""
     latest = latest_vocab_book(schedule, levels, log)
-    resolution = book_level_resolution(schedule, levels, rules)
-    cond = (latest["book_name"] == resolution["book_name"]) & latest["options"].eqNullSafe(
-        resolution["options"]
+    return attach_level(latest, levels, rules).select("student", "book_key", "level_rank", "level")
+
+
+def student_level_history(
+    schedule: DataFrame, levels: DataFrame, log: DataFrame, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Each logged student's first vocabulary level and every later move to another one.
+
+    Of several tests on one day the lowest row number counts. The window holds
+    one row per student and test day, which the calendar bounds.
+    """
+    tests = schedule_for_roster(vocab_book_rows(schedule, levels), roster_students(log))
+    daily = tests.groupBy("student", F.col("test_date").alias("since")).agg(
+        F.min(F.struct("row_no", "book_name", "options")).alias("test")
     )
-    return latest.join(resolution, cond, "inner").select(
-        latest["student"], resolution["book_key"], resolution["level_rank"], resolution["level"]
+    held = attach_level(daily.select("student", "since", "test.book_name", "test.options"), levels, rules)
+    previous = F.lag("level_rank").over(Window.partitionBy("student").orderBy("since"))
+    moves = held.withColumn("previous_rank", previous)
+    return moves.filter(~F.col("previous_rank").eqNullSafe(F.col("level_rank"))).select(
+        "student", "since", "level_rank", "level", "previous_rank"
     )
 
 
@@ -154,22 +162,8 @@ def level_groups(log: DataFrame, levels_of_students: DataFrame, by_class: bool =
 def level_occupancy(log: DataFrame, levels_of_students: DataFrame, levels: DataFrame) -> DataFrame:
     """Per lesson date, every level, flagged active if someone on that day's roster holds it.
 
-    The level dimension is read once (it is bounded by ``MAX_LEVELS``) and
-    attached to each date as a literal array, so no join multiplies rows.
+    Each date unfolds the list of levels, so no join multiplies rows.
     """
-    dims = levels.select("level_rank", "book_key", "level").limit(MAX_LEVELS + 1).collect()
-    if len(dims) > MAX_LEVELS:
-        raise ValueError(f"level table has more than {MAX_LEVELS} rows")
-    grid_levels = F.array(
-        *[
-            F.struct(
-                F.lit(r["level_rank"]).cast("int").alias("level_rank"),
-                F.lit(r["book_key"]).alias("book_key"),
-                F.lit(r["level"]).alias("level"),
-            )
-            for r in dims
-        ]
-    )
     roster = log.select("lesson_date", "student").distinct()
     occupied = (
         roster.join(levels_of_students, "student")
@@ -180,8 +174,7 @@ def level_occupancy(log: DataFrame, levels_of_students: DataFrame, levels: DataF
     grid = (
         log.select("lesson_date")
         .distinct()
-        .select("lesson_date", F.explode(grid_levels).alias("lv"))
-        .select("lesson_date", "lv.*")
+        .select("lesson_date", F.inline(_level_list(levels)))
     )
     return grid.join(occupied, ["lesson_date", "level_rank"], "left").select(
         "lesson_date",
@@ -198,19 +191,18 @@ def schedule_row_checks(
     """Per raw schedule row, whether it can mark a comprehensive exam or set a level."""
     has_range = is_number_text(strip_text("range_start")) & is_number_text(strip_text("range_end"))
     typed = clean_schedule(raw_schedule, rules, keep=(has_range.alias("has_range"),))
-    books = vocab_books(typed, levels).withColumn("vocab_book", F.lit(True))
-    checked = typed.join(books, "book_name", "left")
+    checked = flag_vocab_books(typed, levels)
     has_student = F.col("student").isNotNull()
     has_date = F.col("test_date").isNotNull()
     span = F.when(F.col("has_range"), F.try_add(F.try_subtract("range_end", "range_start"), F.lit(1)))
-    vocab = F.coalesce(F.col("vocab_book"), F.lit(False))
+    vocab = F.col("vocab_book")
     return checked.select(
         "row_no",
         has_student.alias("has_student"),
         has_date.alias("has_date"),
         "has_range",
         span.alias("span"),
-        vocab.alias("vocab_book"),
+        "vocab_book",
         (has_student & has_date & F.coalesce(span >= rules.comprehensive_min_span, F.lit(False))).alias(
             "comprehensive_key"
         ),
@@ -231,3 +223,21 @@ def schedule_students_without_lessons(schedule: DataFrame, log: DataFrame) -> Da
         F.min("test_date").alias("first_test_date"),
         F.max("test_date").alias("last_test_date"),
     )
+
+
+def planned_test_outcomes(schedule: DataFrame, classified: DataFrame, as_of: _dt.date) -> DataFrame:
+    """Every planned test due by ``as_of``: ``taken``, ``unscored``, ``absent`` or ``no_lesson`` that day.
+
+    Lessons are first reduced to one row per student and day, so several of
+    them never multiply a planned test.
+    """
+    status = F.col("status")
+    days = classified.groupBy("student", F.col("lesson_date").alias("test_date")).agg(
+        F.max(F.when(status == "absent", 0).when(status == "pending", 1).otherwise(2)).alias("_best")
+    )
+    due = schedule.filter(F.col("student").isNotNull() & (F.col("test_date") <= F.lit(as_of)))
+    best = F.col("_best")
+    outcome = F.when(best.isNull(), "no_lesson").when(best == 2, "taken").when(best == 1, "unscored").otherwise("absent")
+    return due.join(days, ["student", "test_date"], "left").select(
+        "row_no", "student", "test_date", "book_name", outcome.alias("outcome")
+    )

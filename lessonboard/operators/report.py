@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from lessonboard.functions import month_start, strip_text
 from lessonboard.operators.board import display_labels
-from lessonboard.operators.common import number_rows
-from lessonboard.operators.filters import for_students
+from lessonboard.operators.common import number_rows, row_range
+from lessonboard.operators.filters import between_dates, for_students
 from lessonboard.operators.summaries import _rate_columns, _with_rate, status_counts
 from lessonboard.rules import DEFAULT_RULES, Rules
 
@@ -76,11 +76,12 @@ def homework_status(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 def student_timeline(classified: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each student's rows numbered by date, tab and row number, with status and date label.
 
-    Numbering is split by day, so a name shared by many children (the trial
-    lesson) is numbered across many tasks.
+    Numbering is split by day, tab and range of row numbers, so a name shared by
+    many children (the trial lesson) is numbered across many tasks.
     """
     numbered = number_rows(
-        classified, ["student"], ["lesson_date", "source_rank"], [F.col("row_no")]
+        classified.withColumn("_range", row_range()),
+        ["student"], [["lesson_date"], ["source_rank", "_range"]], [F.col("row_no")],
     )
     return display_labels(numbered, rules).select(
         "student", "position", "lesson_date", "source_rank", "row_no", "status", F.col("date_label").alias("label")
@@ -200,11 +201,7 @@ def in_period(
     rows = classified
     if needs_first:
         rows = rows.join(student_date_span(classified).select("student", "first_date"), "student")
-    return (
-        rows.withColumn("start_date", start)
-        .withColumn("end_date", end)
-        .filter(F.col("lesson_date").between(F.col("start_date"), F.col("end_date")))
-    )
+    return between_dates(rows, start, end).withColumns({"start_date": start, "end_date": end})
 
 
 def student_report(

@@ -10,12 +10,14 @@ the same tables behind.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Iterable
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from lessonboard.operators import board, leaderboards, levels, report, summaries
 from lessonboard.operators.cleaning import rejected_rows
+from lessonboard.operators.filters import on_date
 from lessonboard.plans.prepare import (
     Prepared,
     classify_tabs,
@@ -102,6 +104,37 @@ def publish_scoreboard(
     return write_scoreboard(prepared, out_dir, rules)
 
 
+def publish_day_scoreboard(
+    spark: SparkSession,
+    tables_dir: str,
+    out_dir: str,
+    as_of: _dt.date,
+    day: _dt.date | None = None,
+    rules: Rules = DEFAULT_RULES,
+) -> dict[str, str]:
+    """Load the tabs, then write the board of one day and its side tables.
+
+    Without ``day`` it is the latest lesson date on or before ``as_of``. The
+    monthly leaderboard covers the day's whole month, the cumulative one the
+    season through the day.
+    """
+    prepared = load_lesson_log(spark, load_tables(spark, tables_dir), out_dir, rules)
+    t, log = prepared.tables, prepared.log
+    day = day or board.default_date(log, as_of).first()["default_date"] or as_of
+    today = Prepared(t, on_date(log, day), prepared.schedule)
+    tables = scoreboard_tables(today, rules) | {
+        "monthly_leaderboard": leaderboards.rank_leaderboard(
+            leaderboards.monthly_hero_counts(log, t.excluded, day), ["month"], rules
+        ),
+        "cumulative_leaderboard": leaderboards.rank_leaderboard(
+            leaderboards.hero_counts_as_of(log, t.excluded, day, rules), ["as_of_date"], rules
+        ),
+    }
+    for name, df in tables.items():
+        write_table(df, f"{out_dir}/{name}")
+    return {name: f"{out_dir}/{name}" for name in tables}
+
+
 def publish_student_report(
     spark: SparkSession,
     tables_dir: str,
@@ -110,10 +143,11 @@ def publish_student_report(
     period: str = "since_2026",
     rules: Rules = DEFAULT_RULES,
     custom_start: _dt.date | None = None,
+    students: Iterable[str] | None = None,
 ) -> dict[str, str]:
-    """Load the tabs, then write the report tables of every student for one period."""
+    """Load the tabs, then write the report tables of one period for every student or the given ones."""
     prepared = load_lesson_log(spark, load_tables(spark, tables_dir), out_dir, rules)
-    tables = report.student_report(prepared.log, period, as_of, rules, custom_start)
+    tables = report.student_report(prepared.log, period, as_of, rules, custom_start, students)
     paths = {}
     for name, df in tables.items():
         paths[name] = f"{out_dir}/report_{name}"

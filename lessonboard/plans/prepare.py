@@ -61,8 +61,8 @@ def write_lesson_log(log: DataFrame, path: str) -> None:
 
 
 def read_lesson_log(spark: SparkSession, path: str) -> DataFrame:
-    """The stored classified table, without its partition column."""
-    return spark.read.schema(LESSON_LOG_SCHEMA).parquet(path).select(*LESSON_LOG_COLUMNS)
+    """The stored classified table, with ``lesson_month`` for selections that skip months."""
+    return spark.read.schema(LESSON_LOG_SCHEMA).parquet(path)
 
 
 def write_table(df: DataFrame, path: str) -> None:

@@ -18,7 +18,7 @@ from lessonboard.operators.classify import unmarked_comprehensive
 from lessonboard.plans import jobs
 from lessonboard.plans.prepare import LESSON_LOG_COLUMNS, Prepared, prepare, read_lesson_log, write_table
 from lessonboard.rules import DEFAULT_RULES
-from lessonboard.session import job_dir, report_day
+from lessonboard.session import job_dir, report_day, report_start
 from lessonboard.sources import load_tables
 from lessonboard.streaming.live import run_live_hero_counts, run_live_scoreboard
 
@@ -39,7 +39,7 @@ def _levels(p: Prepared) -> DataFrame:
 def lesson_log_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The classified lesson table, written partitioned by month and read back."""
     out = job_dir(spark, "lesson_log_load", tables_dir)
-    jobs.load_lesson_log(spark, load_tables(spark, tables_dir), out, R)
+    jobs.load_lesson_log(spark, load_tables(spark, tables_dir, lookups=False), out, R)
     return read_lesson_log(spark, f"{out}/lesson_log").select(*LESSON_LOG_COLUMNS)
 
 
@@ -130,6 +130,13 @@ def daily_scoreboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(paths["board"])
 
 
+def day_scoreboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the board page of the report day, and returns its board."""
+    out = job_dir(spark, "day_scoreboard", tables_dir)
+    paths = jobs.publish_day_scoreboard(spark, tables_dir, out, report_day(spark), rules=R)
+    return spark.read.parquet(paths["board"])
+
+
 def daily_roster(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = load_tables(spark, tables_dir)
     return board.daily_roster(cleaning.prepare_log(t.archive, t.live, R))
@@ -221,6 +228,19 @@ def student_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return levels.student_levels(cleaning.clean_schedule(t.schedule, R), t.levels, log, R)
 
 
+def student_level_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each student moved to another vocabulary level."""
+    t = load_tables(spark, tables_dir)
+    log = cleaning.prepare_log(t.archive, t.live, R)
+    return levels.student_level_history(cleaning.clean_schedule(t.schedule, R), t.levels, log, R)
+
+
+def planned_test_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each planned test due by the report day was taken."""
+    p = _prepared(spark, tables_dir)
+    return levels.planned_test_outcomes(p.schedule, p.log, report_day(spark))
+
+
 def level_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     p = _prepared(spark, tables_dir)
     return levels.level_groups(p.log, _levels(p))
@@ -296,6 +316,15 @@ def student_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(paths["timeline"])
 
 
+def student_report_custom(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes every report table from the session's start day on, and returns the timeline."""
+    out = job_dir(spark, "student_report_custom", tables_dir)
+    paths = jobs.publish_student_report(
+        spark, tables_dir, out, report_day(spark), "custom", R, custom_start=report_start(spark)
+    )
+    return spark.read.parquet(paths["timeline"])
+
+
 # Streams
 
 

@@ -12,6 +12,8 @@ from pyspark.sql import SparkSession
 AS_OF_CONF = "lessonboard.as_of"
 # Report day used when the session names none (mid-March of the 2025/26 term).
 DEFAULT_AS_OF = _dt.date(2026, 3, 15)
+REPORT_START_CONF = "lessonboard.report_start"
+DEFAULT_REPORT_START = _dt.date(2026, 2, 10)
 
 
 def work_dir(spark: SparkSession) -> str:
@@ -46,3 +48,9 @@ def report_day(spark: SparkSession) -> _dt.date:
     """The report day: session setting ``lessonboard.as_of`` (ISO date) or the default."""
     text = spark.conf.get(AS_OF_CONF, None)
     return _dt.date.fromisoformat(text) if text else DEFAULT_AS_OF
+
+
+def report_start(spark: SparkSession) -> _dt.date:
+    """First day of the custom report: session setting ``lessonboard.report_start`` (ISO date) or the default."""
+    text = spark.conf.get(REPORT_START_CONF, None)
+    return _dt.date.fromisoformat(text) if text else DEFAULT_REPORT_START

@@ -4,7 +4,8 @@ Every text cell is read as a string exactly as typed; typing happens once, in
 ``operators.cleaning``. Each tab is read with its own schema, so an export whose
 columns come in another order, or that lacks the homework columns, never
 misaligns. Parquet and CSV exports are both accepted; CSV files may carry the
-spreadsheet's original Korean headers, which are renamed on read.
+spreadsheet's original Korean headers, which are renamed on read, and their rows
+are numbered in file order if they have no ``row_no``.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ import os
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     IntegerType,
@@ -95,6 +96,25 @@ def _detect_format(path: str) -> str:
     return "csv" if lower.endswith(".csv") or lower.endswith(".csv.gz") else "parquet"
 
 
+def _number_in_file_order(raw: DataFrame) -> DataFrame:
+    """Adds ``row_no``: the row's place in the tab, from 1, with the tab's files in order of their names.
+
+    Ids ascend within a file, so a row's place follows from its file's first id
+    and the rows of the files before it; the window holds one row per file.
+    """
+    rows = raw.select(
+        "*",
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_id"),
+    )
+    files = rows.groupBy("_file", "_block").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_rows"))
+    before = Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
+    files = files.withColumn("_before", F.coalesce(F.sum("_rows").over(before), F.lit(0)))
+    place = F.col("_before") + F.col("_id") - F.col("_first") + 1
+    return rows.join(files, ["_file", "_block"]).withColumn("row_no", place)
+
+
 def _read(spark: SparkSession, path: str, schema: StructType, fmt: str | None) -> DataFrame:
     """Scan one tab and conform it to ``schema``; absent columns become nulls."""
     fmt = fmt or _detect_format(path)
@@ -104,11 +124,14 @@ def _read(spark: SparkSession, path: str, schema: StructType, fmt: str | None) -
             .option("multiLine", True)
             .option("escape", '"')
             .option("inferSchema", False)
+            .option("columnPruning", False)
             .csv(path)
         )
         for header, name in HEADER_NAMES.items():
             if header in raw.columns and name not in raw.columns:
                 raw = raw.withColumnRenamed(header, name)
+        if "row_no" in schema.names and "row_no" not in raw.columns:
+            raw = _number_in_file_order(raw)
     else:
         raw = spark.read.parquet(path)
     present = set(raw.columns)
@@ -120,15 +143,20 @@ def _read(spark: SparkSession, path: str, schema: StructType, fmt: str | None) -
     )
 
 
-def _read_if_there(spark: SparkSession, path: str | None, schema: StructType, fmt: str | None) -> DataFrame:
-    """The tab, or an empty table if Spark finds nothing at the path."""
+def _read_if_there(spark: SparkSession, path: str | None, schema: StructType, fmt: str | None) -> DataFrame | None:
+    """The tab, or None if Spark finds nothing at the path."""
     try:
         if path is not None:
             return _read(spark, path, schema, fmt)
     except AnalysisException as err:
         if err.getCondition() != "PATH_NOT_FOUND":
             raise
-    return spark.createDataFrame([], schema)
+    return None
+
+
+def _read_or_empty(spark: SparkSession, path: str | None, schema: StructType, fmt: str | None) -> DataFrame:
+    found = _read_if_there(spark, path, schema, fmt)
+    return spark.createDataFrame([], schema) if found is None else found
 
 
 def read_lesson_log(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
@@ -138,12 +166,12 @@ def read_lesson_log(spark: SparkSession, path: str, fmt: str | None = None) -> D
 
 def read_archive(spark: SparkSession, path: str | None, fmt: str | None = None) -> DataFrame:
     """The archive tab (no homework columns). A missing archive is an empty table."""
-    return _read_if_there(spark, path, ARCHIVE_SCHEMA, fmt)
+    return _read_or_empty(spark, path, ARCHIVE_SCHEMA, fmt)
 
 
 def read_schedule(spark: SparkSession, path: str | None, fmt: str | None = None) -> DataFrame:
     """The test schedule with every cell as text. A missing schedule is an empty table."""
-    return _read_if_there(spark, path, SCHEDULE_SCHEMA, fmt)
+    return _read_or_empty(spark, path, SCHEDULE_SCHEMA, fmt)
 
 
 def read_lookup(spark: SparkSession, path: str, kind: str) -> DataFrame:
@@ -173,25 +201,32 @@ class LessonTables:
     archive: DataFrame
     live: DataFrame
     schedule: DataFrame
-    levels: DataFrame
-    classes: DataFrame
-    excluded: DataFrame
+    levels: DataFrame | None = None
+    classes: DataFrame | None = None
+    excluded: DataFrame | None = None
 
 
-def load_tables(spark: SparkSession, tables_dir: str, live: DataFrame | None = None) -> LessonTables:
-    """Read every tab and lookup from ``tables_dir``/<name>.parquet.
+def load_tables(
+    spark: SparkSession, tables_dir: str, live: DataFrame | None = None, lookups: bool = True
+) -> LessonTables:
+    """Read every tab and lookup from ``tables_dir``/<name>.parquet, or <name>.csv where there is none.
 
     ``live`` replaces the stored live tab, for instance with a captured copy.
+    Without ``lookups`` only the three tabs are read, which is all the load needs.
     """
 
-    def p(name: str) -> str:
-        return f"{tables_dir.rstrip('/')}/{name}.parquet"
+    def tab(name: str, schema: StructType, optional: bool = False) -> DataFrame:
+        path = f"{tables_dir.rstrip('/')}/{name}"
+        found = _read_if_there(spark, f"{path}.parquet", schema, None)
+        if found is None:
+            found = (_read_or_empty if optional else _read)(spark, f"{path}.csv", schema, None)
+        return found
 
     return LessonTables(
-        archive=read_archive(spark, p("lesson_archive")),
-        live=live if live is not None else read_lesson_log(spark, p("lesson_live")),
-        schedule=read_schedule(spark, p("test_schedule")),
-        levels=read_lookup(spark, p("vocab_levels"), "levels"),
-        classes=read_lookup(spark, p("class_orders"), "classes"),
-        excluded=read_lookup(spark, p("excluded_students"), "excluded"),
+        archive=tab("lesson_archive", ARCHIVE_SCHEMA, optional=True),
+        live=live if live is not None else tab("lesson_live", LIVE_SCHEMA),
+        schedule=tab("test_schedule", SCHEDULE_SCHEMA, optional=True),
+        levels=tab("vocab_levels", LEVELS_SCHEMA) if lookups else None,
+        classes=tab("class_orders", CLASSES_SCHEMA) if lookups else None,
+        excluded=tab("excluded_students", EXCLUDED_SCHEMA) if lookups else None,
     )

@@ -9,41 +9,18 @@ from lessonboard.operators import summaries
 from lessonboard.plans.prepare import classify_tabs
 from tests.conftest import tables
 
-# Demo roster: made-up pseudonyms with class, attendance and four scores, then
-# the expected status and retest flag.
-DEMO = [
-    ("D01", "초등", "출석", "87", "55", "80", "75", "villain", None),
-    ("D02", "초등", "지각", "100", "100", "85", "88", "hero", None),
-    ("D03", "초등", "출석", "97", "83", "53", "92", "villain", None),
-    ("D04", "초등", "출석", "92", "78", "69", "65", "villain", None),
-    ("D05", "초등", "출석", "88", "84", "88", "78", "villain", None),
-    ("D06", "중등", "출석", "92", "50", "56", "82", "villain", None),
-    ("D07", "중등", "출석", "100", "68", "58", "95", "villain", None),
-    ("D08", "중등", "지각", "98", "90", "86", "70", "normal", False),
-    ("D09", "중등", "출석", "100", "88", "84", "88", "normal", True),
-    ("D10", "중등", "출석", "100", "90", "86", "91", "normal", False),
-    ("D11", "중등", "결석", None, None, None, None, "absent", None),
-    ("D12", "중등", "출석", "86", "48", "73", "68", "villain", None),
-    ("D13", "중등", "결석", None, None, None, None, "absent", None),
-    ("D14", "중등", "결석", None, None, None, None, "absent", None),
-    ("D15", "중등", "결석", None, None, None, None, "absent", None),
-    ("D16", "중등", "출석", "94", "90", "80", "85", "normal", False),
-    ("D17", "수능", "출석", "98", "90", "99", "90", "normal", False),
-    ("D18", "수능", "출석", "96", "88", "99", "78", "normal", True),
-    ("D19", "수능", "지각", "94", "85", "77", "82", "villain", None),
-    ("D20", "수능", "출석", "92", "80", "90", "88", "villain", None),
-    ("D21", "수능", "출석", "46", "22.5", "99", "72", "villain", None),
-    ("D22", "수능", "결석", None, None, None, None, "absent", None),
-    ("D23", "수능", "출석", "97.5", "97.5", "100", "95", "normal", False),
-    ("D24", "수능", "출석", "96", "82.5", "77.8", "80", "villain", None),
-    ("D25", "수능", "출석", "98", "87.5", "92.5", "85", "normal", True),
-    ("D26", "수능", "출석", "75", "55", "93.6", "78", "villain", None),
-    ("D27", "수능", "출석", "94", "82.5", "99", "92", "normal", True),
-    ("D28", "중등", "출석", None, None, None, None, "pending", None),
-    ("D29", "중등", "출석", "100", "100", "88", "88", "hero", None),
-    ("D30", "중등", "출석", "100", "85", "96", "90", "normal", True),
+# Made-up results: class, attendance, vocabulary, spelling and reading, then the status and retest flag they mean.
+DAY = [
+    ("A", "초등", "출석", "100", "95", "80", "hero", None),
+    ("B", "중등", "지각", "100", "98", None, "hero", None),
+    ("C", "중등", "출석", "79", "100", "100", "villain", None),  # vocabulary under 80
+    ("D", "수능", "출석", "95", "59", "90", "villain", None),  # spelling under 60
+    ("E", "수능", "지각", "93", "89", "95", "villain", None),  # two missed cuts
+    ("F", "정시", "출석", "95", "91", "81", "normal", False),
+    ("G", "정시", "출석", "95", "89", "81", "normal", True),  # one missed cut
+    ("H", "초등", "출석", None, None, None, "pending", None),
+    ("I", "초등", "결석", None, None, None, "absent", None),
 ]
-DEMO_DATES = ["2025-10-16", "2025-10-15", "2025-10-14"]
 
 # Boundary cases: attendance, vocab, spell, reading, grammar, exam type, status, retest.
 EDGES = [
@@ -69,28 +46,20 @@ EDGES = [
 ]
 
 
-def _demo_log(spark):
-    rows = []
-    n = 0
-    for day in DEMO_DATES:
-        for s, cls, att, v, sp, rd, g, *_ in DEMO:
-            n += 1
-            rows.append((n, day, s, cls, att, v, sp, rd, g, None))
+def _day_log(spark):
+    rows = [(i, "2026-03-02", *cells[:6]) for i, cells in enumerate(DAY)]
     return classify_tabs(tables(spark, live=rows)).log
 
 
-def test_demo_statuses(spark):
-    got = {(r.student, r.status, r.retest) for r in _demo_log(spark).collect()}
-    assert got == {(s[0], s[7], s[8]) for s in DEMO}
+def test_statuses_of_a_day(spark):
+    got = {(r.student, r.status, r.retest) for r in _day_log(spark).collect()}
+    assert got == {(s[0], s[6], s[7]) for s in DAY}
 
 
-def test_demo_daily_summary(spark):
-    out = summaries.daily_summary(_demo_log(spark), spark.createDataFrame([], "student STRING"))
-    rows = out.collect()
-    assert len(rows) == 3
-    for r in rows:
-        assert (r.hero, r.villain, r.normal, r.comprehensive, r.pending, r.absent) == (2, 12, 10, 0, 1, 5)
-        assert (r.late, r["pass"], r.retest, r.excluded) == (3, 5, 5, 0)
+def test_summary_of_a_day(spark):
+    r = summaries.daily_summary(_day_log(spark), spark.createDataFrame([("A",)], "student STRING")).first()
+    assert (r.hero, r.villain, r.normal, r.comprehensive, r.pending, r.absent) == (1, 3, 2, 0, 1, 1)
+    assert (r.late, r["pass"], r.retest, r.excluded) == (2, 1, 1, 1)
 
 
 def test_boundary_statuses(spark):

@@ -12,7 +12,7 @@ def test_number_rows_matches_row_number(spark):
         (F.col("id") * 7 % 23).alias("b"),
         F.col("id").alias("tie"),
     )
-    got = number_rows(df, ["g"], ["b"], [F.col("tie")])
+    got = number_rows(df, ["g"], [["b"]], [F.col("tie")])
     want = df.withColumn("position", F.row_number().over(Window.partitionBy("g").orderBy("b", "tie")).cast("int"))
     assert got.select(want.columns).exceptAll(want).count() == 0
     assert got.count() == 5000
