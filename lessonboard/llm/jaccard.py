@@ -10,7 +10,8 @@ shingles, and a document lies in the region of its first one. A near copy may
 lack up to a quarter of the set, so each document is replicated to the regions
 of its first quarter of shingles and one more: any two that link meet in at
 least one region. Shingles that many documents share stand last in the order,
-which a bitmap of a sample decides; the order affects speed alone.
+which a bitmap of a sample decides; the order affects speed alone. Regions of one set have nothing to join,
+and a second bitmap keeps them from being shuffled again.
 
 **Inside a region** one document is the next pivot and all others measure their
 distance to it, rather than to each other. By the triangle inequality, a
@@ -18,6 +19,8 @@ document within reach of the pivot can link to one outside only if their
 distances to the pivot differ by at most the reach. Members of one component
 need no more links between them. What remains joins again with new pivots,
 eight times as many each round, until no region has anything left to compare.
+Any document could be a pivot; the one whose regions hold the most others comes
+first, as it is the likeliest to link to many: an original before its edits.
 
 **Distances** start from a parity signature of a few bits per shingle, whose
 differing bits bound the distance from below and tell it closely. A pair links
@@ -135,8 +138,8 @@ def _common_shingles(docs: DataFrame) -> Broadcast:
     return bitmap_of(shared.where("first <> last"), F.col("shingle"))
 
 
-def _regions(docs: DataFrame, common: Broadcast) -> DataFrame:
-    """``region``, ``node``: each set in the regions of its first shingles."""
+def _regions(docs: DataFrame, common: Broadcast, wanted: Broadcast | None = None) -> DataFrame:
+    """``region``, ``node``: each set in the regions of its first shingles, without those that ``wanted`` rules out."""
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         sets = ShingleSets(batch["text"])
@@ -147,6 +150,8 @@ def _regions(docs: DataFrame, common: Broadcast) -> DataFrame:
         rank = np.arange(len(order)) - sets.first[sets.row]
         length = sets.size - -(-LINK_PERCENT * sets.size // 100) + 1
         order = order[(rank < length[sets.row]) & one[sets.row]]
+        if wanted is not None:
+            order = order[may_contain(wanted.value, sets.hash[order])]
         return pa.RecordBatch.from_pydict(
             {"region": pa.array(signed(sets.hash[order])), "node": pa.array(sets.node[sets.row[order]])}
         )
@@ -235,10 +240,21 @@ def _what_is_left(members: DataFrame, measured: DataFrame, labels: DataFrame) ->
     return stored(rest.join(several, "region", "left_semi").select("region", "node", "component", "outside"), "open-regions")
 
 
-def _next_pivots(rest: DataFrame, pivots: int) -> DataFrame:
+def _region_members(docs: DataFrame) -> DataFrame:
+    """``region``, ``node`` and the region's number of rows ``n``, for regions of different sets."""
+    common = _common_shingles(docs)
+    sizes = _regions(docs, common).groupBy("region").agg(
+        F.count(F.lit(1)).alias("n"), (F.min("node") < F.max("node")).alias("several")
+    )
+    shared = stored(sizes.where("several").select("region", "n"), "shared-regions")
+    regions = _regions(docs, common, bitmap_of(shared, F.col("region")))
+    return stored(regions.join(shared, "region").distinct(), "region-nodes")
+
+
+def _next_pivots(rest: DataFrame, company: DataFrame, pivots: int) -> DataFrame:
     """Pairs each node of a region with up to so many new pivots from outside the last one's component."""
-    order = Window.partitionBy("region").orderBy("node")
-    chosen = rest.where("outside").withColumn("place", F.row_number().over(order)).where(F.col("place") <= pivots)
+    order = Window.partitionBy("region").orderBy(F.desc("company"), "node")
+    chosen = rest.where("outside").join(company, "node").withColumn("place", F.row_number().over(order)).where(F.col("place") <= pivots)
     chosen = stored(chosen.select("region", F.col("node").alias("pivot"), "place", F.col("component").alias("home")), "pivots")
     own = chosen.select("region", F.col("pivot").alias("node"), F.col("place").alias("own"))
     pairs = rest.join(own, ["region", "node"], "left").join(chosen, "region")
@@ -261,9 +277,11 @@ def near_copies(docs: DataFrame) -> DataFrame:
         "shingle-nodes",
     )
     texts = docs.where("doc_id is not null")
-    regions = _regions(texts, _common_shingles(texts))
-    pivots = regions.groupBy("region").agg(F.min("node").alias("pivot"))
-    members = regions.join(pivots, "region").where("node <> pivot").distinct()
+    regions = _region_members(texts)
+    company = stored(regions.groupBy("node").agg(F.sum("n").alias("company")), "company")
+    best = F.max_by("node", F.struct("company", "node")).alias("pivot")
+    pivots = regions.join(company, "node").groupBy("region").agg(best)
+    members = regions.select("region", "node").join(pivots, "region").where("node <> pivot")
     members = stored(members.withColumns({"lead": F.lit(True), "stays": F.lit(True)}), "region-members")
     links, labels, growth = [], None, 1
     while labels is None or not members.isEmpty():
@@ -271,7 +289,7 @@ def near_copies(docs: DataFrame) -> DataFrame:
         links.append(measured.where("linked").select(F.col("node").alias("a"), F.col("pivot").alias("b")))
         labels = components(reduce(DataFrame.unionByName, links))
         growth *= PIVOT_GROWTH
-        members = _next_pivots(_what_is_left(members, measured, labels), growth)
+        members = _next_pivots(_what_is_left(members, measured, labels), company, growth)
 
     grouped = nodes.select("node", "doc_id").join(labels, "node", "left")
     grouped = grouped.withColumn("component", F.coalesce("component", "node"))
