@@ -10,15 +10,22 @@ shingles, and a document lies in the region of its first one. A near copy may
 lack up to a quarter of the set, so each document is replicated to the regions
 of its first quarter of shingles and one more: any two that link meet in at
 least one region. Shingles that many documents share stand last in the order,
-which a bitmap of a sample decides; the order affects speed alone. Regions of one set have nothing to join,
-and a second bitmap keeps them from being shuffled again.
+which a bitmap of a sample decides; the order affects speed alone. Regions of
+one set have nothing to join, and a second bitmap keeps them from being shuffled
+again.
+
+**Reach of a region.** Two sets have to meet only in the region of their first
+common shingle. What they share then stands at or after it in both, so a set
+with many shingles before it can link to small sets only. A document leaves
+each region that has no set of a fitting size, as edited copies do whose edits
+alone put them out of reach of all others.
 
 **Inside a region** one document is the next pivot and all others measure their
 distance to it, rather than to each other. By the triangle inequality, a
 document within reach of the pivot can link to one outside only if their
 distances to the pivot differ by at most the reach. Members of one component
-need no more links between them. What remains joins again with new pivots,
-eight times as many each round, until no region has anything left to compare.
+need no more links between them. What remains joins again with new pivots, 64
+times as many each round, until no region has anything left to compare.
 Any document could be a pivot; the one whose regions hold the most others comes
 first, as it is the likeliest to link to many: an original before its edits.
 
@@ -36,12 +43,13 @@ Repeated rows are one document.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lessonboard.llm.bitmaps import bitmap_of, may_contain
@@ -55,7 +63,7 @@ LINK_PERCENT = 75
 REACH = 1 - LINK_PERCENT / 100
 # One document in so many tells which shingles are common.
 SAMPLE = 16
-PIVOT_GROWTH = 8
+PIVOT_GROWTH = 64
 
 
 class ShingleSets:
@@ -139,7 +147,10 @@ def _common_shingles(docs: DataFrame) -> Broadcast:
 
 
 def _regions(docs: DataFrame, common: Broadcast, wanted: Broadcast | None = None) -> DataFrame:
-    """``region``, ``node``: each set in the regions of its first shingles, without those that ``wanted`` rules out."""
+    """Each set (``node``) in the regions of its first shingles, without those that ``wanted`` rules out.
+
+    ``size`` is the set's number of shingles, ``rest`` how many of them are not before the region's own.
+    """
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         sets = ShingleSets(batch["text"])
@@ -147,16 +158,45 @@ def _regions(docs: DataFrame, common: Broadcast, wanted: Broadcast | None = None
         one[np.unique(sets.node, return_index=True)[1]] = True
         late = may_contain(common.value, sets.hash)
         order = np.lexsort((late, sets.row))  # stable: by hash within both kinds
-        rank = np.arange(len(order)) - sets.first[sets.row]
-        length = sets.size - -(-LINK_PERCENT * sets.size // 100) + 1
-        order = order[(rank < length[sets.row]) & one[sets.row]]
+        rest = (sets.first[1:][sets.row] - np.arange(len(order))).astype(np.int64)
+        chosen = (rest >= -(-LINK_PERCENT * sets.size // 100)[sets.row]) & one[sets.row]
+        order, rest = order[chosen], rest[chosen]
         if wanted is not None:
-            order = order[may_contain(wanted.value, sets.hash[order])]
-        return pa.RecordBatch.from_pydict(
-            {"region": pa.array(signed(sets.hash[order])), "node": pa.array(sets.node[sets.row[order]])}
-        )
+            chosen = may_contain(wanted.value, sets.hash[order])
+            order, rest = order[chosen], rest[chosen]
+        row = sets.row[order]
+        return pa.RecordBatch.from_pydict({
+            "region": pa.array(signed(sets.hash[order])), "node": pa.array(sets.node[row]),
+            "size": pa.array(sets.size[row].astype(np.int64)), "rest": pa.array(rest),
+        })
+
+    return map_arrow(docs.select("text"), run, "region BIGINT, node BIGINT, size BIGINT, rest BIGINT")
+
 
-    return map_arrow(docs.select("text"), run, "region BIGINT, node BIGINT")
+def _largest_partner() -> Column:
+    """The size of the largest set that a region's row can link to, if they share ``rest`` shingles at most."""
+    return F.floor((100 + LINK_PERCENT) * F.col("rest") / LINK_PERCENT) - F.col("size")
+
+
+def _in_reach(rows: DataFrame, group: str) -> DataFrame:
+    """The rows of regions with several values of ``group`` that have a set of a fitting size there."""
+    reach = rows.groupBy("region").agg(
+        F.min(group).alias("_first"), F.max(group).alias("_last"),
+        F.min("size").alias("_smallest"), F.max(_largest_partner()).alias("_largest"),
+    )
+    fits = (F.col("_smallest") <= _largest_partner()) & (F.col("size") <= F.col("_largest"))
+    return rows.join(reach.where("_first < _last"), "region").where(fits).select(rows.columns)
+
+
+def _some(nodes: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``nodes`` that may be in ``wanted``, so that others are not shuffled."""
+    bitmap = bitmap_of(wanted, F.col("node"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(may_contain(bitmap.value, batch["node"].to_numpy().view(np.uint64))))
+
+    return nodes.select("node", "n_shingles", "parity").mapInArrow(run, "node BIGINT, n_shingles BIGINT, parity BINARY")
 
 
 def _bounds(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -170,6 +210,7 @@ def _bounds(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
         same = {k: batch[k] for k in ("node", "pivot", "n", "m")}
         return pa.RecordBatch.from_pydict(same | {"apart": pa.array(apart, pa.int64()), "sure": pa.array(sure, pa.bool_())})
 
+    nodes = _some(nodes, pairs.select("node").union(pairs.select("pivot")))
     left = nodes.select("node", F.col("n_shingles").alias("n"), "parity")
     right = nodes.select(F.col("node").alias("pivot"), F.col("n_shingles").alias("m"), F.col("parity").alias("parity_p"))
     joined = pairs.join(left, "node").join(right, "pivot").select("node", "pivot", "n", "m", "parity", "parity_p")
@@ -224,11 +265,11 @@ def _measure(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def _what_is_left(members: DataFrame, measured: DataFrame, labels: DataFrame) -> DataFrame:
-    """``region``, ``node``, ``component``, ``outside``: what the next round has to compare."""
+    """What the next round has to compare: rows of ``members`` with their ``component``, ``outside`` if not the pivot's."""
     home = labels.select(F.col("node").alias("pivot"), F.col("component").alias("home"))
     rest = members.where("lead and stays").join(measured, ["node", "pivot"])
     rest = rest.join(labels, "node", "left").join(home, "pivot", "left").select(
-        "region", "node", "low", "high",
+        "region", "node", "size", "rest", "low", "high",
         F.coalesce("component", "node").alias("component"),
         (F.coalesce("component", "node") != F.coalesce("home", "pivot")).alias("outside"),
     )
@@ -236,32 +277,38 @@ def _what_is_left(members: DataFrame, measured: DataFrame, labels: DataFrame) ->
     # A node in the pivot's component stays only if something outside it may be in reach.
     reachable = F.col("high") >= F.col("nearest") - REACH - 1e-9
     rest = rest.join(nearest, "region").where(F.col("outside") | reachable)
-    several = rest.groupBy("region").agg((F.min("component") < F.max("component")).alias("several")).where("several")
-    return stored(rest.join(several, "region", "left_semi").select("region", "node", "component", "outside"), "open-regions")
+    return stored(_in_reach(rest.select("region", "node", "size", "rest", "component", "outside"), "component"), "open-regions")
 
 
 def _region_members(docs: DataFrame) -> DataFrame:
-    """``region``, ``node`` and the region's number of rows ``n``, for regions of different sets."""
+    """``region``, ``node``, ``size`` and ``rest``, for regions in which sets may link."""
     common = _common_shingles(docs)
-    sizes = _regions(docs, common).groupBy("region").agg(
-        F.count(F.lit(1)).alias("n"), (F.min("node") < F.max("node")).alias("several")
-    )
-    shared = stored(sizes.where("several").select("region", "n"), "shared-regions")
-    regions = _regions(docs, common, bitmap_of(shared, F.col("region")))
-    return stored(regions.join(shared, "region").distinct(), "region-nodes")
+    nodes = _regions(docs, common).groupBy("region").agg(F.min("node").alias("first"), F.max("node").alias("last"))
+    shared = bitmap_of(nodes.where("first < last"), F.col("region"))
+    return stored(_in_reach(stored(_regions(docs, common, shared).distinct(), "shared-regions"), "node"), "region-nodes")
 
 
 def _next_pivots(rest: DataFrame, company: DataFrame, pivots: int) -> DataFrame:
     """Pairs each node of a region with up to so many new pivots from outside the last one's component."""
     order = Window.partitionBy("region").orderBy(F.desc("company"), "node")
     chosen = rest.where("outside").join(company, "node").withColumn("place", F.row_number().over(order)).where(F.col("place") <= pivots)
-    chosen = stored(chosen.select("region", F.col("node").alias("pivot"), "place", F.col("component").alias("home")), "pivots")
+    chosen = stored(
+        chosen.select(
+            "region", F.col("node").alias("pivot"), "place", F.col("component").alias("home"),
+            F.col("size").alias("pivot_size"), F.col("rest").alias("pivot_rest"),
+        ),
+        "pivots",
+    )
     own = chosen.select("region", F.col("pivot").alias("node"), F.col("place").alias("own"))
     pairs = rest.join(own, ["region", "node"], "left").join(chosen, "region")
     # The first pivot measures everything; the others only what may still join components.
-    pairs = pairs.where("(own is null or own > place) and (place = 1 or component <> home)")
+    may_link = (100 + LINK_PERCENT) * F.least("rest", "pivot_rest") >= LINK_PERCENT * (F.col("size") + F.col("pivot_size"))
+    useful = (F.col("place") == 1) | ((F.col("component") != F.col("home")) & may_link)
+    pairs = pairs.where((F.col("own").isNull() | (F.col("own") > F.col("place"))) & useful)
     return stored(
-        pairs.select("region", "node", "pivot", (F.col("place") == 1).alias("lead"), F.col("own").isNull().alias("stays")),
+        pairs.select(
+            "region", "node", "size", "rest", "pivot", (F.col("place") == 1).alias("lead"), F.col("own").isNull().alias("stays")
+        ),
         "region-members",
     )
 
@@ -278,10 +325,11 @@ def near_copies(docs: DataFrame) -> DataFrame:
     )
     texts = docs.where("doc_id is not null")
     regions = _region_members(texts)
-    company = stored(regions.groupBy("node").agg(F.sum("n").alias("company")), "company")
+    crowds = regions.groupBy("region").agg(F.count(F.lit(1)).alias("n"))
+    company = stored(regions.join(crowds, "region").groupBy("node").agg(F.sum("n").alias("company")), "company")
     best = F.max_by("node", F.struct("company", "node")).alias("pivot")
     pivots = regions.join(company, "node").groupBy("region").agg(best)
-    members = regions.select("region", "node").join(pivots, "region").where("node <> pivot")
+    members = regions.join(pivots, "region").where("node <> pivot")
     members = stored(members.withColumns({"lead": F.lit(True), "stays": F.lit(True)}), "region-members")
     links, labels, growth = [], None, 1
     while labels is None or not members.isEmpty():
