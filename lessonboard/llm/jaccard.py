@@ -91,8 +91,8 @@ class ShingleSets:
 
 
 def parity(hashes: np.ndarray) -> bytes:
-    """One bit per slot, set if an odd number of hashes falls into it; at least four slots per hash."""
-    slots = max(64, 4 << (len(hashes) - 1).bit_length())
+    """One bit per slot, set if an odd number of hashes falls into it; at least two slots per hash."""
+    slots = max(64, 2 << (len(hashes) - 1).bit_length())
     odd = np.bincount((hashes & np.uint64(slots - 1)).astype(np.int64), minlength=slots) & 1
     return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
 
@@ -131,46 +131,67 @@ def _describe(docs: DataFrame) -> DataFrame:
     return map_arrow(docs.select("doc_id", "text"), run, f"doc_id {kind}, n_shingles BIGINT, node BIGINT, parity BINARY")
 
 
-def _common_shingles(docs: DataFrame) -> Broadcast:
+def _one_of_each(batch: pa.RecordBatch, firsts: Broadcast) -> ShingleSets:
+    """The sets of a slice's texts, without most documents whose set another one stands for."""
+    return ShingleSets(batch.filter(pa.array(may_contain(firsts.value, batch["key"].to_numpy().view(np.uint64))))["text"])
+
+
+def _seen_twice(shingles: DataFrame) -> Broadcast:
+    """Bitmap of the shingles in more than one row; their 32 bits tell more than it can hold."""
+    return bitmap_of(shingles.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), F.col("shingle").cast("long"))
+
+
+def _short(hashes: np.ndarray) -> pa.Array:
+    return pa.array(hashes.astype(np.uint32).view(np.int32))
+
+
+def _common_shingles(docs: DataFrame, firsts: Broadcast) -> Broadcast:
     """Bitmap of the shingles that two different sets of the sample share."""
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        sets = ShingleSets(batch["text"])
-        return pa.RecordBatch.from_pydict(
-            {"shingle": pa.array(signed(sets.hash)), "node": pa.array(sets.node[sets.row])}
-        )
+        return pa.RecordBatch.from_arrays([_short(_one_of_each(batch, firsts).hash)], ["shingle"])
 
-    sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLE)) == 0).select("text")
-    rows = map_arrow(sample, run, "shingle BIGINT, node BIGINT")
-    shared = rows.groupBy("shingle").agg(F.min("node").alias("first"), F.max("node").alias("last"))
-    return bitmap_of(shared.where("first <> last"), F.col("shingle"))
+    sample = docs.where(F.pmod("key", F.lit(SAMPLE)) == 0)
+    return _seen_twice(map_arrow(sample, run, "shingle INT"))
 
 
-def _regions(docs: DataFrame, common: Broadcast, wanted: Broadcast | None = None) -> DataFrame:
-    """Each set (``node``) in the regions of its first shingles, without those that ``wanted`` rules out.
+def _first_shingles(sets: ShingleSets, common: Broadcast) -> tuple[np.ndarray, np.ndarray]:
+    """Where each set's first shingles are, and how many of its shingles are not before each."""
+    late = may_contain(common.value, sets.hash)
+    order = np.lexsort((late, sets.row))  # stable: by hash within both kinds
+    rest = sets.first[1:][sets.row] - np.arange(len(order))
+    chosen = rest >= -(-LINK_PERCENT * sets.size // 100)[sets.row]
+    return order[chosen], rest[chosen]
+
+
+def _shared_regions(docs: DataFrame, firsts: Broadcast, common: Broadcast) -> Broadcast:
+    """Bitmap of the regions with more than one set."""
+
+    def run(batch: pa.RecordBatch) -> pa.RecordBatch:
+        sets = _one_of_each(batch, firsts)
+        return pa.RecordBatch.from_arrays([_short(sets.hash[_first_shingles(sets, common)[0]])], ["shingle"])
+
+    return _seen_twice(map_arrow(docs, run, "shingle INT"))
+
+
+def _regions(docs: DataFrame, firsts: Broadcast, common: Broadcast, shared: Broadcast) -> DataFrame:
+    """Each set (``node``) in the regions of its first shingles, without those that ``shared`` rules out.
 
     ``size`` is the set's number of shingles, ``rest`` how many of them are not before the region's own.
     """
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        sets = ShingleSets(batch["text"])
-        one = np.zeros(len(sets.size), bool)  # equal sets of a slice count once
-        one[np.unique(sets.node, return_index=True)[1]] = True
-        late = may_contain(common.value, sets.hash)
-        order = np.lexsort((late, sets.row))  # stable: by hash within both kinds
-        rest = (sets.first[1:][sets.row] - np.arange(len(order))).astype(np.int64)
-        chosen = (rest >= -(-LINK_PERCENT * sets.size // 100)[sets.row]) & one[sets.row]
+        sets = _one_of_each(batch, firsts)
+        order, rest = _first_shingles(sets, common)
+        chosen = may_contain(shared.value, sets.hash[order])
         order, rest = order[chosen], rest[chosen]
-        if wanted is not None:
-            chosen = may_contain(wanted.value, sets.hash[order])
-            order, rest = order[chosen], rest[chosen]
         row = sets.row[order]
         return pa.RecordBatch.from_pydict({
             "region": pa.array(signed(sets.hash[order])), "node": pa.array(sets.node[row]),
-            "size": pa.array(sets.size[row].astype(np.int64)), "rest": pa.array(rest),
+            "size": pa.array(sets.size[row].astype(np.int64)), "rest": pa.array(rest.astype(np.int64)),
         })
 
-    return map_arrow(docs.select("text"), run, "region BIGINT, node BIGINT, size BIGINT, rest BIGINT")
+    return map_arrow(docs, run, "region BIGINT, node BIGINT, size BIGINT, rest BIGINT")
 
 
 def _largest_partner() -> Column:
@@ -280,12 +301,13 @@ def _what_is_left(members: DataFrame, measured: DataFrame, labels: DataFrame) ->
     return stored(_in_reach(rest.select("region", "node", "size", "rest", "component", "outside"), "component"), "open-regions")
 
 
-def _region_members(docs: DataFrame) -> DataFrame:
+def _region_members(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     """``region``, ``node``, ``size`` and ``rest``, for regions in which sets may link."""
-    common = _common_shingles(docs)
-    nodes = _regions(docs, common).groupBy("region").agg(F.min("node").alias("first"), F.max("node").alias("last"))
-    shared = bitmap_of(nodes.where("first < last"), F.col("region"))
-    return stored(_in_reach(stored(_regions(docs, common, shared).distinct(), "shared-regions"), "node"), "region-nodes")
+    docs = docs.select(F.xxhash64("doc_id").alias("key"), "text")
+    firsts = bitmap_of(nodes, F.xxhash64("doc_id"))
+    common = _common_shingles(docs, firsts)
+    regions = stored(_regions(docs, firsts, common, _shared_regions(docs, firsts, common)), "shared-regions")
+    return stored(_in_reach(regions, "node").distinct(), "region-nodes")
 
 
 def _next_pivots(rest: DataFrame, company: DataFrame, pivots: int) -> DataFrame:
@@ -324,7 +346,7 @@ def near_copies(docs: DataFrame) -> DataFrame:
         "shingle-nodes",
     )
     texts = docs.where("doc_id is not null")
-    regions = _region_members(texts)
+    regions = _region_members(texts, nodes)
     crowds = regions.groupBy("region").agg(F.count(F.lit(1)).alias("n"))
     company = stored(regions.join(crowds, "region").groupBy("node").agg(F.sum("n").alias("company")), "company")
     best = F.max_by("node", F.struct("company", "node")).alias("pivot")
