@@ -26,7 +26,7 @@ def bitmap_of(df: DataFrame, value: Column, bits: int = BITS) -> Broadcast:
         .agg(F.bitmap_construct_agg(F.col("slot").bitwiseAND(F.lit((1 << _PAGE) - 1))).alias("bits"))
     )
     whole = np.zeros((1 << (bits - _PAGE), 1 << (_PAGE - 3)), np.uint8)
-    for page in pages.toLocalIterator():
+    for page in pages.collect():
         whole[page["page"]] = np.frombuffer(page["bits"], np.uint8)
     return df.sparkSession.sparkContext.broadcast(whole.reshape(-1))
 
