@@ -41,6 +41,8 @@ def lengths(min_words: int, levels: int) -> list[int]:
 
 def stand_ins(words: Words, length: int, around: int) -> tuple[np.ndarray, np.ndarray]:
     """First word of each window of ``around`` words, and the least hash of the shorter windows inside."""
+    if len(words.row) < around:
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
     at, hashes = words.windows(length)
     least = np.zeros(len(words.row), np.uint64)
     least[at] = hashes
@@ -49,7 +51,7 @@ def stand_ins(words: Words, length: int, around: int) -> tuple[np.ndarray, np.nd
         step = min(done, reach - done)
         least[: len(least) - step] = np.minimum(least[: len(least) - step], least[step:])
         done += step
-    at = np.arange(max(0, len(words.row) - around + 1))
+    at = np.arange(len(words.row) - around + 1)
     at = at[words.row[at] == words.row[at + around - 1]]
     return at, least[at]
 

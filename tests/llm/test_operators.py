@@ -62,6 +62,12 @@ def test_repeated_passages_equal_a_search_of_all_windows(docs, empty):
     assert repeats.removal_digests(empty).count() == 0
 
 
+@pytest.mark.parametrize("n_words", [3, 7])
+def test_short_text_alone_in_its_partition_keeps_its_words(spark, n_words):
+    alone = spark.createDataFrame([(1, prose(1, n_words))], SCHEMA.split(", lang")[0]).coalesce(1)
+    assert [r["n_removed"] for r in repeats.removal_digests(alone).collect()] == [0]
+
+
 def test_near_copies_equal_all_pairs(docs, empty):
     words = [WORD.findall((t or "").lower()) for t in texts()]
     sets = [{tuple(w[k : k + 5]) for k in range(max(1, len(w) - 4))} if w else set() for w in words]
