@@ -1,21 +1,24 @@
 """Scores texts with a hierarchical Pitman-Yor language model.
 
-A restaurant stands for a context: the word before. The most frequent words
-have one each, and all other words share one. A word's occurrences after a
-context are customers who sit at tables; each table is one customer of the
-parent restaurant, which all contexts share and which backs off to an even
-distribution over the known words and one unknown word. Frequent combinations
-thus keep their own counts, rare ones follow the parent.
+A restaurant stands for a context: the word before. Every word seen in training
+has one. A word's occurrences after a context are customers who sit at tables;
+each table is one customer of the parent restaurant, which all contexts share
+and which backs off to an even distribution over the known words and one unknown
+word. Frequent combinations thus keep their own counts, rare ones follow the
+parent.
 
 **Seating** is Gibbs sampling in blocks: all customers of one word in one
 context leave and are seated anew, given the tables of everyone else. Up to 64
 customers are drawn from the exact distribution of their number of tables; more
-are added in doubling groups. Draws come from hashes, so a task that runs again
-seats the same. Between sweeps only the number of tables per context comes to
-the driver. Predictive probabilities are averaged over several samples.
+are added in doubling groups. A single customer always has one table, so only
+combinations seen twice or more are drawn. Draws come from hashes, so a task
+that runs again seats the same. Predictive probabilities are averaged over
+several samples, which are chains of their own.
 
-**Lookups** at any size: the most frequent words, a fixed number, are broadcast
-with their probabilities; the occurrences of all others join the word table.
+**Size**: combinations and words are tables that Spark groups and joins; no part
+of the model has to fit into one machine. The most frequent combinations, up to
+a fixed number, are also broadcast with their probabilities, so that only the
+occurrences of all others are shuffled.
 
 Texts are lower-cased (A-Z) words and one end each; a null text has the end
 alone. Rows that share a ``doc_id`` are one document, with the mean of their
@@ -24,7 +27,7 @@ figures. Without training text every word is unknown and all scores are 0.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -34,8 +37,7 @@ from pyspark.sql import functions as F
 from lessonboard.llm.tables import map_arrow, stored
 from lessonboard.llm.words import find_words, mix, signed
 
-CONTEXTS = 32  # the last one is shared by all less frequent words
-HEAD_WORDS = 1 << 17
+HEAD_PAIRS = 1 << 20
 SAMPLES = 4
 SWEEPS = 3
 STRENGTH = 1.0
@@ -63,11 +65,13 @@ def seat(customers: np.ndarray, fresh: np.ndarray, key: np.ndarray, discount: fl
     """Draws the number of tables of each block; ``fresh`` is the weight of a new table."""
     tables = np.ones(len(customers))
     several = np.flatnonzero(customers > 1)
+    several = several[np.argsort(customers[several])]  # few customers need few columns
     c, draw = customers[several], _uniform(key[several])
     for at in range(0, len(several), 1 << 14):
         part = slice(at, at + (1 << 14))
-        weight = log_tables[np.minimum(c[part], EXACT), 1:]
-        weight = weight + np.arange(1, EXACT + 1) * np.log(fresh[several[part]])[:, None]
+        most = int(min(c[part][-1], EXACT))
+        weight = log_tables[np.minimum(c[part], EXACT), 1 : most + 1]
+        weight = weight + np.arange(1, most + 1) * np.log(fresh[several[part]])[:, None]
         share = np.cumsum(np.exp(weight - weight.max(axis=1, keepdims=True)), axis=1)
         tables[several[part]] = 1 + (share < (draw[part] * share[:, -1])[:, None]).sum(axis=1)
     seated = EXACT
@@ -82,163 +86,154 @@ def seat(customers: np.ndarray, fresh: np.ndarray, key: np.ndarray, discount: fl
 
 @dataclass
 class Model:
-    """Everything that is the same for all words; arrays have one row per sample."""
+    """Everything that is the same for all words."""
 
     n_tokens: int
     n_words: int
     discount: float
     root_discount: float
     unknown: float  # share of the even distribution that goes to the unknown word
-    customers: np.ndarray  # per context
-    tables: np.ndarray  # per sample and context
+    totals: list[float]  # tables of all contexts, per sample
 
-    def back_off(self) -> np.ndarray:
-        """Probability per sample and context that the parent chooses the word."""
-        return (STRENGTH + self.discount * self.tables) / (STRENGTH + self.customers)
-
-    def root(self, tables: np.ndarray, total: float) -> np.ndarray:
-        """The parent's probability of known words with so many tables in all contexts."""
+    def root(self, tables, total: float):
+        """The parent's probability of known words (an array or a column) with so many tables in all contexts."""
         spread = (STRENGTH + self.root_discount * self.n_words) * (1 - self.unknown) / max(self.n_words, 1)
-        return (tables - self.root_discount + spread) / (STRENGTH + total)
+        return (tables + (spread - self.root_discount)) / (STRENGTH + total)
 
     def root_unknown(self) -> np.ndarray:
-        total = self.tables.sum(axis=1)
-        return (STRENGTH + self.root_discount * self.n_words) * self.unknown / (STRENGTH + total)
-
-
-def _samples(model: Model, word: np.ndarray, row: np.ndarray, context: np.ndarray, customers: np.ndarray) -> np.ndarray:
-    """Tables of each (word, context) block per sample, given the model's tables."""
-    log_tables = _log_tables(model.discount)
-    key = mix(word[row] + context.astype(np.uint64))
-    in_all = np.bincount(row, customers, len(word))  # the first guess: a table each
-    parent, samples = model.root(in_all, model.n_tokens), []
-    for step in range(SAMPLES + 1):
-        given = model.tables[max(step - 1, 0)]
-        fresh = (STRENGTH + model.discount * given[context]) * parent[row]
-        tables = seat(customers, fresh, key + np.uint64(step << 32), model.discount, log_tables)
-        parent = model.root(np.bincount(row, tables, len(word)), given.sum())
-        samples.append(tables)
-    return np.stack(samples[1:])
-
-
-def _blocks(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Words of a batch, and the word's row, context and customers of each block."""
-    lists = batch["blocks"]
-    flat = lists.flatten()
-    row = np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy()))
-    return batch["word"].to_numpy().view(np.uint64), row, flat.field("context").to_numpy(), flat.field("n").to_numpy()
-
-
-def _tokens(texts: pa.Array, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All tokens of a slice: their text's row, hash and context."""
+        return (STRENGTH + self.root_discount * self.n_words) * self.unknown / (STRENGTH + np.array(self.totals))
+
+
+def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All tokens of a slice: their text's row, the word before and the word."""
     words = find_words(texts, lower=True)
     tokens = np.insert(words.hash, words.first[1:], END)
     row = np.repeat(np.arange(words.n_rows), words.counts + 1)
-    before = np.concatenate((np.full(1, END), tokens[:-1]))
-    place = np.minimum(np.searchsorted(contexts, before), len(contexts) - 1)
-    return row, tokens, np.where(contexts[place] == before, place, CONTEXTS - 1).astype(np.int32)
-
-
-def _count(texts: DataFrame, contexts: np.ndarray) -> DataFrame:
-    """``word``, ``context`` and ``n`` over all texts."""
-
-    def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        _, tokens, context = _tokens(batch["text"], contexts)
-        # The context replaces the lowest bits for a sort of both at once.
-        order = np.argsort((tokens & ~np.uint64(CONTEXTS - 1)) | context.astype(np.uint64))
-        tokens, context = tokens[order], context[order]
-        new = np.ones(len(order), bool)
-        new[1:] = (tokens[1:] != tokens[:-1]) | (context[1:] != context[:-1])
-        at = np.flatnonzero(new)
-        return pa.RecordBatch.from_pydict({
-            "word": pa.array(signed(tokens[at])), "context": pa.array(context[at]),
-            "n": pa.array(np.diff(np.append(at, len(order)))),
-        })
+    return row, np.concatenate((np.full(1, END), tokens[:-1])), tokens
 
-    rows = map_arrow(texts.select("text"), run, "word BIGINT, context INT, n BIGINT")
-    return rows.groupBy("word", "context").agg(F.sum("n").alias("n"))
 
+def _pair(context: np.ndarray, word: np.ndarray) -> np.ndarray:
+    return mix(mix(context) ^ word)
 
-def _frequent_words(texts: DataFrame) -> np.ndarray:
-    """The sorted hashes of the most frequent words, which have contexts of their own.
 
-    A slice of texts reports the words that make up a thousandth of it.
-    """
+def _count(texts: DataFrame, learn: bool) -> DataFrame:
+    """``context``, ``word`` and ``n`` of each slice; ``n`` is 0 if nothing is to be learned from the texts."""
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        word, n = np.unique(_tokens(batch["text"], np.full(1, END))[1], return_counts=True)
-        often = 1000 * n >= n.sum()
-        return pa.RecordBatch.from_pydict({"word": pa.array(signed(word[often])), "n": pa.array(n[often])})
+        _, context, word = _tokens(batch["text"])
+        _, at, n = np.unique(_pair(context, word), return_index=True, return_counts=True)
+        return pa.RecordBatch.from_pydict(
+            {"context": pa.array(signed(context[at])), "word": pa.array(signed(word[at])), "n": pa.array(n * learn)}
+        )
 
-    counts = map_arrow(texts.select("text"), run, "word BIGINT, n BIGINT").groupBy("word").agg(F.sum("n").alias("n"))
-    top = counts.orderBy(F.desc("n"), "word").limit(CONTEXTS - 1).collect()
-    return np.sort(np.array([r["word"] for r in top] or [0], np.int64).view(np.uint64))
+    return map_arrow(texts.select("text"), run, "context BIGINT, word BIGINT, n BIGINT")
 
 
-def train(texts: DataFrame) -> tuple[Model, np.ndarray, DataFrame]:
-    """The model, its context words and the word table.
+def _draw(pairs: DataFrame, seats: DataFrame, model: Model, sweep: int) -> DataFrame:
+    """Seats the customers of all pairs anew: ``context``, ``word``, ``n`` and the tables per sample, ``t0`` and so on."""
 
-    The table has ``word``, its count ``n``, ``parent``, its probability in the
-    parent per sample, and ``blocks`` with the part of its probability that
-    each ``context`` adds of its own, ``p``.
+    def run(batches):
+        log_tables = _log_tables(model.discount)
+        for batch in batches:
+            context, word = (batch[k].to_numpy().view(np.uint64) for k in ("context", "word"))
+            n, key, drawn = batch["n"].to_numpy(), _pair(context, word), {}
+            for s, total in enumerate(model.totals):
+                fresh = STRENGTH + model.discount * batch[f"c{s}"].to_numpy()
+                fresh = fresh * model.root(batch[f"k{s}"].to_numpy(), total)
+                tables = seat(n, fresh, key + np.uint64((sweep * SAMPLES + s) << 32), model.discount, log_tables)
+                drawn[f"t{s}"] = pa.array(tables.astype(np.int64))
+            yield pa.RecordBatch.from_pydict({k: batch[k] for k in ("context", "word", "n")} | drawn)
+
+    own = seats.select(F.col("word").alias("context"), *(f"c{s}" for s in range(SAMPLES)))
+    parent = seats.select("word", *(f"k{s}" for s in range(SAMPLES)))
+    tables = ", ".join(f"t{s} BIGINT" for s in range(SAMPLES))
+    return pairs.join(own, "context").join(parent, "word").mapInArrow(run, f"context BIGINT, word BIGINT, n BIGINT, {tables}")
+
+
+def _seats(words: DataFrame, drawn: DataFrame) -> DataFrame:
+    """Tables per word and sample: ``c0`` and so on in its own restaurant, ``k0`` and so on that serve it in all."""
+    each, none = range(SAMPLES), F.lit(0).cast("long")
+    own = F.struct(F.col("context").alias("word"), *(F.col(f"t{s}").alias(f"c{s}") for s in each), *(none.alias(f"k{s}") for s in each))
+    served = F.struct("word", *(none.alias(f"c{s}") for s in each), *(F.col(f"t{s}").alias(f"k{s}") for s in each))
+    rows = drawn.select(F.explode(F.array(own, served)).alias("row")).select("row.*", none.alias("n"))
+    single = words.select("word", *(F.col(k).alias(f"{k}{s}") for k in "ck" for s in each), "n")
+    names = ["n", *(f"{k}{s}" for k in "ck" for s in each)]
+    return stored(rows.unionByName(single).groupBy("word").agg(*(F.sum(k).alias(k) for k in names)), "seats")
+
+
+def train(texts: DataFrame, others: DataFrame | None = None) -> tuple[Model, DataFrame, DataFrame]:
+    """The model, the table of word pairs and the word table.
+
+    Pairs have ``context``, ``word``, their count ``n`` and ``tables``, the mean
+    over all samples. Those that only ``others`` have are there with ``n`` 0.
+    Words have their count ``n`` and, per sample, ``parent``, their probability
+    in the parent, and ``back_off``, the probability that the parent chooses the
+    word after them.
     """
-    contexts = _frequent_words(texts)
-    blocks = _count(texts, contexts)
-    words = stored(
-        blocks.groupBy("word").agg(F.sum("n").alias("n"), F.collect_list(F.struct("context", "n")).alias("blocks")),
-        "words",
-    )
+    counts = _count(texts, True)
+    counts = counts.unionByName(_count(others, False)) if others is not None else counts
+    every = stored(counts.groupBy("context", "word").agg(F.sum("n").alias("n")), "word-pairs")
     size = lambda k: F.coalesce(F.sum((F.col("n") == k).cast("long")), F.lit(0))
-    total = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1)), size(1), size(2)).first()
-    n_tokens, n_words, once, twice = total
-    each = words.select(F.explode("blocks").alias("b")).select("b.*").groupBy("context")
-    each = each.agg(F.sum("n").alias("n"), size(1).alias("once"), size(2).alias("twice")).collect()
-    customers = np.zeros(CONTEXTS)
-    for r in each:
-        customers[r["context"]] = r["n"]
-    singles, pairs = sum(r["once"] for r in each), sum(r["twice"] for r in each)
-    discount = min(0.95, max(0.1, singles / max(1, singles + 2 * pairs)))
+    pairs, none = every.where("n > 0"), F.lit(0).cast("long")
+    after = pairs.groupBy("word").agg(F.sum("n").alias("n"), none.alias("c"), size(1).alias("k"))
+    before = pairs.groupBy(F.col("context").alias("word")).agg(none.alias("n"), size(1).alias("c"), none.alias("k"))
+    # Each word is a context as often as it occurs. Pairs seen once have one table: ``c`` after the word, ``k`` for it.
+    words = stored(after.unionByName(before).groupBy("word").agg(*(F.sum(k).alias(k) for k in "nck")), "words")
+    n_tokens, n_words, once, twice, singles = words.agg(
+        F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1)), size(1), size(2), F.coalesce(F.sum("k"), F.lit(0))
+    ).first()
+    doubles = pairs.where("n = 2").count()
+    discount = min(0.95, max(0.1, singles / max(1, singles + 2 * doubles)))
     root_discount = min(0.95, max(0.1, once / max(1, once + 2 * twice)))
     # Words seen once tell how often the next word is a new one.
     unknown = min(0.9, max(once, 1) / max(1.0, discount * root_discount * n_words))
-    guess = np.tile(np.minimum(customers, customers**0.8), (SAMPLES, 1))
-    model = Model(n_tokens, n_words, discount, root_discount, unknown, customers, guess)
-
-    for _ in range(SWEEPS):
-        given = model
-
-        def sweep(batches, given=given):
-            tables = np.zeros((SAMPLES, CONTEXTS))
-            for batch in batches:
-                word, row, context, n = _blocks(batch)
-                for sample, drawn in enumerate(_samples(given, word, row, context, n)):
-                    tables[sample] += np.bincount(context, drawn, CONTEXTS)
-            sample, context = np.indices(tables.shape)
-            yield pa.RecordBatch.from_pydict({
-                "sample": pa.array(sample.ravel()), "context": pa.array(context.ravel()), "tables": pa.array(tables.ravel())
-            })
-
-        drawn = words.mapInArrow(sweep, "sample BIGINT, context BIGINT, tables DOUBLE")
-        tables = np.zeros((SAMPLES, CONTEXTS))
-        for r in drawn.groupBy("sample", "context").agg(F.sum("tables").alias("tables")).collect():
-            tables[r["sample"], r["context"]] = r["tables"]
-        model = Model(n_tokens, n_words, discount, root_discount, unknown, customers, tables)
-
-    def predict(batches, given=given, model=model):
-        for batch in batches:
-            word, row, context, n = _blocks(batch)
-            drawn = _samples(given, word, row, context, n)
-            own = (n - model.discount * drawn.mean(axis=0)) / (STRENGTH + customers[context])
-            parent = [model.root(np.bincount(row, t, len(word)), model.tables[s].sum()) for s, t in enumerate(drawn)]
-            entries = pa.StructArray.from_arrays([pa.array(context), pa.array(own)], ["context", "p"])
-            yield pa.RecordBatch.from_pydict({
-                "word": batch["word"], "n": batch["n"],
-                "parent": pa.FixedSizeListArray.from_arrays(pa.array(np.stack(parent, 1).ravel()), SAMPLES).cast(pa.list_(pa.float64())),
-                "blocks": pa.ListArray.from_arrays(pa.array(np.searchsorted(row, np.arange(len(word) + 1)).astype(np.int32)), entries),
-            })
+    model = Model(n_tokens, n_words, discount, root_discount, unknown, [float(n_tokens)] * SAMPLES)
+
+    each = range(SAMPLES)
+    guess = F.least(F.col("n").cast("double"), F.pow("n", F.lit(0.8))).cast("long")
+    seats = words.select("word", *(guess.alias(f"c{s}") for s in each), *(F.col("n").alias(f"k{s}") for s in each))
+    for sweep in range(SWEEPS):
+        drawn = _draw(pairs.where("n > 1"), seats, model, sweep)
+        if sweep == SWEEPS - 1:
+            drawn = stored(drawn, "tables")
+        seats = _seats(words, drawn)
+        totals = seats.agg(*(F.coalesce(F.sum(f"k{s}"), F.lit(0)) for s in each)).first()
+        model = replace(model, totals=[float(t) for t in totals])
+
+    parent = F.array(*(model.root(F.col(f"k{s}"), t) for s, t in enumerate(model.totals)))
+    back_off = F.array(*((STRENGTH + discount * F.col(f"c{s}")) / (STRENGTH + F.col("n")) for s in each))
+    mean = sum((F.col(f"t{s}") for s in each), F.lit(0)) / SAMPLES
+    tables = drawn.select("context", "word", "n", mean.alias("tables")).unionByName(
+        every.where("n < 2").withColumn("tables", F.col("n").cast("double"))
+    )
+    return model, tables, seats.select("word", "n", parent.alias("parent"), back_off.alias("back_off"))
+
+
+def _chances(model: Model, pairs: DataFrame, words: DataFrame) -> DataFrame:
+    """``context``, ``word``, ``known`` (1 if training has the word), and both log10 probabilities of each pair."""
+    own = words.select(F.col("word").alias("context"), F.col("n").alias("customers"), "back_off")
+    parent = words.select("word", F.col("n").alias("n_word"), "parent")
+    joined = pairs.join(own, "context", "left").join(parent, "word", "left")
+    customers, n_word = (F.coalesce(k, F.lit(0)) for k in ("customers", "n_word"))
+    chance = (F.col("n") - model.discount * F.col("tables")) / (STRENGTH + customers)
+    for s, unknown in enumerate(model.root_unknown().tolist()):
+        chance += F.coalesce(F.col("back_off")[s], F.lit(1.0)) * F.coalesce(F.col("parent")[s], F.lit(unknown)) / SAMPLES
+    return joined.select(
+        "context", "word", F.col("n_word").isNotNull().cast("int").alias("known"),
+        F.log10((n_word + 1) / F.lit(float(model.n_tokens + model.n_words + 1))).cast("float").alias("base_score"),
+        F.log10(chance).cast("float").alias("score"),
+    )
+
 
-    schema = "word BIGINT, n BIGINT, parent ARRAY<DOUBLE>, blocks ARRAY<STRUCT<context: INT, p: DOUBLE>>"
-    return model, contexts, stored(words.mapInArrow(predict, schema), "word-probabilities")
+def _least_frequent(pairs: DataFrame) -> int:
+    """The least count from which on at most ``HEAD_PAIRS`` pairs are left."""
+    least, total = None, 0
+    for n, size in sorted(map(tuple, pairs.where("n > 0").groupBy("n").count().collect()), reverse=True):
+        total += size
+        if total > HEAD_PAIRS:
+            return least or n + 1
+        least = n
+    return least or 1
 
 
 def score(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -249,60 +244,47 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
     counts plus one) and ``score`` (the model's).
     """
     docs = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    model, contexts, words = train(docs.where("not held_out"))
-    back_off = model.back_off()
-    head = words.orderBy(F.desc("n"), "word").limit(HEAD_WORDS).orderBy("word").toArrow()
-    known = head["word"].to_numpy().view(np.uint64)
+    model, pairs, words = train(docs.where("not held_out"), docs.where("held_out"))
+    least = _least_frequent(pairs)
+    head = _chances(model, pairs.where(F.col("n") >= least), words).toArrow()
+    known = _pair(*(head[k].to_numpy().view(np.uint64) for k in ("context", "word")))
     order = np.argsort(known)
-    chance = np.zeros((len(known), CONTEXTS), np.float32)
-    if len(known):
-        blocks = head["blocks"].combine_chunks()
-        flat, row = blocks.flatten(), np.repeat(np.arange(len(known)), np.diff(blocks.offsets.to_numpy()))
-        chance[row, flat.field("context").to_numpy()] = flat.field("p").to_numpy()
-        parents = head["parent"].combine_chunks().flatten().to_numpy().reshape(-1, SAMPLES)
-        chance += parents @ back_off / SAMPLES
-    share = docs.sparkSession.sparkContext.broadcast((known[order], head["n"].to_numpy()[order], chance[order]))
-    smooth = model.n_tokens + model.n_words + 1
+    share = docs.sparkSession.sparkContext.broadcast((known[order], *(head[k].to_numpy()[order] for k in ("base_score", "score"))))
 
     def look_up(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
         known = share.value[0]
-        row, tokens, context = _tokens(batch["text"], contexts)
-        place = np.minimum(np.searchsorted(known, tokens), max(len(known) - 1, 0))
-        found = known[place] == tokens if len(known) else np.zeros(len(tokens), bool)
-        return row, tokens, context, place, found
+        row, context, word = _tokens(batch["text"])
+        pair = _pair(context, word)
+        place = np.minimum(np.searchsorted(known, pair), max(len(known) - 1, 0))
+        found = known[place] == pair if len(known) else np.zeros(len(pair), bool)
+        return row, context, word, place, found
 
     def frequent(batch: pa.RecordBatch) -> pa.RecordBatch:
-        _, n, chance = share.value
-        row, _, context, place, found = look_up(batch)
-        total = lambda x: pa.array(np.bincount(row[found], x, batch.num_rows))
+        _, base, own = share.value
+        row, _, _, place, found = look_up(batch)
+        total = lambda x: pa.array(np.bincount(row[found], x[place[found]], batch.num_rows))
         return pa.RecordBatch.from_pydict({
             "doc_id": batch["doc_id"], "held_out": batch["held_out"], "copies": pa.array(np.ones(batch.num_rows, np.int64)),
             "n_tokens": pa.array(np.bincount(row, minlength=batch.num_rows)),
             "n_known": pa.array(np.bincount(row[found], minlength=batch.num_rows)),
-            "base_score": total(np.log10((n[place[found]] + 1) / smooth)),
-            "score": total(np.log10(chance[place[found], context[found]])),
+            "base_score": total(base), "score": total(own),
         })
 
     def rare(batch: pa.RecordBatch) -> pa.RecordBatch:
-        row, tokens, context, _, found = look_up(batch)
+        row, context, word, _, found = look_up(batch)
         return pa.RecordBatch.from_pydict({
             "doc_id": batch["doc_id"].take(pa.array(row[~found])),
-            "word": pa.array(signed(tokens[~found])), "context": pa.array(context[~found]),
+            "context": pa.array(signed(context[~found])), "word": pa.array(signed(word[~found])),
         })
 
     kind = dict(docs.dtypes)["doc_id"]
     sums = "copies BIGINT, n_tokens BIGINT, n_known BIGINT, base_score DOUBLE, score DOUBLE"
     near = map_arrow(docs, frequent, f"doc_id {kind}, held_out BOOLEAN, {sums}")
-    far = map_arrow(docs.select("doc_id", "text"), rare, f"doc_id {kind}, word BIGINT, context INT").join(words, "word", "left")
-    rates = F.array(*(F.array(*map(F.lit, row)) for row in (back_off.T / SAMPLES).tolist()))[F.col("context")]
-    parts = F.coalesce("parent", F.array(*map(F.lit, model.root_unknown().tolist())))
-    parent = F.aggregate(F.zip_with(parts, rates, lambda p, b: p * b), F.lit(0.0), lambda a, b: a + b)
-    own = F.aggregate("blocks", F.lit(0.0), lambda a, b: a + F.when(b["context"] == F.col("context"), b["p"]).otherwise(0.0))
-    far = far.select(
+    far = map_arrow(docs.select("doc_id", "text"), rare, f"doc_id {kind}, context BIGINT, word BIGINT")
+    far = far.join(_chances(model, pairs.where(F.col("n") < least), words), ["context", "word"]).select(
         "doc_id", F.lit(None).cast("boolean").alias("held_out"), F.lit(0).cast("long").alias("copies"),
-        F.lit(0).cast("long").alias("n_tokens"), F.col("n").isNotNull().cast("long").alias("n_known"),
-        F.log10((F.coalesce("n", F.lit(0)) + 1) / F.lit(float(smooth))).alias("base_score"),
-        F.log10(parent + F.coalesce(own, F.lit(0.0))).alias("score"),
+        F.lit(0).cast("long").alias("n_tokens"), F.col("known").cast("long").alias("n_known"),
+        F.col("base_score").cast("double").alias("base_score"), F.col("score").cast("double").alias("score"),
     )
     names = ["copies", "n_tokens", "n_known", "base_score", "score"]
     total = near.unionByName(far).groupBy("doc_id").agg(F.max("held_out").alias("held_out"), *(F.sum(k).alias(k) for k in names))

@@ -143,6 +143,23 @@ def test_language_model_is_a_distribution_and_beats_counts(spark, empty):
     assert pitman_yor.score(empty, held_out=F.lit(False)).count() == 0
 
 
+def test_every_previous_word_has_its_own_context(spark):
+    # 80 words, all equally frequent, each followed by a partner of its own.
+    train = [(i, " ".join(f"a{(i + k) % 80} b{(i + k) % 80}" for k in range(0, 80, 7))) for i in range(80)]
+    asked = [(1000 + i, f"a{i} b{i}") for i in range(80)] + [(2000 + i, f"a{i} b{(i + 1) % 80}") for i in range(80)]
+    docs = spark.createDataFrame(train + asked, "doc_id BIGINT, text STRING")
+    found = by_id(pitman_yor.score(docs, held_out=F.col("doc_id") >= 1000))
+    assert all(found[1000 + i]["score"] > found[2000 + i]["score"] + 1 for i in range(80))
+
+
+def test_rare_pairs_score_the_same_joined_or_broadcast(docs, monkeypatch):
+    held_out = F.col("doc_id") % 4 == 1
+    whole = by_id(pitman_yor.score(docs, held_out))
+    monkeypatch.setattr(pitman_yor, "HEAD_PAIRS", 50)
+    for i, r in by_id(pitman_yor.score(docs, held_out)).items():
+        assert np.allclose(r[2:], whole[i][2:], rtol=1e-5)
+
+
 def test_leaks_are_found_whole_and_clean_texts_left(spark, docs, empty):
     items = spark.createDataFrame([(1, texts()[3][:200].rsplit(" ", 1)[0]), (2, prose(1234, 30)), (3, None), (4, "one two")], "item_id BIGINT, text STRING")
     assert {(r["doc_id"], r["item_id"]) for r in leaks.find_leaks(docs, items).collect()} == {(3, 1)}
