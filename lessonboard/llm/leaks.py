@@ -25,10 +25,12 @@ so their index has a bound. Repeated items and documents match alike.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -179,6 +181,14 @@ def _passage_sequences(words: Words, at: np.ndarray) -> np.ndarray:
     return np.concatenate([one.windows(n)[1] for n in range(1, SEQUENCE + 1)])
 
 
+def _indexes(items: DataFrame) -> Iterator[Broadcast]:
+    """The index of each block of items."""
+    parts = 1 + items.count() // ITEMS_AT_ONCE
+    for part in range(parts):
+        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).select("item_id", "text")
+        yield items.sparkSession.sparkContext.broadcast(build_index([tuple(r) for r in rows.orderBy("item_id", "text").collect()]))
+
+
 def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """One row per document and item found in it.
 
@@ -186,13 +196,10 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     item's own BM25 score, and ``question_overlap`` and ``answer_overlap`` the
     shares of their word sequences.
     """
-    spark, kinds = docs.sparkSession, dict(docs.dtypes) | dict(items.dtypes)
+    kinds = dict(docs.dtypes) | dict(items.dtypes)
     schema = f"doc_id {kinds['doc_id']}, item_id {kinds['item_id']}, start BIGINT, score DOUBLE, question_overlap DOUBLE, answer_overlap DOUBLE"
-    parts = 1 + items.count() // ITEMS_AT_ONCE
-    found = spark.createDataFrame([], schema)
-    for part in range(parts):
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).select("item_id", "text")
-        index = spark.sparkContext.broadcast(build_index([tuple(r) for r in rows.orderBy("item_id", "text").collect()]))
+    found = docs.sparkSession.createDataFrame([], schema)
+    for index in _indexes(items):
 
         def run(batch: pa.RecordBatch, index=index) -> pa.RecordBatch | None:
             matches = search(index.value, batch["text"])
@@ -214,6 +221,16 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def drop_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The documents without any benchmark item, with their own columns."""
-    leaking = find_leaks(docs, items).select("doc_id").distinct()
-    return docs.join(leaking, "doc_id", "left_anti").select(docs.columns)
+    """The rows without any benchmark item, with their own columns.
+
+    Each row is judged by its own text, so ``doc_id`` may be null or repeated.
+    """
+    for index in _indexes(items):
+
+        def clean(batch: pa.RecordBatch, index=index) -> pa.RecordBatch:
+            keep = np.ones(batch.num_rows, bool)
+            keep[[match[0] for match in search(index.value, batch["text"])]] = False
+            return batch.filter(pa.array(keep))
+
+        docs = map_arrow(docs, clean, docs.schema)
+    return docs

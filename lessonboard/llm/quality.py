@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from lessonboard.llm.tables import map_arrow, stored
 from lessonboard.llm.words import find_words, mix, range_hashes
@@ -166,6 +167,16 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
 
 
 def keep_good(docs: DataFrame) -> DataFrame:
-    """The documents that :func:`quality_verdicts` keeps, with their own columns."""
-    good = quality_verdicts(docs).where("kept").select("doc_id").distinct()
-    return docs.join(good, "doc_id", "left_semi").select(docs.columns)
+    """The rows that pass all rules, with their own columns.
+
+    Each row is judged by its own text, so ``doc_id`` may be null or repeated.
+    """
+    group_limits = stored(limits(text_measures(docs)), "quality-limits")
+
+    def run(batch: pa.RecordBatch) -> pa.RecordBatch:
+        columns = {"doc": batch.to_struct_array(), "lang": batch["lang"], "source": batch["source"]}
+        return pa.RecordBatch.from_pydict(columns | {k: pa.array(v) for k, v in measure(batch["text"]).items()})
+
+    fields = StructType([StructField("doc", docs.schema), docs.schema["lang"], docs.schema["source"]])
+    rows = map_arrow(docs, run, StructType([*fields, *StructType.fromDDL(METRICS)]))
+    return judge(rows, group_limits).where("kept").select("doc.*")

@@ -166,6 +166,16 @@ def test_leaks_are_found_whole_and_clean_texts_left(spark, docs, empty):
     assert leaks.find_leaks(docs, items.limit(0)).count() == leaks.find_leaks(empty, items).count() == 0
 
 
+def test_rows_without_id_are_judged_by_their_text(spark):
+    item = prose(1234, 30)
+    rows = [(None, prose(1, 120)), (None, "too short"), (None, f"{prose(2, 60)} {item} {prose(3, 60)}"), (7, prose(4, 120))]
+    docs = spark.createDataFrame([(*r, "en", "a") for r in rows], "doc_id BIGINT, text STRING, lang STRING, source STRING")
+    good = quality.keep_good(docs)
+    assert {r["text"] for r in good.collect()} == {rows[k][1] for k in (0, 2, 3)}
+    items = spark.createDataFrame([(1, item)], "item_id BIGINT, text STRING")
+    assert {r["text"] for r in leaks.drop_leaks(good, items).collect()} == {rows[k][1] for k in (0, 3)}
+
+
 def test_mix_reaches_its_weights_and_repeats_itself(spark, docs, empty):
     rows = spark.range(4000).select(F.col("id").alias("doc_id"), F.lit("text").alias("text"), F.when(F.col("id") < 3000, "big").otherwise("small").alias("source"))
     rates = mixing.source_rates(rows, {"big": 0.5, "small": 0.5})
