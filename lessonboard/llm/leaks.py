@@ -17,8 +17,9 @@ three-word sequences of both the question and the answer. An item's answer is
 its last sentence; an item of one sentence is both. Passages overlap by half
 and are twice as long as the longest item, so none is cut.
 
-Items of fewer than eight words say too little to tell a copy from chance and
-never match, nor do null texts. Items go through in blocks of a fixed number,
+Items of fewer than eight words match where their whole word sequence stands. In
+scripts without spaces between words, each character counts as a word. Items
+without any word never match, nor do null texts. Items go through in blocks of a fixed number,
 so their index has a bound. Repeated items and documents match alike.
 """
 
@@ -65,18 +66,39 @@ class ItemIndex:
     stride: int = 32
 
 
+@dataclass
+class ShortItems:
+    """Items of one length, too short for scores, by the hash of their whole word sequence."""
+
+    length: int
+    ids: list
+    hashes: np.ndarray  # sorted
+
+
+def _split(texts: pa.Array) -> Words:
+    return find_words(texts, lower=True, breaks=PUNCTUATION, characters=True)
+
+
 def _sequences(words: Words) -> np.ndarray:
     """Distinct three-word sequences of one text, or its whole sequence if it is shorter."""
     return np.unique(words.windows(SEQUENCE)[1] if len(words.row) >= SEQUENCE else words.whole())
 
 
-def build_index(items: list[tuple]) -> ItemIndex:
-    """Index of (id, text) pairs."""
-    split = lambda text: find_words(pa.array([text]), lower=True, breaks=PUNCTUATION)
-    found = [(i, text, split(text)) for i, text in items if text]
+def build_indexes(items: list[tuple]) -> list[ItemIndex | ShortItems]:
+    """Indexes of (id, text) pairs: one for each length of short items and one for all others."""
+    found = [(i, text, _split(pa.array([text]))) for i, text in items if text]
+    indexes = []
+    for length in range(1, MIN_ITEM_WORDS):
+        short = sorted((int(words.whole()[0]), k) for k, (_, _, words) in enumerate(found) if len(words.row) == length)
+        if short:
+            indexes.append(ShortItems(length, [found[k][0] for _, k in short], np.array([h for h, _ in short], np.uint64)))
     found = [x for x in found if len(x[2].row) >= MIN_ITEM_WORDS]
-    if not found:
-        return ItemIndex()
+    return [*indexes, _scored(found)] if found else indexes
+
+
+def _scored(found: list[tuple]) -> ItemIndex:
+    """Index of items, given as id, text and words."""
+    split = lambda text: _split(pa.array([text]))
     lengths = np.array([len(w.row) for _, _, w in found])
     item = np.repeat(np.arange(len(found)), lengths)
     vocabulary, word = np.unique(np.concatenate([w.hash for _, _, w in found]), return_inverse=True)
@@ -122,11 +144,30 @@ def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.nda
     return np.where(keys[place] == wanted, values[place], 0.0)
 
 
-def search(index: ItemIndex, texts: pa.Array) -> list[tuple[int, int, int, float, float, float]]:
-    """Row, first word, item, score, question and answer overlap of all verified matches."""
-    words = find_words(texts, lower=True, breaks=PUNCTUATION)
-    if not len(index.ids) or not len(words.row):
+def search(indexes: list[ItemIndex | ShortItems], texts: pa.Array) -> list[tuple]:
+    """Row, first word, item id, score, question and answer overlap of all matches."""
+    words = _split(texts)
+    if not len(words.row):
         return []
+    return [x for index in indexes for x in (_whole if isinstance(index, ShortItems) else _passages)(index, words)]
+
+
+def _whole(index: ShortItems, words: Words) -> list[tuple]:
+    """The first place in each text of every short item."""
+    at, hashes = words.windows(index.length)
+    here = np.isin(hashes, index.hashes)
+    at, hashes = at[here], hashes[here]
+    first = np.unique(np.stack((words.row[at].astype(np.uint64), hashes)), axis=1, return_index=True)[1] if len(at) else at
+    found = []
+    for k in first:
+        row = int(words.row[at[k]])
+        same = range(*(int(np.searchsorted(index.hashes, hashes[k], side)) for side in ("left", "right")))
+        found += [(row, int(at[k] - words.first[row]), index.ids[i], 1.0, 1.0, 1.0) for i in same]
+    return found
+
+
+def _passages(index: ItemIndex, words: Words) -> list[tuple]:
+    """All verified matches of longer items."""
     size, stride = len(index.words), index.stride
     place = np.minimum(np.searchsorted(index.words, words.hash), size - 1)
     word = np.where(index.words[place] == words.hash, place, -1)
@@ -171,7 +212,7 @@ def search(index: ItemIndex, texts: pa.Array) -> list[tuple[int, int, int, float
                 question, answer = (np.isin(x[item], sequences).mean() for x in (index.questions, index.answers))
                 if min(question, answer) >= OVERLAP:
                     row = int(words.row[start[k]])
-                    found.append((row, int(start[k] - words.first[row]), item, float(score), float(question), float(answer)))
+                    found.append((row, int(start[k] - words.first[row]), index.ids[item], float(score), float(question), float(answer)))
     return found
 
 
@@ -182,11 +223,11 @@ def _passage_sequences(words: Words, at: np.ndarray) -> np.ndarray:
 
 
 def _indexes(items: DataFrame) -> Iterator[Broadcast]:
-    """The index of each block of items."""
+    """The indexes of each block of items."""
     parts = 1 + items.count() // ITEMS_AT_ONCE
     for part in range(parts):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).select("item_id", "text")
-        yield items.sparkSession.sparkContext.broadcast(build_index([tuple(r) for r in rows.orderBy("item_id", "text").collect()]))
+        yield items.sparkSession.sparkContext.broadcast(build_indexes([tuple(r) for r in rows.orderBy("item_id", "text").collect()]))
 
 
 def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
@@ -208,7 +249,7 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
             row, start, item, score, question, answer = zip(*matches, strict=True)
             item_type = pa.int64() if kinds["item_id"] == "bigint" else None
             return pa.RecordBatch.from_pydict({
-                "doc_id": batch["doc_id"].take(pa.array(row)), "item_id": pa.array([index.value.ids[i] for i in item], item_type),
+                "doc_id": batch["doc_id"].take(pa.array(row)), "item_id": pa.array(item, item_type),
                 "start": pa.array(start), "score": pa.array(score),
                 "question_overlap": pa.array(question), "answer_overlap": pa.array(answer),
             })

@@ -28,6 +28,13 @@ SPACE[[0x20, *range(0x09, 0x0E)]] = True
 # White space, control characters and ASCII punctuation.
 PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
+# First and last code point of scripts without spaces between words, and of their punctuation.
+UNSPACED = [
+    (0xE00, 0x109F), (0x1780, 0x17FF), (0x1950, 0x1AAF), (0x2E80, 0x312F), (0x3190, 0x9FFF), (0xF900, 0xFAFF),
+    (0xFF66, 0xFF9F), (0x20000, 0x3FFFF),
+]
+UNSPACED_MARKS = [(0x3000, 0x3004), (0x3008, 0x3020), (0xFF01, 0xFF0F), (0xFF1A, 0xFF20), (0xFF3B, 0xFF40), (0xFF5B, 0xFF65)]
+
 
 def mix(x: np.ndarray) -> np.ndarray:
     """Spreads 64-bit values evenly (the finaliser of splitmix64)."""
@@ -120,12 +127,34 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return body[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def find_words(texts: pa.Array, lower: bool = False, breaks: np.ndarray = SPACE) -> Words:
-    """Splits texts into words at the bytes ``breaks`` marks; ``lower`` hashes A-Z as a-z."""
+def _unspaced(body: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First byte and end of each character of ``UNSPACED`` or ``UNSPACED_MARKS``, and whether it is a mark."""
+    at = np.flatnonzero(body >= 0xE0)
+    first, (b, c, d) = body[at].astype(np.int64), (body[np.minimum(at + k, len(body) - 1)].astype(np.int64) & 63 for k in (1, 2, 3))
+    long = first >= 0xF0
+    code = np.where(long, (first & 7) << 18 | b << 12 | c << 6 | d, (first & 15) << 12 | b << 6 | c)
+    letter, mark = (
+        np.searchsorted(np.array([(low, high + 1) for low, high in ranges]).ravel(), code, "right") % 2 == 1
+        for ranges in (UNSPACED, UNSPACED_MARKS)
+    )
+    some = letter | mark
+    return at[some], (at + 3 + long)[some], mark[some]
+
+
+def find_words(texts: pa.Array, lower: bool = False, breaks: np.ndarray = SPACE, characters: bool = False) -> Words:
+    """Splits texts into words at the bytes ``breaks`` marks; ``lower`` hashes A-Z as a-z.
+
+    With ``characters``, each character of a script without spaces is a word.
+    """
     body, offsets = text_bytes(texts)
     space = breaks[body]
-    edge = np.zeros(len(body) + 1, bool)  # a text begins here
+    edge = np.zeros(len(body) + 1, bool)  # a text or a character that is a word begins or ends here
     edge[offsets] = True
+    if characters:
+        start, end, mark = _unspaced(body)
+        edge[start] = edge[end] = True
+        for k in range(3):
+            space[start[mark] + k] = True
     before = np.ones(len(body), bool)
     before[1:] = space[:-1]
     after = np.ones(len(body), bool)

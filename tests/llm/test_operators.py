@@ -162,10 +162,19 @@ def test_rare_pairs_score_the_same_joined_or_broadcast(docs, monkeypatch):
 
 def test_leaks_are_found_whole_and_clean_texts_left(spark, docs, empty):
     items = spark.createDataFrame([(1, texts()[3][:200].rsplit(" ", 1)[0]), (2, prose(1234, 30)), (3, None), (4, "one two")], "item_id BIGINT, text STRING")
-    assert {(r["doc_id"], r["item_id"]) for r in leaks.find_leaks(docs, items).collect()} == {(3, 1)}
+    assert {(r["doc_id"], r["item_id"]) for r in leaks.find_leaks(docs, items).collect()} == {(3, 1), (21, 4), (22, 4)}
     assert leaks.find_leaks(docs, items.limit(0)).count() == leaks.find_leaks(empty, items).count() == 0
 
 
+def test_short_items_and_scripts_without_spaces_are_found(spark):
+    # Made-up questions.
+    asked = ["Who wrote Emma?", "日本で一番高い山は何ですか。", "法国的首都是哪里？", "Who wrote Emma?"]
+    rows = [f"{prose(1, 50)} who wrote emma {prose(2, 50)}", "昨日、日本で一番高い山は何ですかと聞かれた。", "问：法国的首都是哪里？答：巴黎。", "Emma wrote: who?", "日本の山は高い。"]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id BIGINT, text STRING")
+    items = spark.createDataFrame(list(enumerate(asked)), "item_id BIGINT, text STRING")
+    assert {(r["doc_id"], r["item_id"]) for r in leaks.find_leaks(docs, items).collect()} == {(0, 0), (0, 3), (1, 1), (2, 2)}
+
+
 def test_rows_without_id_are_judged_by_their_text(spark):
     item = prose(1234, 30)
     rows = [(None, prose(1, 120)), (None, "too short"), (None, f"{prose(2, 60)} {item} {prose(3, 60)}"), (7, prose(4, 120))]
