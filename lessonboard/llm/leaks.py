@@ -20,7 +20,8 @@ and are twice as long as the longest item, so none is cut.
 Items of fewer than eight words match where their whole word sequence stands. In
 scripts without spaces between words, each character counts as a word. Items
 without any word never match, nor do null texts. Items go through in blocks of a fixed number,
-so their index has a bound. Repeated items and documents match alike.
+so their index has a bound; word frequencies and the mean length are those of all
+items, so a score does not depend on the block. Repeated items and documents match alike.
 """
 
 from __future__ import annotations
@@ -35,8 +36,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lessonboard.llm.tables import map_arrow
-from lessonboard.llm.words import PUNCTUATION, Words, find_words
+from lessonboard.llm.tables import map_arrow, stored
+from lessonboard.llm.words import PUNCTUATION, Words, find_words, mix, signed
 
 K1, B = 1.2, 0.75
 THRESHOLD = 0.6
@@ -75,6 +76,16 @@ class ShortItems:
     hashes: np.ndarray  # sorted
 
 
+@dataclass
+class Statistics:
+    """What scores need to know of all longer items; ``words`` are sorted, and ``frequency`` counts the items with each."""
+
+    n_items: int
+    mean_length: float
+    words: np.ndarray
+    frequency: np.ndarray
+
+
 def _split(texts: pa.Array) -> Words:
     return find_words(texts, lower=True, breaks=PUNCTUATION, characters=True)
 
@@ -84,7 +95,7 @@ def _sequences(words: Words) -> np.ndarray:
     return np.unique(words.windows(SEQUENCE)[1] if len(words.row) >= SEQUENCE else words.whole())
 
 
-def build_indexes(items: list[tuple]) -> list[ItemIndex | ShortItems]:
+def build_indexes(items: list[tuple], statistics: Statistics) -> list[ItemIndex | ShortItems]:
     """Indexes of (id, text) pairs: one for each length of short items and one for all others."""
     found = [(i, text, _split(pa.array([text]))) for i, text in items if text]
     indexes = []
@@ -93,10 +104,10 @@ def build_indexes(items: list[tuple]) -> list[ItemIndex | ShortItems]:
         if short:
             indexes.append(ShortItems(length, [found[k][0] for _, k in short], np.array([h for h, _ in short], np.uint64)))
     found = [x for x in found if len(x[2].row) >= MIN_ITEM_WORDS]
-    return [*indexes, _scored(found)] if found else indexes
+    return [*indexes, _scored(found, statistics)] if found else indexes
 
 
-def _scored(found: list[tuple]) -> ItemIndex:
+def _scored(found: list[tuple], statistics: Statistics) -> ItemIndex:
     """Index of items, given as id, text and words."""
     split = lambda text: _split(pa.array([text]))
     lengths = np.array([len(w.row) for _, _, w in found])
@@ -105,9 +116,9 @@ def _scored(found: list[tuple]) -> ItemIndex:
     size = len(vocabulary)
     keys, tf = np.unique(item * size + word, return_counts=True)
     item, word = keys // size, keys % size
-    df = np.bincount(word, minlength=size)
-    idf = np.log(1 + (len(found) - df + 0.5) / (df + 0.5))
-    impact = idf[word] * tf * (K1 + 1) / (tf + K1 * (1 - B + B * lengths[item] / lengths.mean()))
+    df = statistics.frequency[np.searchsorted(statistics.words, vocabulary)]
+    idf = np.log(1 + (statistics.n_items - df + 0.5) / (df + 0.5))
+    impact = idf[word] * tf * (K1 + 1) / (tf + K1 * (1 - B + B * lengths[item] / statistics.mean_length))
     impact /= np.bincount(item, impact)[item]
 
     order = np.lexsort((-df[word], item))  # each item's most common words first
@@ -222,12 +233,36 @@ def _passage_sequences(words: Words, at: np.ndarray) -> np.ndarray:
     return np.concatenate([one.windows(n)[1] for n in range(1, SEQUENCE + 1)])
 
 
+def _item_words(items: DataFrame) -> DataFrame:
+    """The distinct words of each longer item, and one null ``word`` with its ``length``."""
+
+    def run(batch: pa.RecordBatch) -> pa.RecordBatch:
+        words = _split(batch["text"])
+        lengths = words.counts[words.counts >= MIN_ITEM_WORDS]
+        at = np.flatnonzero(words.counts[words.row] >= MIN_ITEM_WORDS)
+        at = at[np.unique(words.hash[at] ^ mix(words.row[at].astype(np.uint64)), return_index=True)[1]]
+        return pa.RecordBatch.from_pydict({
+            "word": pa.concat_arrays([pa.array(signed(words.hash[at])), pa.nulls(len(lengths), pa.int64())]),
+            "length": pa.array(np.concatenate((np.zeros(len(at), np.int64), lengths))),
+        })
+
+    return map_arrow(items.select("text"), run, "word BIGINT, length BIGINT")
+
+
 def _indexes(items: DataFrame) -> Iterator[Broadcast]:
     """The indexes of each block of items."""
     parts = 1 + items.count() // ITEMS_AT_ONCE
+    frequency = _item_words(items).groupBy("word").agg(F.count(F.lit(1)).alias("n"), F.sum("length").alias("length"))
+    frequency = stored(frequency, "item-words")
+    n_items, length = (frequency.where("word is null").select("n", "length").first() or (0, 0))
     for part in range(parts):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).select("item_id", "text")
-        yield items.sparkSession.sparkContext.broadcast(build_indexes([tuple(r) for r in rows.orderBy("item_id", "text").collect()]))
+        here = frequency.join(_item_words(rows).select("word"), "word", "left_semi").select("word", "n").toArrow()
+        words = here["word"].to_numpy().view(np.uint64)
+        order = np.argsort(words)
+        statistics = Statistics(n_items, length / max(n_items, 1), words[order], here["n"].to_numpy()[order])
+        texts = [tuple(r) for r in rows.orderBy("item_id", "text").collect()]
+        yield items.sparkSession.sparkContext.broadcast(build_indexes(texts, statistics))
 
 
 def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:

@@ -175,6 +175,16 @@ def test_short_items_and_scripts_without_spaces_are_found(spark):
     assert {(r["doc_id"], r["item_id"]) for r in leaks.find_leaks(docs, items).collect()} == {(0, 0), (0, 3), (1, 1), (2, 2)}
 
 
+def test_scores_do_not_depend_on_the_block_of_an_item(spark, monkeypatch):
+    texts = [f"{prose(i, 12, 40)} {prose(100 + i, 5 + i)}" for i in range(30)]
+    docs = spark.createDataFrame([(i, t.rsplit(" ", 4)[0]) for i, t in enumerate(texts)], "doc_id BIGINT, text STRING")
+    items = spark.createDataFrame(list(enumerate(texts)), "item_id BIGINT, text STRING")
+    scores = lambda: {(r["doc_id"], r["item_id"]): round(r["score"], 9) for r in leaks.find_leaks(docs, items).collect()}
+    whole = scores()
+    monkeypatch.setattr(leaks, "ITEMS_AT_ONCE", 10)
+    assert len(whole) >= 20 and scores() == whole
+
+
 def test_rows_without_id_are_judged_by_their_text(spark):
     item = prose(1234, 30)
     rows = [(None, prose(1, 120)), (None, "too short"), (None, f"{prose(2, 60)} {item} {prose(3, 60)}"), (7, prose(4, 120))]
