@@ -14,8 +14,10 @@ slice of passages at once:
 
 Items above the threshold are verified: the passage must also have half of the
 three-word sequences of both the question and the answer. An item's answer is
-its last sentence; an item of one sentence is both. Passages overlap by half
-and are twice as long as the longest item, so none is cut.
+its last sentence; an item of one sentence is both. Items of similar length share
+an index with passages of two and a half to five times their own length, which
+overlap by half: a copy with a quarter more words is whole in one of them, and
+words far apart never count together.
 
 Items of fewer than eight words match where their whole word sequence stands. In
 scripts without spaces between words, each character counts as a word. Items
@@ -27,6 +29,7 @@ items, so a score does not depend on the block. Repeated items and documents mat
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -96,19 +99,22 @@ def _sequences(words: Words) -> np.ndarray:
 
 
 def build_indexes(items: list[tuple], statistics: Statistics) -> list[ItemIndex | ShortItems]:
-    """Indexes of (id, text) pairs: one for each length of short items and one for all others."""
+    """Indexes of (id, text) pairs: one for each length of short items and each passage length of others."""
     found = [(i, text, _split(pa.array([text]))) for i, text in items if text]
     indexes = []
     for length in range(1, MIN_ITEM_WORDS):
         short = sorted((int(words.whole()[0]), k) for k, (_, _, words) in enumerate(found) if len(words.row) == length)
         if short:
             indexes.append(ShortItems(length, [found[k][0] for _, k in short], np.array([h for h, _ in short], np.uint64)))
-    found = [x for x in found if len(x[2].row) >= MIN_ITEM_WORDS]
-    return [*indexes, _scored(found, statistics)] if found else indexes
+    groups = defaultdict(list)
+    for x in found:
+        if len(x[2].row) >= MIN_ITEM_WORDS:
+            groups[1 << (5 * len(x[2].row) // 4).bit_length()].append(x)
+    return indexes + [_scored(group, stride, statistics) for stride, group in sorted(groups.items())]
 
 
-def _scored(found: list[tuple], statistics: Statistics) -> ItemIndex:
-    """Index of items, given as id, text and words."""
+def _scored(found: list[tuple], stride: int, statistics: Statistics) -> ItemIndex:
+    """Index of items, given as id, text and words, for passages of twice ``stride`` words."""
     split = lambda text: _split(pa.array([text]))
     lengths = np.array([len(w.row) for _, _, w in found])
     item = np.repeat(np.arange(len(found)), lengths)
@@ -138,9 +144,8 @@ def _scored(found: list[tuple], statistics: Statistics) -> ItemIndex:
     index = ItemIndex(
         words=vocabulary, block_keys=block_keys, block_max=block_max, item_keys=keys, impacts=impact,
         first=np.searchsorted(postings // n_blocks, np.arange(size + 1)),
-        posting_block=postings % n_blocks, posting_max=posting_max,
+        posting_block=postings % n_blocks, posting_max=posting_max, stride=stride,
     )
-    index.stride = max(32, int(lengths.max()))
     for i, text, words in found:
         parts = [p for p in re.split(r"(?<=[.?!])\s+|\n+", text) if len(split(p).row)]
         index.ids.append(i)
@@ -202,8 +207,9 @@ def _passages(index: ItemIndex, words: Words) -> list[tuple]:
     begin, block = pairs // n_blocks, pairs % n_blocks
 
     found = []
-    for some in range(0, len(pairs), 4096):
-        start, blocks = begin[some : some + 4096], block[some : some + 4096]
+    at_once = max(1, (1 << 18) // stride)
+    for some in range(0, len(pairs), at_once):
+        start, blocks = begin[some : some + at_once], block[some : some + at_once]
         end = np.minimum(start + 2 * stride, words.first[words.row[start] + 1])
         cells = start[:, None] + np.arange(2 * stride)
         inside = np.where(cells < end[:, None], word[np.minimum(cells, len(word) - 1)], -1)

@@ -185,6 +185,14 @@ def test_scores_do_not_depend_on_the_block_of_an_item(spark, monkeypatch):
     assert len(whole) >= 20 and scores() == whole
 
 
+def test_a_long_item_does_not_widen_the_search_for_short_ones(spark):
+    item = [f"q{i}" for i in range(10)]
+    apart = [*item[:5], *prose(1, 300).split(), *item[5:]]
+    docs = spark.createDataFrame([(1, " ".join(apart)), (2, f"{prose(2, 300)} {' '.join(item)}")], "doc_id BIGINT, text STRING")
+    items = spark.createDataFrame([(1, " ".join(item)), (2, prose(3, 5000, 9000))], "item_id BIGINT, text STRING")
+    assert {(r["doc_id"], r["item_id"]) for r in leaks.find_leaks(docs, items).collect()} == {(2, 1)}
+
+
 def test_rows_without_id_are_judged_by_their_text(spark):
     item = prose(1234, 30)
     rows = [(None, prose(1, 120)), (None, "too short"), (None, f"{prose(2, 60)} {item} {prose(3, 60)}"), (7, prose(4, 120))]
