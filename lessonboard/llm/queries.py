@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lessonboard.llm.articles import extract_articles
 from lessonboard.llm.encoding import default_tokenizer
+from lessonboard.llm.filters import filter_interactions
 from lessonboard.llm.idfiles import read_checksums, write_ids
 from lessonboard.llm.jaccard import near_copies
 from lessonboard.llm.languages import predict_languages
@@ -80,3 +82,13 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The languages of every document, learned from four fifths of them."""
     return predict_languages(documents(spark, tables_dir), held_out=_part(5) == 0)
+
+
+def filter_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five quality filters remove in every order, alone and together, per source."""
+    return filter_interactions(documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/labels.parquet"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_articles(spark.read.parquet(f"{tables_dir}/pages.parquet"))
