@@ -3,16 +3,16 @@
 Near words are found with an index of variable-length grams. Every word is
 framed by two end marks. Its gram at a position starts with two characters and
 grows while the gram so far is frequent in the vocabulary, up to ``MAX_GRAM``
-characters. The dictionary of grams is thus pruned by frequency: common
-character pairs never stand alone, and every list of words stays short.
+characters. The dictionary holds the frequent grams alone, so it has a bounded
+size, and the lists of words under the other grams are short.
 
 Whether a gram grows depends on its own characters alone. So one inserted,
-deleted or replaced character changes only the grams that cover it, and a
-word's bound is the largest number of its grams over one character. A near word
-keeps all others, at the same distance from the word's beginning or end. Hence
-both words share a gram among their rarest ones, one more than the bound; only
-those are indexed, by distance from either end. Words that meet in a list are
-verified by their edit distance.
+deleted or replaced character affects only the grams that cover it, and a near
+word keeps all others, at the same distance from the word's beginning or end.
+A word is listed under its rarest grams, as many as are needed for no single
+edit to affect them all: of the grams that two near words share, the rarest is
+then in the lists of both. Words that meet in a list are verified by their edit
+distance.
 
 Texts that are null or have no words add nothing. Repeated rows count as often
 as they occur. The documents' other columns are not read.
@@ -21,55 +21,101 @@ as they occur. The documents' other columns are not read.
 from __future__ import annotations
 
 import math
+import zlib
+from collections import Counter
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lessonboard.llm.tables import stored
+from lessonboard.llm.words import slices
 
-# Letters of English and other western European languages.
-WORD = r"[A-Za-zÀ-ÿ]+"
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+# For each Latin-1 byte, itself if it is one of the letters A-Z, a-z and À-ÿ, A-Z in lower case, or else a space.
+LETTERS = bytes(b if bytes([b]).isalpha() or b >= 0xC0 else 0x20 for b in range(256)).lower()
 MIN_GRAM, MAX_GRAM = 2, 6
-# A gram grows while more places of the vocabulary than this have it.
-FREQUENT = 64
+# A gram grows while more places of the vocabulary than this have it; more than this where the
+# dictionary could otherwise pass its largest size.
+FREQUENT = 400
+MAX_DICTIONARY = 500_000
+# Different words that a task counts before it passes them on.
+COUNTED_AT_ONCE = 200_000
+
+
+def only_letters(text: str) -> bytes:
+    """One Latin-1 byte for each character: its letter, A-Z in lower case, or a space between words."""
+    return text.encode("latin-1", "replace").translate(LETTERS)
 
 
 def count_words(docs: DataFrame, min_length: int = 1, min_count: int = 1) -> DataFrame:
     """``word`` and its occurrences ``n`` in all texts, with A-Z in lower case."""
-    spelled = docs.select(F.explode(F.regexp_extract_all("text", F.lit(WORD), F.lit(0))).alias("spelled"))
-    spelled = spelled.groupBy("spelled").agg(F.count(F.lit(1)).alias("n"))
-    words = spelled.groupBy(F.translate("spelled", UPPER, LOWER).alias("word")).agg(F.sum("n").alias("n"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: Counter[bytes] = Counter()
+
+        def counted() -> pa.RecordBatch:
+            words = pa.array([word.decode("latin-1") for word in counts], pa.string())
+            return pa.RecordBatch.from_arrays([words, pa.array(counts.values(), pa.int64())], ["word", "n"])
+
+        for batch in slices(batches):
+            for text in batch["text"].to_pylist():
+                counts.update(only_letters(text or "").split())
+            if len(counts) > COUNTED_AT_ONCE:
+                yield counted()
+                counts.clear()
+        yield counted()
+
+    words = docs.select("text").mapInArrow(run, "word STRING, n BIGINT").groupBy("word").agg(F.sum("n").alias("n"))
     return words.where((F.length("word") >= min_length) & (F.col("n") >= min_count))
 
 
-def _grams(words: DataFrame, max_gram: int) -> DataFrame:
-    """Each word's gram at every position ``at`` of the framed word, with its number of places ``places``."""
-    framed = words.select("word", F.concat(F.lit("^"), "word", F.lit("$")).alias("framed"))
-    starts = framed.select("*", F.explode(F.sequence(F.lit(1), F.length("framed") - 1)).alias("at"))
+def frequent_grams(words: DataFrame, max_gram: int) -> dict[str, int]:
+    """The dictionary: frequent grams of the framed words with their number of places, at most ``MAX_DICTIONARY``."""
+    framed = words.select(F.concat(F.lit("^"), "word", F.lit("$")).alias("framed"))
+    starts = framed.select("framed", F.explode(F.sequence(F.lit(1), F.length("framed") - 1)).alias("at"))
     sizes = F.sequence(F.lit(MIN_GRAM), F.least(F.lit(max_gram), F.length("framed") - F.col("at") + 1))
-    every = starts.select("word", "at", F.explode(sizes).alias("size"), "framed").select(
-        "word", "at", "size", F.substr("framed", "at", "size").alias("gram")
-    )
-    places = every.groupBy("gram").agg(F.count(F.lit(1)).alias("places"))
-    # The shortest gram that is not frequent; where all are, the longest.
-    fits = F.when(F.col("places") <= FREQUENT, F.col("size")).otherwise(2 * max_gram - F.col("size"))
-    chosen = F.min(F.struct(fits.alias("fit"), "size", "gram", "places")).alias("chosen")
-    return every.join(places, "gram").groupBy("word", "at").agg(chosen).select("word", "at", "chosen.*")
+    grams = starts.select("framed", "at", F.explode(sizes).alias("size")).select(F.substr("framed", "at", "size").alias("gram"))
+    places = (words.agg(F.sum(F.length("word") + 1)).first()[0] or 0) * (max_gram - MIN_GRAM + 1)
+    counts = grams.groupBy("gram").agg(F.count(F.lit(1)).alias("places"))
+    return dict(counts.where(F.col("places") > max(FREQUENT, places // MAX_DICTIONARY)).toPandas().itertuples(index=False))
+
+
+def listed_grams(word: str, frequent: dict[str, int], max_gram: int) -> list[tuple[str, int]]:
+    """The word's rarest grams, no single edit affecting them all, with their places in the framed word."""
+    framed = f"^{word}$"
+    grams = []
+    for at in range(len(framed) - 1):
+        end = at + MIN_GRAM
+        while framed[at:end] in frequent and end < min(at + max_gram, len(framed)):
+            end += 1
+        gram = framed[at:end]
+        # Grams outside the dictionary are equally rare; a checksum gives them an order.
+        grams.append((frequent.get(gram, 0), zlib.crc32(gram.encode()), gram, at, end))
+    first, last = 1, len(framed) - 1  # the characters that all grams so far cover; end marks are never edited
+    for n, (_, _, _, at, end) in enumerate(sorted(grams), 1):
+        first, last = max(first, at), min(last, end)
+        if first >= last:
+            break
+    return [(gram, at) for _, _, gram, at, _ in sorted(grams)[:n]]
 
 
 def _index(words: DataFrame, max_gram: int) -> DataFrame:
-    """The rarest grams of each word, one more than a single edit can change, as ``key``."""
-    gram = F.struct("places", "gram", "at", "size")
-    whole = _grams(words, max_gram).groupBy("word").agg(F.sort_array(F.collect_list(gram)).alias("grams"))
+    """Each ``word`` under its listed grams, by distance from either end of the word."""
+    frequent = words.sparkSession.sparkContext.broadcast(frequent_grams(words, max_gram))
 
-    def over(place: Column) -> Column:
-        return F.size(F.filter("grams", lambda g: (g["at"] <= place) & (place < g["at"] + g["size"])))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [
+                (word, gram, place)
+                for word in batch["word"].to_pylist()
+                for gram, at in listed_grams(word, frequent.value, max_gram)
+                for place in (at, at - len(word) - 2)
+            ]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["word", "gram", "place"])
 
-    bound = F.array_max(F.transform(F.sequence(F.lit(2), F.length("word") + 1), over))
-    rarest = whole.select("word", F.explode(F.slice("grams", F.lit(1), bound + 1)).alias("g"))
-    ends = F.array(F.col("g.at"), F.col("g.at") - F.length("word") - 2)
-    return rarest.select("word", F.explode(ends).alias("place"), "g.gram")
+    listed = words.select("word").mapInArrow(run, "word STRING, gram STRING, place BIGINT")
+    return listed.select("word", F.length("word").alias("length"), F.xxhash64("gram", "place").alias("list"))
 
 
 def near_words(words: DataFrame, min_length: int) -> DataFrame:
@@ -77,9 +123,10 @@ def near_words(words: DataFrame, min_length: int) -> DataFrame:
     if min_length < MIN_GRAM:
         raise ValueError(f"words need at least {MIN_GRAM} characters")
     index = stored(_index(words, min(MAX_GRAM, min_length)), "gram-index")
-    other = index.withColumnRenamed("word", "near")
-    close = (F.col("word") < F.col("near")) & (F.levenshtein("word", "near", 1) == 1)
-    pairs = index.join(other, ["gram", "place"]).where(close).select("word", "near").distinct()
+    other = index.withColumnsRenamed({"word": "near", "length": "near_length"})
+    close = (F.abs(F.col("length") - F.col("near_length")) <= 1) & (F.col("word") < F.col("near"))
+    met = index.join(other, "list").where(close)
+    pairs = met.where(F.levenshtein("word", "near", 1) == 1).select("word", "near").distinct()
     pairs = stored(pairs, "near-words")
     return pairs.unionByName(pairs.select(F.col("near").alias("word"), F.col("word").alias("near")))
 
