@@ -51,12 +51,13 @@ def stack_tabs(archive: DataFrame, live: DataFrame) -> DataFrame:
     )
 
 
-def tag_rows(stacked: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def tag_rows(stacked: DataFrame, rules: Rules = DEFAULT_RULES, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed columns for every stacked row, plus ``reason`` when the load drops it.
 
     Each cell is stripped once and parsed once: the stripped texts are a
     projection of their own, which Catalyst keeps separate rather than
-    repeating the string work in every expression that reads them.
+    repeating the string work in every expression that reads them. ``keep``
+    names further columns to pass on.
     """
     texts = stacked.select(
         F.col("source_rank").cast("int").alias("source_rank"),
@@ -67,6 +68,7 @@ def tag_rows(stacked: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
         *[blank_to_null(c).alias(c) for c in ["class_code", "attendance"]],
         *[strip_text(c).alias(f"_{c}_text") for c in SCORE_COLUMNS],
         *[blank_to_null(c).alias(c) for c in ["exam_type", *HOMEWORK_COLUMNS]],
+        *keep,
     )
     typed = texts.select(
         "*",
@@ -79,7 +81,7 @@ def tag_rows(stacked: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
         .when(F.col("lesson_date").isNull(), F.lit("bad_date"))
         .when(student.isNull() | (student == F.lit("")), F.lit("no_student"))
     )
-    return typed.select(*PREPARED_COLUMNS, reason.alias("reason"), "raw_date")
+    return typed.select(*PREPARED_COLUMNS, reason.alias("reason"), "raw_date", *keep)
 
 
 def prepare_log(archive: DataFrame, live: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -4,7 +4,8 @@ Each job writes the classified lesson table once and reads it back, so the
 several outputs built from it share one scan of a stored, month-partitioned
 table instead of re-running the parsing and the schedule join for each.
 Outputs are overwritten, so a rerun or a retry after a lost executor leaves
-the same tables behind.
+the same tables behind. The tables of a board are published together
+(``plans.publishing``), so readers never see those of two runs.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from lessonboard.plans.prepare import (
     write_lesson_log,
     write_table,
 )
+from lessonboard.plans.publishing import publish
 from lessonboard.rules import DEFAULT_RULES, Rules
 from lessonboard.sources import LessonTables, load_tables
 
@@ -99,9 +101,15 @@ def write_scoreboard(prepared: Prepared, out_dir: str, rules: Rules = DEFAULT_RU
 def publish_scoreboard(
     spark: SparkSession, tables_dir: str, out_dir: str, rules: Rules = DEFAULT_RULES
 ) -> dict[str, str]:
-    """Load the tabs, then write the board and every side table under ``out_dir``."""
-    prepared = load_lesson_log(spark, load_tables(spark, tables_dir), out_dir, rules)
-    return write_scoreboard(prepared, out_dir, rules)
+    """Load the tabs, then publish the board and every side table together; returns their paths."""
+    paths = {}
+
+    def write(run_dir: str) -> None:
+        prepared = load_lesson_log(spark, load_tables(spark, tables_dir), run_dir, rules)
+        paths.update(write_scoreboard(prepared, run_dir, rules))
+
+    publish(spark, out_dir, write)
+    return paths
 
 
 def publish_day_scoreboard(

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lessonboard.operators import board, cleaning, leaderboards, levels, report, summaries
+from lessonboard.operators import board, changes, cleaning, leaderboards, levels, names, report, summaries
 from lessonboard.operators.classify import comprehensive_keys as _comprehensive_keys
 from lessonboard.operators.classify import unmarked_comprehensive
 from lessonboard.plans import jobs
@@ -20,6 +20,7 @@ from lessonboard.plans.prepare import LESSON_LOG_COLUMNS, Prepared, prepare, rea
 from lessonboard.rules import DEFAULT_RULES
 from lessonboard.session import job_dir, report_day, report_start
 from lessonboard.sources import load_tables
+from lessonboard.sources.tabs import SNAPSHOT_SCHEMA
 from lessonboard.streaming.live import run_live_hero_counts, run_live_scoreboard
 
 R = DEFAULT_RULES
@@ -84,6 +85,18 @@ def schedule_row_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return levels.schedule_row_checks(t.schedule, t.levels, R)
 
 
+def live_tab_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What was added, edited or deleted in the live tab between its captures."""
+    captures = spark.read.schema(SNAPSHOT_SCHEMA).parquet(f"{tables_dir.rstrip('/')}/live_snapshots.parquet")
+    return changes.live_tab_changes(captures, comprehensive_keys(spark, tables_dir), R)
+
+
+def split_student_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Students whose rows are divided over several spellings of one name."""
+    t = load_tables(spark, tables_dir)
+    return names.split_student_names(cleaning.prepare_log(t.archive, t.live, R), cleaning.clean_schedule(t.schedule, R))
+
+
 # Comprehensive exams
 
 

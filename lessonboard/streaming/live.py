@@ -1,22 +1,22 @@
 """Keeping published tables current from a stream of whole-tab captures of the live tab.
 
-The live tab has no row key and is edited in place: scores are filled in or
-corrected and rows deleted. An append-only aggregate over its rows would count
-every edit again, so each capture is treated as the whole tab at that moment.
-Per micro-batch the job takes the newest capture it received, ignores it if it
-is older than the last one published, adds its rows to those of the same
-capture that came in earlier batches, rebuilds the outputs from the archive
-and schedule (re-read each time) plus that capture, overwrites them, and only
-then records the capture id. Replaying a batch after a failure therefore
-rewrites identical tables, and a restart from the checkpoint resumes without
-double counting. No watermark is used: corrections of any age must count.
+The live tab is edited in place: scores are filled in or corrected and rows
+deleted. An append-only aggregate over its rows would count every edit again,
+so each capture is treated as the whole tab at that moment. Per micro-batch the
+job takes the newest capture it received and ignores it if it is older than the
+published one, or the same without new rows. Otherwise it adds the rows of the
+same capture that came in earlier batches, rebuilds the outputs from the
+archive and schedule (re-read each time) plus that capture, and publishes them
+together with the capture's rows and id. A batch repeated after a failure
+therefore finds either its own result or the state before it, and a restart
+from the checkpoint resumes without double counting. No watermark is used:
+corrections of any age must count.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -24,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from lessonboard.operators import leaderboards
 from lessonboard.plans.jobs import load_lesson_log, write_scoreboard
 from lessonboard.plans.prepare import classify_tabs
+from lessonboard.plans.publishing import Run, publish, published
 from lessonboard.rules import DEFAULT_RULES, Rules
 from lessonboard.sources import load_tables, read_snapshot_stream
 from lessonboard.sources.tabs import LIVE_SCHEMA
@@ -32,46 +33,39 @@ from lessonboard.sources.tabs import LIVE_SCHEMA
 Outputs = Callable[[SparkSession, str, DataFrame, str], None]
 
 
-def _published_id(spark: SparkSession, progress_path: str) -> int | None:
-    """The id of the last capture whose outputs were written, or None before the first."""
-    try:
-        row = spark.read.schema("snapshot_id BIGINT, epoch BIGINT").parquet(progress_path).agg(F.max("snapshot_id")).first()
-    except AnalysisException as err:
-        if err.getCondition() == "PATH_NOT_FOUND":
-            return None
-        raise
-    return row[0] if row else None
+def _publish_empty_if_none(spark: SparkSession, tables_dir: str, out_dir: str, outputs: Outputs) -> Run:
+    """The published run. Before any capture has arrived the live tab is empty: the archive alone is published.
 
-
-def _publish_empty_if_none(spark: SparkSession, tables_dir: str, out_dir: str, outputs: Outputs) -> None:
-    """Before any capture has arrived, the live tab is empty: publish the archive alone.
-
-    No capture id is recorded, so the first real capture is still taken.
+    That run has no capture id, so the first real capture is still taken.
     """
-    if _published_id(spark, f"{out_dir}/_published") is None:
-        outputs(spark, tables_dir, spark.createDataFrame([], LIVE_SCHEMA), out_dir)
+    empty = spark.createDataFrame([], LIVE_SCHEMA)
+    return published(spark, out_dir) or publish(spark, out_dir, lambda path: outputs(spark, tables_dir, empty, path))
 
 
 def _capture_handler(tables_dir: str, out_dir: str, outputs: Outputs):
-    progress_path = f"{out_dir}/_published"
+    columns = [f.name for f in LIVE_SCHEMA.fields]
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         newest = batch.agg(F.max("snapshot_id")).first()[0]
-        published = _published_id(spark, progress_path)
-        if newest is None or (published is not None and newest < published):
+        last = published(spark, out_dir)
+        current = last.snapshot_id if last else None
+        if newest is None or (current is not None and newest < current):
             return
-        # A capture may arrive over several batches: keep each batch's part, and build from all.
-        parts = f"{out_dir}/_captures/{newest}"
-        columns = [f.name for f in LIVE_SCHEMA.fields]
-        rows = batch.filter(F.col("snapshot_id") == F.lit(newest)).select(columns)
-        rows.write.mode("overwrite").parquet(f"{parts}/{epoch_id}")
         # Rows equal in (snapshot_id, row_no) are copies of one capture row.
-        capture = spark.read.schema(LIVE_SCHEMA).parquet(f"{parts}/*").dropDuplicates(["row_no"])
-        outputs(spark, tables_dir, capture, out_dir)
-        spark.createDataFrame(
-            [(int(newest), int(epoch_id))], "snapshot_id BIGINT, epoch BIGINT"
-        ).write.mode("overwrite").parquet(progress_path)
+        rows = batch.filter(F.col("snapshot_id") == F.lit(newest)).select(columns).dropDuplicates(["row_no"])
+        if newest == current:
+            known = spark.read.schema(LIVE_SCHEMA).parquet(f"{last.path}/capture")
+            rows = rows.join(known, "row_no", "left_anti").select(columns)
+            if rows.isEmpty():
+                return
+            rows = known.unionByName(rows)
+
+        def write(path: str) -> None:
+            rows.write.mode("overwrite").parquet(f"{path}/capture")
+            outputs(spark, tables_dir, spark.read.schema(LIVE_SCHEMA).parquet(f"{path}/capture"), path)
+
+        publish(spark, out_dir, write, int(newest))
 
     return handle
 
@@ -124,7 +118,7 @@ def start_live_scoreboard(
     max_files_per_trigger: int | None = None,
     rules: Rules = DEFAULT_RULES,
 ) -> StreamingQuery:
-    """Start the stream that keeps the board, summary and leaderboards under ``out_dir``.
+    """Start the stream that keeps the board, summary and leaderboards published under ``out_dir``.
 
     ``tables_dir`` provides the archive, schedule and lookups; the captures
     arrive under ``snapshots_path``. By default a batch runs every 30 seconds.
@@ -147,7 +141,7 @@ def start_live_hero_counts(
     max_files_per_trigger: int | None = None,
     rules: Rules = DEFAULT_RULES,
 ) -> StreamingQuery:
-    """Start the stream that keeps ``out_dir``/monthly_hero_counts current."""
+    """Start the stream that keeps the table ``monthly_hero_counts`` published under ``out_dir``."""
     handler = _capture_handler(tables_dir, out_dir, _hero_count_outputs(rules))
     return _start(
         spark, snapshots_path, handler, checkpoint or f"{out_dir}/_checkpoint",
@@ -162,15 +156,15 @@ def run_live_scoreboard(spark: SparkSession, tables_dir: str, snapshots_path: st
     """
     q = start_live_scoreboard(spark, tables_dir, snapshots_path, out_dir, available_now=True, **kw)
     q.awaitTermination()
-    _publish_empty_if_none(spark, tables_dir, out_dir, _board_outputs(kw.get("rules", DEFAULT_RULES)))
+    run = _publish_empty_if_none(spark, tables_dir, out_dir, _board_outputs(kw.get("rules", DEFAULT_RULES)))
     names = ["board", "daily_summary", "monthly_leaderboard", "cumulative_leaderboard",
              "level_groups", "level_occupancy", "hero_audit", "villain_reasons"]
-    return {n: f"{out_dir}/{n}" for n in names}
+    return {n: f"{run.path}/{n}" for n in names}
 
 
 def run_live_hero_counts(spark: SparkSession, tables_dir: str, snapshots_path: str, out_dir: str, **kw) -> str:
     """Process every capture available now, then stop; returns the counts' path."""
     q = start_live_hero_counts(spark, tables_dir, snapshots_path, out_dir, available_now=True, **kw)
     q.awaitTermination()
-    _publish_empty_if_none(spark, tables_dir, out_dir, _hero_count_outputs(kw.get("rules", DEFAULT_RULES)))
-    return f"{out_dir}/monthly_hero_counts"
+    run = _publish_empty_if_none(spark, tables_dir, out_dir, _hero_count_outputs(kw.get("rules", DEFAULT_RULES)))
+    return f"{run.path}/monthly_hero_counts"

@@ -42,7 +42,10 @@ def test_capture_in_two_batches_is_published_whole(spark, tmp_path):
             row[names.index("snapshot_id")], row[names.index("row_no")] = capture, n
         return spark.createDataFrame(rows, SNAPSHOT_SCHEMA)
 
-    handler(batch(2, 1, 2), 0)
-    handler(batch(2, 3), 1)
-    handler(batch(1, 9), 2)
-    assert seen == [{1, 2}, {1, 2, 3}]
+    handler(batch(1, 1), 0)
+    handler(batch(2, 1, 2), 1)
+    handler(batch(2, 2, 1, 1), 2)  # the same again
+    handler(batch(2, 3), 3)
+    handler(batch(1, 9), 4)
+    handler(batch(3, 1), 5)
+    assert seen == [{1}, {1, 2}, {1, 2, 3}, {1}]

@@ -11,6 +11,7 @@ import pytest
 
 from lessonboard.operators import leaderboards, summaries
 from lessonboard.plans.prepare import classify_tabs
+from lessonboard.plans.publishing import published
 from lessonboard.sources import load_tables
 from lessonboard.sources.tabs import SNAPSHOT_SCHEMA
 from lessonboard.streaming import start_live_hero_counts, start_live_scoreboard
@@ -52,7 +53,7 @@ def test_scoreboard_stream_survives_restart_and_replays(spark, small_dir):
     q = start_live_scoreboard(spark, small_dir, captures, out, checkpoint=checkpoint, max_files_per_trigger=1)
     _drain(q)
     second = spark.read.parquet(src).filter(f"snapshot_id = {ids[1]}").dropDuplicates(["row_no"]).drop("snapshot_id", "captured_at")
-    assert _same(spark.read.parquet(f"{out}/daily_summary"), _batch_summary(spark, small_dir, second))
+    assert _same(spark.read.parquet(f"{published(spark, out).path}/daily_summary"), _batch_summary(spark, small_dir, second))
 
     # An older capture arrives again, then the rest; the job restarts from its checkpoint.
     drop(2, ids[0])
@@ -60,8 +61,8 @@ def test_scoreboard_stream_survives_restart_and_replays(spark, small_dir):
         drop(i, sid)
     q = start_live_scoreboard(spark, small_dir, captures, out, checkpoint=checkpoint, max_files_per_trigger=2)
     _drain(q)
-    assert _same(spark.read.parquet(f"{out}/daily_summary"), _batch_summary(spark, small_dir))
-    board = spark.read.parquet(f"{out}/board")
+    assert _same(spark.read.parquet(f"{published(spark, out).path}/daily_summary"), _batch_summary(spark, small_dir))
+    board = spark.read.parquet(f"{published(spark, out).path}/board")
     assert board.count() > 0
 
 
@@ -98,5 +99,5 @@ def test_hero_counts_follow_edits_and_deletions(spark, per_trigger):
     out = os.path.join(work, "out")
     q = start_live_hero_counts(spark, tabs, captures, out, max_files_per_trigger=per_trigger)
     _drain(q)
-    rows = {(r.student, r.hero_count) for r in spark.read.parquet(f"{out}/monthly_hero_counts").collect()}
+    rows = {(r.student, r.hero_count) for r in spark.read.parquet(f"{published(spark, out).path}/monthly_hero_counts").collect()}
     assert rows == {("S2", 1)}
