@@ -6,9 +6,11 @@ distribution whose mean is the source's repetition rate, by inverting the
 distribution at a number hashed from the seed and ``doc_id``: a rerun gives the
 same mix, and a document's copies do not depend on any other document.
 
-Means above 64 repeat a fixed number of times and draw the rest. A null source
-is a source of its own. A null text has no length, so a source of nothing but
-null texts keeps each document once on average.
+A mean above ``DRAWN_MEAN`` is the sum of several such draws with smaller
+means, which has the same distribution. A row without ``doc_id`` draws by its
+text, so equal ones are repeated alike. A null source is a source of its own. A
+null text has no length, so a source of nothing but null texts keeps each
+document once on average.
 """
 
 from __future__ import annotations
@@ -54,22 +56,29 @@ def _distribution(mean: Column) -> Column:
 
 
 def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
-    """The copies of all documents in random order, with ``copy`` counting from 1 beside their own columns."""
-    fixed = F.greatest(F.floor("rate") - DRAWN_MEAN, F.lit(0))
-    table = rates.select(
-        F.col("source").alias("_source"), fixed.alias("_fixed"), _distribution(F.col("rate") - fixed).alias("_chances")
-    )
-    draw = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11).cast("double") + 0.5) / float(1 << 53)
-    drawn = F.size(F.filter("_chances", lambda chance: chance < F.col("_draw")))
+    """The copies of all documents in random order, numbered from 1 in ``copy`` after their own columns.
+
+    If the documents have a column ``copy``, it stays, and the number is in ``copy_number``.
+    """
+    draws = F.greatest(F.ceil(F.col("rate") / DRAWN_MEAN), F.lit(1))
+    table = rates.select("source", draws.alias("draws"), _distribution(F.col("rate") / draws).alias("chances"))
+    key = F.xxhash64(F.col("doc.doc_id"), F.when(F.col("doc.doc_id").isNull(), F.col("doc.text")))
+
+    def drawn(number: Column) -> Column:
+        place = F.xxhash64("key", F.lit(seed), number)
+        draw = (F.shiftrightunsigned(place, 11).cast("double") + 0.5) / float(1 << 53)
+        return F.size(F.filter("chances", lambda chance: chance < draw))
+
+    n = F.aggregate(F.sequence(F.lit(1), "draws"), F.lit(0), lambda total, number: total + drawn(number))
     # Rates are one small row per source: stored, Spark sees their size and chooses the join.
     copies = (
-        docs.join(stored(table, "source-rates"), F.col("source").eqNullSafe(F.col("_source")))
-        .withColumn("_draw", draw)
-        .withColumn("_n", (F.col("_fixed") + drawn).cast("int"))
-        .where("_n > 0")
-        .drop("copy")
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("_n"))))
-        .withColumn("_order", F.xxhash64("doc_id", "copy", F.lit(seed)))
+        docs.select(F.struct("*").alias("doc"), F.col("source").alias("of"))
+        .join(stored(table, "source-rates"), F.col("of").eqNullSafe(F.col("source")))
+        .select("doc", key.alias("key"), "draws", "chances")
+        .select("doc", "key", n.alias("n"))
+        .where("n > 0")
+        .select("doc", "key", F.explode(F.sequence(F.lit(1), "n")).alias("copy"))
+        .withColumn("order", F.xxhash64("key", "copy", F.lit(seed)))
     )
-    names = [c for c in docs.columns if c != "copy"]
-    return copies.repartition("_order").sortWithinPartitions("_order").select(*names, "copy")
+    name = "copy_number" if "copy" in docs.columns else "copy"
+    return copies.repartition("order").sortWithinPartitions("order").select("doc.*", F.col("copy").alias(name))

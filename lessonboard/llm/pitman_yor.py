@@ -8,7 +8,8 @@ word. Frequent combinations thus keep their own counts, rare ones follow the
 parent.
 
 **Seating** is Gibbs sampling in blocks: all customers of one word in one
-context leave and are seated anew, given the tables of everyone else. Up to 64
+context leave and are seated anew, given the tables of everyone else after the
+last sweep; a sweep seats all blocks side by side. Up to 64
 customers are drawn from the exact distribution of their number of tables; more
 are added in doubling groups. A single customer always has one table, so only
 combinations seen twice or more are drawn. Draws come from hashes, so a task
@@ -130,7 +131,10 @@ def _count(texts: DataFrame, learn: bool) -> DataFrame:
 
 
 def _draw(pairs: DataFrame, seats: DataFrame, model: Model, sweep: int) -> DataFrame:
-    """Seats the customers of all pairs anew: ``context``, ``word``, ``n`` and the tables per sample, ``t0`` and so on."""
+    """Seats the customers of all pairs anew: ``context``, ``word``, ``n`` and the tables per sample, ``t0`` and so on.
+
+    ``pairs`` has the tables they leave; with none, as before the first sweep, nobody has been seated yet.
+    """
 
     def run(batches):
         log_tables = _log_tables(model.discount)
@@ -138,8 +142,11 @@ def _draw(pairs: DataFrame, seats: DataFrame, model: Model, sweep: int) -> DataF
             context, word = (batch[k].to_numpy().view(np.uint64) for k in ("context", "word"))
             n, key, drawn = batch["n"].to_numpy(), _pair(context, word), {}
             for s, total in enumerate(model.totals):
-                fresh = STRENGTH + model.discount * batch[f"c{s}"].to_numpy()
-                fresh = fresh * model.root(batch[f"k{s}"].to_numpy(), total)
+                left = batch[f"t{s}"].to_numpy()
+                others = batch[f"k{s}"].to_numpy() - left
+                # A word that no one else has a table for is as likely as the even distribution has it.
+                fresh = STRENGTH + model.discount * (batch[f"c{s}"].to_numpy() - left)
+                fresh = fresh * model.root(np.maximum(others, model.root_discount), total - left)
                 tables = seat(n, fresh, key + np.uint64((sweep * SAMPLES + s) << 32), model.discount, log_tables)
                 drawn[f"t{s}"] = pa.array(tables.astype(np.int64))
             yield pa.RecordBatch.from_pydict({k: batch[k] for k in ("context", "word", "n")} | drawn)
@@ -186,16 +193,15 @@ def train(texts: DataFrame, others: DataFrame | None = None) -> tuple[Model, Dat
     discount = min(0.95, max(0.1, singles / max(1, singles + 2 * doubles)))
     root_discount = min(0.95, max(0.1, once / max(1, once + 2 * twice)))
     # Words seen once tell how often the next word is a new one.
-    unknown = min(0.9, max(once, 1) / max(1.0, discount * root_discount * n_words))
+    unknown = min(0.9, max(once, 1) / max(1.0, discount * root_discount * n_words)) if n_words else 1.0
     model = Model(n_tokens, n_words, discount, root_discount, unknown, [float(n_tokens)] * SAMPLES)
 
     each = range(SAMPLES)
     guess = F.least(F.col("n").cast("double"), F.pow("n", F.lit(0.8))).cast("long")
     seats = words.select("word", *(guess.alias(f"c{s}") for s in each), *(F.col("n").alias(f"k{s}") for s in each))
+    drawn = pairs.where("n > 1").select("context", "word", "n", *(none.alias(f"t{s}") for s in each))
     for sweep in range(SWEEPS):
-        drawn = _draw(pairs.where("n > 1"), seats, model, sweep)
-        if sweep == SWEEPS - 1:
-            drawn = stored(drawn, "tables")
+        drawn = stored(_draw(drawn, seats, model, sweep), "tables")
         seats = _seats(words, drawn)
         totals = seats.agg(*(F.coalesce(F.sum(f"k{s}"), F.lit(0)) for s in each)).first()
         model = replace(model, totals=[float(t) for t in totals])
@@ -262,7 +268,8 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
     def frequent(batch: pa.RecordBatch) -> pa.RecordBatch:
         _, base, own = share.value
         row, _, _, place, found = look_up(batch)
-        total = lambda x: pa.array(np.bincount(row[found], x[place[found]], batch.num_rows))
+        # Without any word found, numpy would count in whole numbers.
+        total = lambda x: pa.array(np.bincount(row[found], x[place[found]], batch.num_rows).astype(np.float64))
         return pa.RecordBatch.from_pydict({
             "doc_id": batch["doc_id"], "held_out": batch["held_out"], "copies": pa.array(np.ones(batch.num_rows, np.int64)),
             "n_tokens": pa.array(np.bincount(row, minlength=batch.num_rows)),

@@ -10,6 +10,10 @@ from pyspark.sql.types import StructType
 
 from lessonboard.session import run_dir
 
+# Rows go to Python in batches of at most so many bytes, which bounds the memory that long texts take on both sides.
+BATCH_BYTES = 8 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ``documents`` table of the folder."""
@@ -29,7 +33,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 
 def map_arrow(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch | None], schema: StructType | str) -> DataFrame:
-    """``mapInArrow`` for a function of one slice of rows with a bounded amount of text."""
+    """``mapInArrow`` for a function of one slice of rows with a bounded amount of text.
+
+    The session's limit on the bytes of a batch is lowered to ``BATCH_BYTES``.
+    """
+    df.sparkSession.conf.set(_BATCH_SETTING, BATCH_BYTES)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from lessonboard.llm.words import slices
