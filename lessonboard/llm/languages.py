@@ -62,7 +62,9 @@ def learn(docs: DataFrame) -> LanguageModel:
             grams = trigrams(words.body)
             row = np.repeat(np.arange(batch.num_rows), np.diff(words.offsets))[: len(grams)]
             codes = batch["lang"].dictionary_encode()
-            code = codes.indices.to_numpy()[row]
+            # A text's last two positions would reach into the next one.
+            inside = np.arange(len(grams)) < words.offsets[row + 1] - 2
+            code = np.where(inside, codes.indices.to_numpy()[row], -1)
             for k, name in enumerate(codes.dictionary.to_pylist()):
                 counts.setdefault(name, np.zeros(SLOTS, np.int64))
                 counts[name] += np.bincount(grams[code == k], minlength=SLOTS)

@@ -39,16 +39,15 @@ def number_within(df: DataFrame, group: str, key: str, name: str) -> DataFrame:
     ranges before it, from a small table with one row per range.
     """
     ranges = 1 + df.count() // ROWS_PER_RANGE
-    df = df.withColumn("_range", F.pmod(F.xxhash64(key, F.lit("slot")), F.lit(ranges)))
-    sizes = df.groupBy(group, "_range").agg(F.count(F.lit(1)).alias("_rows"))
-    before = Window.partitionBy(group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    starts = sizes.select(group, "_range", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start"))
-    inside = Window.partitionBy(group, "_range").orderBy(key)
-    return (
-        df.join(starts, [group, "_range"])
-        .withColumn(name, F.col("_start") + F.row_number().over(inside) - 1)
-        .drop("_range", "_start")
-    )
+    own = F.struct(*(c for c in df.columns if c != name)).alias("row")  # apart from the columns used here
+    rows = df.select(own, F.col(group).alias("of"), F.col(key).alias("key"))
+    rows = rows.withColumn("range", F.pmod(F.xxhash64("key", F.lit("slot")), F.lit(ranges)))
+    sizes = rows.groupBy("of", "range").agg(F.count(F.lit(1)).alias("n"))
+    before = Window.partitionBy("of").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select("of", "range", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
+    inside = Window.partitionBy("of", "range").orderBy("key")
+    place = F.col("start") + F.row_number().over(inside) - 1
+    return rows.join(starts, ["of", "range"]).select("row", place.alias("place")).select("row.*", F.col("place").alias(name))
 
 
 def assign_shards(docs: DataFrame, weights: Sequence[float], new_weight: float = 1.0) -> DataFrame:

@@ -5,11 +5,14 @@ import re
 import statistics
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from lessonboard.llm.languages import learn
 from lessonboard.llm.mixing import mix_sources
 from lessonboard.llm.pitman_yor import score
+from lessonboard.llm.sharding import place_documents
 
 DOCS = "doc_id BIGINT, text STRING, source STRING, copy STRING"
 
@@ -54,3 +57,21 @@ def test_rows_without_id_and_own_columns(spark):
     rows = mixed.collect()
     assert 330 < len(rows) < 470 and 200 < len({r.text for r in rows}) < 300
     assert all(r.copy == r.text.replace("text", "own") for r in rows)
+
+
+def test_language_model_does_not_depend_on_partitions(spark):
+    texts = ["ab", "", "the cat", None, "die Katze", "x", "le chat et le chien", "yz"]
+    docs = spark.createDataFrame([(t, "de" if i % 3 else "en") for i, t in enumerate(texts * 5)], "text STRING, lang STRING")
+    one, many = learn(docs.coalesce(1)), learn(docs.repartition(7))
+    assert one.names == many.names and np.array_equal(one.log_chance, many.log_chance)
+
+
+def test_shards_keep_the_documents_own_columns(spark):
+    docs = spark.createDataFrame([(i, "t", i, -i, "r") for i in range(50)], "doc_id BIGINT, text STRING, _range INT, start INT, row STRING")
+    placed = place_documents(docs, [1.0] * 3)
+    assert placed.columns == [*docs.columns, "shard", "slot"]
+    rows = placed.collect()
+    assert all((r._range, r.start, r.row) == (r.doc_id, -r.doc_id, "r") for r in rows)
+    for shard in range(3):
+        slots = sorted(r.slot for r in rows if r.shard == shard)
+        assert slots == list(range(len(slots)))
