@@ -99,35 +99,24 @@ def class_changes(log: DataFrame) -> DataFrame:
     """Rows whose stored class code differs from the student's previous row (null-safe).
 
     Rows are in stored order: lesson date, then tab, then row number; a
-    student's first row is never a change. The previous row is found without
-    a window over the whole history of a student: inside each (student, day)
-    the previous row comes from a window over that day only, and the first row
-    of a day takes the last class of the student's previous lesson day, read
-    from a small per-day table.
+    student's first row is never a change. A name shared by many children can
+    have a large share of a day's rows, so no window holds a student's whole
+    history or day: inside a range of row numbers the previous row comes from a
+    window over that range alone, and a range's first row takes the last class
+    of the student's range before, read from a table with one row per range.
     """
-    place = F.struct("source_rank", "row_no")
-    days = log.groupBy("student", "lesson_date").agg(
-        F.min(place).alias("_first"),
-        F.max(F.struct("source_rank", "row_no", "class_code")).alias("_last"),
+    rows = log.select("student", "lesson_date", "source_rank", row_range().alias("_range"), "row_no", "class_code")
+    piece = ["student", "lesson_date", "source_rank", "_range"]
+    ends = rows.groupBy(*piece).agg(
+        F.min("row_no").alias("_first"), F.max(F.struct("row_no", "class_code")).alias("_last")
     )
-    by_day = Window.partitionBy("student").orderBy("lesson_date")
-    days = days.select(
-        "student",
-        "lesson_date",
-        "_first",
-        # A struct, so that "no previous day" (null) differs from "previous class null".
-        F.lag(F.struct(F.col("_last.class_code").alias("c"))).over(by_day).alias("_prev_day"),
-    )
-    within = Window.partitionBy("student", "lesson_date").orderBy("source_rank", "row_no")
-    rows = log.select(
-        "student",
-        "lesson_date",
-        "source_rank",
-        "row_no",
-        "class_code",
-        F.lag(F.struct(F.col("class_code").alias("c"))).over(within).alias("_prev_row"),
-    ).join(days, ["student", "lesson_date"])
-    previous = F.when(place == F.col("_first"), F.col("_prev_day")).otherwise(F.col("_prev_row"))
+    in_order = Window.partitionBy("student").orderBy("lesson_date", "source_rank", "_range")
+    # A struct, so that "no previous row" (null) differs from "previous class null".
+    before = F.lag(F.struct(F.col("_last.class_code").alias("c"))).over(in_order)
+    ends = ends.select(*piece, "_first", before.alias("_prev_range"))
+    within = Window.partitionBy(*piece).orderBy("row_no")
+    rows = rows.select("*", F.lag(F.struct(F.col("class_code").alias("c"))).over(within).alias("_prev_row")).join(ends, piece)
+    previous = F.when(F.col("row_no").eqNullSafe(F.col("_first")), F.col("_prev_range")).otherwise(F.col("_prev_row"))
     return (
         rows.withColumn("_prev", previous)
         .filter(F.col("_prev").isNotNull() & ~F.col("_prev.c").eqNullSafe(F.col("class_code")))
