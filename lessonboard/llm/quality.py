@@ -4,8 +4,10 @@ Fixed cutoffs fit one kind of text: German words are longer than English ones
 and code has more symbols than prose. Here every (language, source) pair gets
 its own limits, read from KLL quantile sketches of its documents' measures.
 Sketches are built per task and merged, so a source that holds a third of the
-corpus costs one small record per task. A pair with few documents borrows the
-limits of its language, whose sketch is the merge of its sources' sketches.
+corpus costs one small record per task. A pair's limits are averaged with those
+of its language, whose sketch is the merge of its sources' sketches; the more
+documents a pair has, the more its own limits weigh, so no single document
+changes them much.
 
 A null or empty text has no words and fails the basic rule. Null language or
 source is a group of its own. Repeated rows are judged alike.
@@ -28,8 +30,8 @@ REPEAT_WINDOW = 8
 SYMBOLS = b"#*$%&|<>"
 # A measure may exceed its group's upper quartile by this many quartile ranges.
 SPREADS = 6.0
-# Groups with fewer documents use the limits of their language.
-MIN_GROUP = 200
+# The limits of the language weigh as much as so many documents of the group.
+LANGUAGE_WEIGHT = 20
 # The least quartile range of each measure, so that uniform groups keep normal variation.
 LEAST_SPREAD = {"word_length": 0.5, "symbol_share": 0.01, "repeat_share": 0.05, "dup_line_share": 0.015}
 
@@ -134,10 +136,13 @@ def limits(measures: DataFrame) -> DataFrame:
     by_lang = sketches.groupBy("lang").agg(*(F.kll_merge_agg_double(k).alias(f"lang_{k}") for k in columns))
     joined = sketches.join(by_lang.withColumnRenamed("lang", "_lang"), F.col("lang").eqNullSafe(F.col("_lang")))
 
-    def limit(name: str) -> Column:
-        sketch = F.when(F.col("n") >= MIN_GROUP, F.col(name)).otherwise(F.col(f"lang_{name}"))
+    def highest(name: str, sketch: str) -> Column:
         low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
-        return (high + SPREADS * F.greatest(high - low, F.lit(LEAST_SPREAD[name]))).alias(f"max_{name}")
+        return high + SPREADS * F.greatest(high - low, F.lit(LEAST_SPREAD[name]))
+
+    def limit(name: str) -> Column:
+        both = F.col("n") * highest(name, name) + LANGUAGE_WEIGHT * highest(name, f"lang_{name}")
+        return (both / (F.col("n") + LANGUAGE_WEIGHT)).alias(f"max_{name}")
 
     return joined.select("lang", "source", *map(limit, columns))
 

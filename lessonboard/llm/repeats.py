@@ -9,8 +9,17 @@ the wanted length is reached or no candidate is left.
 At a shorter length, one window stands for each longer one around it: the one
 with the least hash. Equal long windows have equal ones inside, so nothing is
 missed, and neighbours mostly share theirs, which leaves a few per hundred
-words. Longer repeats need no levels of their own, as they consist of repeats
-of the wanted length.
+words. Words are removed by the windows of the wanted length, as longer repeats
+consist of them.
+
+From there on, windows that documents share are joined to windows of twice the
+length, level by level, until none is left in two documents. This tells a
+footer from a copied article: ``longest_repeat`` is the greatest of these
+lengths at which a document shares a window with another one, or 0.
+
+A passage that very many documents share is one hash. Hashes with over a
+thousandth of all shared windows are fewer than a thousand, so these are joined
+by broadcast, where their windows lie; only the others are shuffled.
 
 Null and empty texts have no words and lose none. Rows with a null ``doc_id``
 keep everything and are no one's earlier copy. Repeated rows are one document.
@@ -19,6 +28,7 @@ keep everything and are no one's earlier copy. Repeated rows are one document.
 from __future__ import annotations
 
 import hashlib
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +40,9 @@ from lessonboard.llm.bitmaps import bitmap_of, may_contain
 from lessonboard.llm.tables import map_arrow, stored
 from lessonboard.llm.words import Words, find_words, mix, signed
 
+# A hash with over one in so many of all shared windows is joined by broadcast; there can't be more of them.
+HOT_HASHES = 1000
+
 
 def lengths(min_words: int, levels: int) -> list[int]:
     """Window lengths of the levels, each at most twice the one before."""
@@ -66,8 +79,28 @@ def _candidates(words: Words, levels: list[int], known: list[Broadcast], around:
     return (at, inside) if keep is None else (at[keep], inside[keep])
 
 
-def repeated_windows(docs: DataFrame, min_words: int, levels: int = 2) -> DataFrame:
-    """``doc_id`` and ``start``, the first word, of every window that an earlier document also has."""
+def _owners(windows: DataFrame) -> DataFrame:
+    """``hash``, ``first`` and ``n`` of every hash that stands in more than one document."""
+    found = windows.groupBy("hash").agg(
+        F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count(F.lit(1)).alias("n")
+    )
+    return stored(found.where("first < last").drop("last"), "shared-hashes")
+
+
+def _join_owners(windows: DataFrame, owners: DataFrame) -> DataFrame:
+    """The windows whose hash is in ``owners``, with the ``first`` document that has it."""
+    total = owners.agg(F.sum("n")).first()[0] or 0
+    hot = F.col("n") * HOT_HASHES > total
+    marked = windows.join(F.broadcast(owners.where(hot).select("hash", "first")), "hash", "left")
+    rest = marked.where("first is null").drop("first").join(owners.where(~hot).select("hash", "first"), "hash")
+    return marked.where("first is not null").unionByName(rest)
+
+
+def shared_windows(docs: DataFrame, min_words: int, levels: int = 2) -> DataFrame:
+    """Every window of ``min_words`` words that several documents have.
+
+    ``hash``, ``doc_id``, ``start`` (its first word) and ``first``, the smallest ``doc_id`` that has it.
+    """
     plan, known = lengths(min_words, levels), []
     texts = docs.select("doc_id", "text").where("doc_id is not null")
     kind = dict(docs.dtypes)["doc_id"]
@@ -90,26 +123,43 @@ def repeated_windows(docs: DataFrame, min_words: int, levels: int = 2) -> DataFr
         shared = rows.groupBy("hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
         known.append(bitmap_of(shared.where("first < last"), F.col("hash")))
 
-    def wanted(batch: pa.RecordBatch) -> pa.RecordBatch:
-        words = find_words(batch["text"])
-        at, hashes = words.windows(min_words)
-        if known:
-            allowed, _ = _candidates(words, plan[:-1], known, min_words)
-            keep = np.isin(at, allowed, assume_unique=True)
-            at, hashes = at[keep], hashes[keep]
-        row = words.row[at]
-        return pa.RecordBatch.from_pydict({
-            "hash": pa.array(signed(hashes)), "doc_id": batch["doc_id"].take(pa.array(row)),
-            "start": pa.array((at - words.first[row]).astype(np.int32)),
-        })
+    def windows(owned: Broadcast | None = None) -> DataFrame:
+        def wanted(batch: pa.RecordBatch) -> pa.RecordBatch:
+            words = find_words(batch["text"])
+            at, hashes = words.windows(min_words)
+            if owned:
+                keep = may_contain(owned.value, hashes)
+                at, hashes = at[keep], hashes[keep]
+            elif known:
+                allowed, _ = _candidates(words, plan[:-1], known, min_words)
+                keep = np.isin(at, allowed, assume_unique=True)
+                at, hashes = at[keep], hashes[keep]
+            row = words.row[at]
+            return pa.RecordBatch.from_pydict({
+                "hash": pa.array(signed(hashes)), "doc_id": batch["doc_id"].take(pa.array(row)),
+                "start": pa.array((at - words.first[row]).astype(np.int32)),
+            })
 
-    windows = map_arrow(texts, wanted, f"hash BIGINT, doc_id {kind}, start INT")
-    first = windows.groupBy("hash").agg(F.min("doc_id").alias("first"))
-    return windows.join(first, "hash").where("doc_id > first").select("doc_id", "start")
+        return map_arrow(texts, wanted, f"hash BIGINT, doc_id {kind}, start INT")
+
+    owners = _owners(windows())
+    return stored(_join_owners(windows(bitmap_of(owners, F.col("hash"))), owners), "shared-windows")
+
+
+def longest_repeats(shared: DataFrame, min_words: int) -> DataFrame:
+    """``doc_id`` and ``longest_repeat`` of the documents in ``shared``, by doubling until no window is left."""
+    level, length, found = shared.select("doc_id", "start", "hash").distinct(), min_words, []
+    while not found or not level.isEmpty():
+        found.append(level.select("doc_id", F.lit(length).alias("longest_repeat")).distinct())
+        after = level.select("doc_id", (F.col("start") - length).alias("start"), F.col("hash").alias("after"))
+        longer = level.join(after, ["doc_id", "start"]).select("doc_id", "start", F.xxhash64("hash", "after").alias("hash"))
+        longer = stored(longer, "longer-windows")
+        level, length = stored(_join_owners(longer, _owners(longer)).drop("first"), "longer-repeats"), 2 * length
+    return reduce(DataFrame.unionByName, found).groupBy("doc_id").agg(F.max("longest_repeat").alias("longest_repeat"))
 
 
 def remove_repeats(docs: DataFrame, min_words: int = 50) -> DataFrame:
-    """``doc_id``, ``n_words``, ``n_removed`` and ``kept_text`` of every document.
+    """``doc_id``, ``n_words``, ``n_removed``, ``kept_text`` and ``longest_repeat`` of every document.
 
     ``kept_text`` has the remaining words joined by one space, as UTF-8 binary.
     """
@@ -141,8 +191,12 @@ def _rebuild(docs: DataFrame, min_words: int, column: str, value) -> DataFrame:
         return pa.RecordBatch.from_pydict({
             "doc_id": batch["doc_id"], "n_words": pa.array(n_words, pa.int64()),
             "n_removed": pa.array(n_removed, pa.int64()), name: pa.array(kept),
+            "longest_repeat": batch["longest_repeat"].fill_null(0),
         })
 
-    repeated = repeated_windows(docs, min_words).groupBy("doc_id").agg(F.collect_list("start").alias("starts"))
+    shared = shared_windows(docs, min_words)
+    repeated = shared.where("doc_id > first").groupBy("doc_id").agg(F.collect_list("start").alias("starts"))
+    repeated = longest_repeats(shared, min_words).join(repeated, "doc_id", "left")
     texts = docs.select("doc_id", "text").join(stored(repeated, "repeated-windows"), "doc_id", "left")
-    return map_arrow(texts, run, f"doc_id {dict(docs.dtypes)['doc_id']}, n_words BIGINT, n_removed BIGINT, {column}")
+    kind = dict(docs.dtypes)["doc_id"]
+    return map_arrow(texts, run, f"doc_id {kind}, n_words BIGINT, n_removed BIGINT, {column}, longest_repeat INT")

@@ -58,10 +58,35 @@ def test_repeated_passages_equal_a_search_of_all_windows(docs, empty):
     for i, w in words.items():
         gone = {j for k in range(len(w) - 49) if first[tuple(w[k : k + 50])] < i for j in range(k, k + 50)}
         kept = " ".join(x for k, x in enumerate(w) if k not in gone).encode()
-        assert tuple(found[i])[1:] == (len(w), len(gone), hashlib.sha256(kept).hexdigest())
+        assert tuple(found[i])[1:4] == (len(w), len(gone), hashlib.sha256(kept).hexdigest())
     assert repeats.removal_digests(empty).count() == 0
 
 
+def test_longest_repeat_doubles_until_no_window_is_left(spark, monkeypatch):
+    article, footer = prose(1, 450), prose(2, 12)
+    rows = [(1, article), (2, f"{prose(3, 30)} {article}"), (3, f"{prose(4, 90)} {article[: len(article) // 2]}"), (4, prose(5, 90))]
+    rows += [(i, f"{prose(i, 20)} own{i} {footer}") for i in range(10, 40)] + [(4, prose(5, 90)), (5, None)]
+    docs = spark.createDataFrame(rows, "doc_id BIGINT, text STRING")
+    words = {i: (t or "").split() for i, t in rows}
+
+    def longest(i):
+        size = best = 10
+        while True:
+            own = {tuple(words[i][k : k + size]) for k in range(len(words[i]) - size + 1)}
+            others = {tuple(w[k : k + size]) for j, w in words.items() if j != i for k in range(len(w) - size + 1)}
+            if not own & others:
+                return best if size > 10 else 0
+            best, size = size, 2 * size
+
+    want = {i: longest(i) for i in words}
+    assert (want[1], want[3], want[4], want[10]) == (320, 160, 0, 10)
+    for hot_hashes in (1000, 2):  # joined by broadcast, then mostly by shuffle
+        monkeypatch.setattr(repeats, "HOT_HASHES", hot_hashes)
+        found = by_id(repeats.remove_repeats(docs, min_words=10))
+        assert {i: r["longest_repeat"] for i, r in found.items()} == want
+        assert all(found[i]["n_removed"] == 12 for i in range(11, 40)) and found[10]["n_removed"] == 0
+
+
 @pytest.mark.parametrize("n_words", [3, 7])
 def test_short_text_alone_in_its_partition_keeps_its_words(spark, n_words):
     alone = spark.createDataFrame([(1, prose(1, n_words))], SCHEMA.split(", lang")[0]).coalesce(1)
@@ -128,6 +153,30 @@ def test_quality_measures_by_hand(docs, empty):
     assert quality.keep_good(empty).columns == empty.columns and quality.keep_good(empty).count() == 0
 
 
+def test_limits_follow_each_group_and_its_language(spark):
+    # Symbols are a fifth of one source and rare in the other; each source's own outlier goes.
+    marked = lambda seed, n: " ".join(f"{w}#" if k < n else w for k, w in enumerate(prose(seed, 100).split()))
+    rows = [(i, marked(i, 60 + i % 9), "en", "code") for i in range(150)] + [(1000 + i, marked(i, i % 3), "en", "news") for i in range(300)]
+    rows += [(2000, marked(1, 100) + " ####" * 60, "en", "code"), (2001, marked(2, 70), "en", "news")]
+    docs = spark.createDataFrame(rows, "doc_id BIGINT, text STRING, lang STRING, source STRING")
+    measures = quality.text_measures(docs)
+    assert {r["doc_id"] for r in quality.judge(measures, quality.limits(measures)).where("not kept").collect()} == {2000, 2001}
+
+    shares = {}
+    for r in measures.collect():
+        shares.setdefault(r["source"], []).append(r["n_symbols"] / r["word_chars"])
+    shares["both"] = shares["code"] + shares["news"]
+
+    def highest(values):
+        low, high = np.quantile(values, [0.25, 0.75], method="inverted_cdf")
+        return high + 6 * max(high - low, 0.01)
+
+    for r in quality.limits(measures).collect():
+        own = shares[r["source"]]
+        want = (len(own) * highest(own) + 20 * highest(shares["both"])) / (len(own) + 20)
+        assert abs(r["max_symbol_share"] - want) < 0.05 * want
+
+
 def test_language_model_is_a_distribution_and_beats_counts(spark, empty):
     # Every possible text of one word: known words and one unknown share probability 1 before the end.
     train = [(i, " ".join(["the cat sat"] * 5 + [f"w{i}"])) for i in range(40)]
