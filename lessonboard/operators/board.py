@@ -184,18 +184,20 @@ def pending_list(classified: DataFrame, excluded: DataFrame, rules: Rules = DEFA
 def duplicate_lesson_entries(classified: DataFrame) -> DataFrame:
     """Student-days with two or more rows, whether they span both tabs and are identical.
 
-    Rows are identical when the smallest and largest record of their prepared
-    columns (tab and row number aside) are equal, nulls matching nulls.
+    Rows are identical when their prepared columns (tab and row number aside)
+    are equal, nulls matching nulls. They are compared by two 64-bit hashes, so
+    the log is aggregated by hash instead of sorted by its text.
     """
-    content = [c for c in PREPARED_COLUMNS if c not in ("source_rank", "row_no")]
+    content = [c for c in PREPARED_COLUMNS if c not in ("source_rank", "row_no", "lesson_date", "student")]
     content += ["is_late", "is_comprehensive", "status", "retest"]
-    record = F.struct(*[F.col(c) for c in content])
+    # A hash skips nulls, so whether a cell is null is hashed as well.
+    cells = [part for c in content for part in (F.col(c), F.col(c).isNull())]
+    prints = [F.xxhash64(F.lit(seed), *cells) for seed in (0, 1)]
     grouped = classified.groupBy("lesson_date", "student").agg(
         F.count(F.lit(1)).alias("rows"),
         (F.min("source_rank") != F.max("source_rank")).alias("in_both_tabs"),
-        F.min(record).alias("_lo"),
-        F.max(record).alias("_hi"),
+        *(f(h).alias(f"{name}{i}") for i, h in enumerate(prints) for f, name in ((F.min, "_lo"), (F.max, "_hi"))),
     )
     return grouped.filter(F.col("rows") >= 2).select(
-        "lesson_date", "student", "rows", "in_both_tabs", F.col("_lo").eqNullSafe(F.col("_hi")).alias("identical")
+        "lesson_date", "student", "rows", "in_both_tabs", F.expr("_lo0 = _hi0 and _lo1 = _hi1").alias("identical")
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,6 +33,26 @@ def row_range() -> Column:
     return F.coalesce(F.floor(F.col("row_no") / ROWS_PER_RANGE), F.lit(-(2**63)))
 
 
+# What is added to make an int and a long positive, and the room left for the long.
+_INT, _LONG, _ROOM = Decimal(2**31), Decimal(2**63), Decimal(10**20)
+
+
+def order_key(major: Column, minor: Column) -> Column:
+    """One number that orders rows by ``major`` (an int), then ``minor`` (a long); a null counts as the least.
+
+    Spark finds the least or greatest number of a group in a hash aggregate,
+    but sorts all rows first if it has to compare records or text.
+    """
+    first, second = F.coalesce(major, F.lit(-(2**31))), F.coalesce(minor, F.lit(-(2**63)))
+    return (first.cast("decimal(10,0)") + _INT) * _ROOM + (second.cast("decimal(19,0)") + _LONG)
+
+
+def key_parts(key: Column) -> tuple[Column, Column]:
+    """The int and the long of an :func:`order_key`."""
+    minor = key % _ROOM
+    return ((key - minor) / _ROOM - _INT).cast("int"), (minor - _LONG).cast("long")
+
+
 def number_rows(
     df: DataFrame,
     group: Sequence[str],

@@ -3,9 +3,9 @@
 A student's level comes from the newest scheduled test in a vocabulary book,
 that is, a book whose name contains one of the level keys. The level table is a
 short list that each row is tested against in place, as a subquery's value, so
-the schedule is not shuffled by book. The newest row per student is a
-``max(struct)`` aggregate, which combines map-side and so stays cheap for a name
-shared by many children.
+the schedule is not shuffled by book. The newest row per student comes from
+aggregates that combine map-side and so stay cheap for a name shared by many
+children.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from lessonboard.functions import is_number_text, mask_name, strip_text
 from lessonboard.operators.cleaning import clean_schedule
+from lessonboard.operators.common import key_parts, order_key
 from lessonboard.rules import DEFAULT_RULES, Rules
 
 
@@ -88,22 +89,21 @@ def latest_vocab_book(schedule: DataFrame, levels: DataFrame, log: DataFrame) ->
 
     ``schedule`` is the typed schedule. The test may lie after every lesson,
     and an older vocabulary test beats a newer test in another book. The
-    newest row is picked per student first (a combining aggregate) and only
-    then matched to the log's roster, which is the smaller side by then.
+    newest row is picked per student first (a hash aggregate per book, then one
+    over the few books of a student) and only then matched to the log's roster,
+    which is the smaller side by then.
     """
-    newest = vocab_book_rows(schedule, levels).groupBy("student").agg(
-        F.max(
-            F.struct(
-                F.col("test_date"),
-                (-F.col("row_no")).alias("neg_row_no"),
-                F.col("row_no"),
-                F.col("book_name"),
-                F.col("options"),
-            )
-        ).alias("r")
-    )
+    # The greatest key has the newest date and, as ``~row_no`` falls when ``row_no`` grows, its first row.
+    at = order_key(F.unix_date("test_date"), F.bitwise_not("row_no"))
+    books = vocab_book_rows(schedule, levels).groupBy("student", "book_name", "options").agg(F.max(at).alias("_at"))
+    newest = books.groupBy("student").agg(F.max(F.struct("_at", "book_name", "options")).alias("r"))
+    day, row = key_parts(F.col("r._at"))
     return schedule_for_roster(newest, roster_students(log)).select(
-        "student", "r.row_no", "r.test_date", "r.book_name", "r.options"
+        "student",
+        F.bitwise_not(row).alias("row_no"),
+        F.date_from_unix_date(day).alias("test_date"),
+        "r.book_name",
+        "r.options",
     )
 
 
@@ -226,7 +226,12 @@ def schedule_students_without_lessons(schedule: DataFrame, log: DataFrame) -> Da
 
 
 def planned_test_outcomes(schedule: DataFrame, classified: DataFrame, as_of: _dt.date) -> DataFrame:
-    """Every planned test due by ``as_of``: ``taken``, ``unscored``, ``absent`` or ``no_lesson`` that day.
+    """Every planned test due by ``as_of``: ``taken``, ``unscored``, ``absent`` or ``no_lesson`` that day."""
+    return due_tests(schedule, classified, as_of).select("row_no", "student", "test_date", "book_name", "outcome")
+
+
+def due_tests(schedule: DataFrame, classified: DataFrame, as_of: _dt.date) -> DataFrame:
+    """The schedule's rows due by ``as_of`` with their ``outcome``.
 
     Lessons are first reduced to one row per student and day, so several of
     them never multiply a planned test.
@@ -238,6 +243,4 @@ def planned_test_outcomes(schedule: DataFrame, classified: DataFrame, as_of: _dt
     due = schedule.filter(F.col("student").isNotNull() & (F.col("test_date") <= F.lit(as_of)))
     best = F.col("_best")
     outcome = F.when(best.isNull(), "no_lesson").when(best == 2, "taken").when(best == 1, "unscored").otherwise("absent")
-    return due.join(days, ["student", "test_date"], "left").select(
-        "row_no", "student", "test_date", "book_name", outcome.alias("outcome")
-    )
+    return due.join(days, ["student", "test_date"], "left").withColumn("outcome", outcome).drop("_best")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lessonboard.functions import month_start, strip_text
 from lessonboard.operators.board import display_labels
-from lessonboard.operators.common import number_rows, row_range
+from lessonboard.operators.common import number_rows, order_key, row_range
 from lessonboard.operators.filters import between_dates, for_students
 from lessonboard.operators.summaries import _rate_columns, _with_rate, status_counts
 from lessonboard.rules import DEFAULT_RULES, Rules
@@ -89,10 +89,14 @@ def student_timeline(classified: DataFrame, rules: Rules = DEFAULT_RULES) -> Dat
 
 
 def first_class(log: DataFrame) -> DataFrame:
-    """The class code on each student's first stored row (archive first), even if null."""
-    return log.groupBy("student").agg(
-        F.min(F.struct("source_rank", "row_no", "class_code")).alias("first")
-    ).select("student", F.col("first.class_code").alias("class_code"))
+    """The class code on each student's first stored row (archive first), even if null.
+
+    The log is reduced to each student's classes in a hash aggregate; only those are compared as records.
+    """
+    classes = log.groupBy("student", "class_code").agg(F.min(order_key(F.col("source_rank"), F.col("row_no"))).alias("_at"))
+    return classes.groupBy("student").agg(F.min(F.struct("_at", "class_code")).alias("first")).select(
+        "student", F.col("first.class_code").alias("class_code")
+    )
 
 
 def class_changes(log: DataFrame) -> DataFrame:

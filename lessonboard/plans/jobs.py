@@ -16,7 +16,7 @@ from collections.abc import Iterable
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from lessonboard.operators import board, leaderboards, levels, report, summaries
+from lessonboard.operators import board, leaderboards, levels, month_end, report, summaries
 from lessonboard.operators.cleaning import rejected_rows
 from lessonboard.operators.filters import on_date
 from lessonboard.plans.prepare import (
@@ -161,3 +161,22 @@ def publish_student_report(
         paths[name] = f"{out_dir}/report_{name}"
         write_table(df, paths[name])
     return paths
+
+
+def publish_month_end(
+    spark: SparkSession, tables_dir: str, out_dir: str, as_of: _dt.date, rules: Rules = DEFAULT_RULES
+) -> dict[str, str]:
+    """Close all months before that of ``as_of``: publish the new archive, the remaining live tab and the copies together.
+
+    The given tabs stay as they are. Which rows move is stored once and read for each of the three tables.
+    """
+    t, paths = load_tables(spark, tables_dir, lookups=False), {}
+
+    def write(run_dir: str) -> None:
+        write_table(month_end.finished_rows(t.archive, t.live, as_of, rules), f"{run_dir}/finished")
+        for name, df in month_end.close_months(t.archive, t.live, spark.read.parquet(f"{run_dir}/finished")).items():
+            paths[name] = f"{run_dir}/{name}"
+            write_table(df, paths[name])
+
+    publish(spark, out_dir, write)
+    return paths

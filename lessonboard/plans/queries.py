@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lessonboard.operators import board, changes, cleaning, leaderboards, levels, names, report, summaries
+from lessonboard.operators import board, changes, cleaning, follow_up, leaderboards, levels, names, report, summaries
 from lessonboard.operators.classify import comprehensive_keys as _comprehensive_keys
 from lessonboard.operators.classify import unmarked_comprehensive
 from lessonboard.plans import jobs
@@ -34,6 +34,13 @@ def _levels(p: Prepared) -> DataFrame:
     return levels.student_levels(p.schedule, p.tables.levels, p.log, R)
 
 
+def _kept(spark: SparkSession, tables_dir: str, name: str, rows: DataFrame) -> DataFrame:
+    """Stores rows that job ``name`` reads several times, so that the tabs are scanned and parsed once."""
+    path = f"{job_dir(spark, name, tables_dir)}/rows"
+    write_table(rows, path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 # Load and data quality
 
 
@@ -152,7 +159,8 @@ def day_scoreboard(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_roster(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = load_tables(spark, tables_dir)
-    return board.daily_roster(cleaning.prepare_log(t.archive, t.live, R))
+    pairs = cleaning.prepare_log(t.archive, t.live, R).select("lesson_date", "student").distinct()
+    return board.daily_roster(_kept(spark, tables_dir, "daily_roster", pairs))
 
 
 def lesson_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -298,7 +306,8 @@ def homework_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def student_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return report.student_timeline(_prepared(spark, tables_dir).log, R)
+    rows = _prepared(spark, tables_dir).log.select("student", "lesson_date", "source_rank", "row_no", "status", "is_late")
+    return report.student_timeline(_kept(spark, tables_dir, "student_timeline", rows), R)
 
 
 def first_class(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -338,6 +347,40 @@ def student_report_custom(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(paths["timeline"])
 
 
+# Follow-up and month-end close
+
+
+def _graded(spark: SparkSession, tables_dir: str, name: str) -> tuple[Prepared, DataFrame]:
+    """The typed tabs, and the classified log without homework and texts, stored for several reads."""
+    p = _prepared(spark, tables_dir)
+    rows = p.log.select("source_rank", "row_no", "lesson_date", "student", "status", "retest", "vocab", "spell", "reading", "grammar")
+    return p, _kept(spark, tables_dir, name, rows)
+
+
+def retest_follow_up(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each needed retest was made good by a later pass, and which are still open."""
+    p, log = _graded(spark, tables_dir, "retest_follow_up")
+    return follow_up.retest_follow_up(log, p.tables.excluded, R)
+
+
+def book_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each student has come in each book by the report day, and the units never tested in between."""
+    p = _prepared(spark, tables_dir)
+    return follow_up.book_progress(p.schedule, p.log, report_day(spark))
+
+
+def unit_difficulty(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How students score on days when a unit of a vocabulary book is tested."""
+    p = _prepared(spark, tables_dir)
+    return follow_up.unit_difficulty(p.schedule, p.tables.levels, p.log, p.tables.excluded, R)
+
+
+def archive_finished_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the archive with all months before the report day's, the remaining live tab and the copies; returns the archive."""
+    out = job_dir(spark, "archive_finished_months", tables_dir)
+    return spark.read.parquet(jobs.publish_month_end(spark, tables_dir, out, report_day(spark), R)["archive"])
+
+
 # Streams
 
 
