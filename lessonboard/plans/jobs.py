@@ -40,13 +40,21 @@ def load_lesson_log(
     """
     prepared = classify_tabs(tables, rules)
     write_lesson_log(prepared.log, f"{out_dir}/lesson_log")
+    return store_side_tables(spark, prepared, f"{out_dir}/lesson_log", out_dir, rules)
+
+
+def store_side_tables(
+    spark: SparkSession, prepared: Prepared, log_path: str, out_dir: str, rules: Rules = DEFAULT_RULES
+) -> Prepared:
+    """Write ``rejected`` and ``schedule``; returns the run's inputs with the log stored at ``log_path``."""
+    tables = prepared.tables
     # A plan of its own rather than a persisted copy of every typed row: it
     # reads only row_no, the date and the name, and parses only the dates.
     write_table(rejected_rows(tables.archive, tables.live, rules), f"{out_dir}/rejected")
     write_table(prepared.schedule, f"{out_dir}/schedule")
     return Prepared(
         tables,
-        read_lesson_log(spark, f"{out_dir}/lesson_log"),
+        read_lesson_log(spark, log_path),
         spark.read.parquet(f"{out_dir}/schedule"),
     )
 

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as _dt
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lessonboard.functions import month_start
 from lessonboard.operators.classify import classify, comprehensive_keys, flag_comprehensive
@@ -42,19 +45,24 @@ def prepare(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT_RULES)
     return classify_tabs(load_tables(spark, tables_dir), rules)
 
 
-def write_lesson_log(log: DataFrame, path: str) -> None:
+def write_lesson_log(log: DataFrame, path: str, months: Sequence[_dt.date] | None = None) -> None:
     """Store the classified table partitioned by lesson month; a rerun replaces it.
 
+    With ``months``, named by their first days, only these are replaced; the files of all others stay.
+
     The ``rebalance`` hint groups rows by month before the write, and adaptive
     execution splits a large month into pieces of the advisory partition
     size, so each task writes one file of one month instead of every task
     writing a small file into every month. Unlike a range repartition it
     needs no sampling pass over the (re-computed) input.
     """
+    rows = log.select(*LESSON_LOG_COLUMNS, month_start("lesson_date").alias("lesson_month"))
+    if months is not None:
+        rows = rows.filter(F.col("lesson_month").isin(*months))
     (
-        log.select(*LESSON_LOG_COLUMNS, month_start("lesson_date").alias("lesson_month"))
-        .hint("rebalance", "lesson_month")
+        rows.hint("rebalance", "lesson_month")
         .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static" if months is None else "dynamic")
         .partitionBy("lesson_month")
         .parquet(path)
     )

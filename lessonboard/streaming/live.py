@@ -9,7 +9,8 @@ same capture that came in earlier batches, rebuilds the outputs from the
 archive and schedule (re-read each time) plus that capture, and publishes them
 together with the capture's rows and id. A batch repeated after a failure
 therefore finds either its own result or the state before it, and a restart
-from the checkpoint resumes without double counting. No watermark is used:
+from the checkpoint resumes without double counting. The board's classified log
+is kept between runs, and a capture rewrites only the months it changes. No watermark is used:
 corrections of any age must count.
 """
 
@@ -22,12 +23,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lessonboard.operators import leaderboards
-from lessonboard.plans.jobs import load_lesson_log, write_scoreboard
+from lessonboard.plans.jobs import store_side_tables, write_scoreboard
 from lessonboard.plans.prepare import classify_tabs
 from lessonboard.plans.publishing import Run, publish, published
 from lessonboard.rules import DEFAULT_RULES, Rules
 from lessonboard.sources import load_tables, read_snapshot_stream
 from lessonboard.sources.tabs import LIVE_SCHEMA
+from lessonboard.streaming.months import refresh_lesson_log
 
 # Writes a job's outputs under a folder from the tables folder and one capture.
 Outputs = Callable[[SparkSession, str, DataFrame, str], None]
@@ -88,11 +90,12 @@ def _start(
     return writer.start()
 
 
-def _board_outputs(rules: Rules) -> Outputs:
-    def write(spark: SparkSession, tables_dir: str, capture: DataFrame, out_dir: str) -> None:
-        # Store the capture's classified log once; the eight outputs read it back.
-        tables = load_tables(spark, tables_dir, live=capture)
-        write_scoreboard(load_lesson_log(spark, tables, out_dir, rules), out_dir, rules)
+def _board_outputs(out_dir: str, rules: Rules) -> Outputs:
+    def write(spark: SparkSession, tables_dir: str, capture: DataFrame, path: str) -> None:
+        # Keep one classified log up to date; the eight outputs read it back.
+        prepared = classify_tabs(load_tables(spark, tables_dir, live=capture), rules)
+        log_path = refresh_lesson_log(spark, tables_dir, prepared.log, capture, out_dir, rules)
+        write_scoreboard(store_side_tables(spark, prepared, log_path, path, rules), path, rules)
 
     return write
 
@@ -123,7 +126,7 @@ def start_live_scoreboard(
     ``tables_dir`` provides the archive, schedule and lookups; the captures
     arrive under ``snapshots_path``. By default a batch runs every 30 seconds.
     """
-    handler = _capture_handler(tables_dir, out_dir, _board_outputs(rules))
+    handler = _capture_handler(tables_dir, out_dir, _board_outputs(out_dir, rules))
     return _start(
         spark, snapshots_path, handler, checkpoint or f"{out_dir}/_checkpoint",
         available_now, trigger_seconds, max_files_per_trigger,
@@ -156,7 +159,7 @@ def run_live_scoreboard(spark: SparkSession, tables_dir: str, snapshots_path: st
     """
     q = start_live_scoreboard(spark, tables_dir, snapshots_path, out_dir, available_now=True, **kw)
     q.awaitTermination()
-    run = _publish_empty_if_none(spark, tables_dir, out_dir, _board_outputs(kw.get("rules", DEFAULT_RULES)))
+    run = _publish_empty_if_none(spark, tables_dir, out_dir, _board_outputs(out_dir, kw.get("rules", DEFAULT_RULES)))
     names = ["board", "daily_summary", "monthly_leaderboard", "cumulative_leaderboard",
              "level_groups", "level_occupancy", "hero_audit", "villain_reasons"]
     return {n: f"{run.path}/{n}" for n in names}

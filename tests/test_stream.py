@@ -101,3 +101,52 @@ def test_hero_counts_follow_edits_and_deletions(spark, per_trigger):
     _drain(q)
     rows = {(r.student, r.hero_count) for r in spark.read.parquet(f"{published(spark, out).path}/monthly_hero_counts").collect()}
     assert rows == {("S2", 1)}
+
+
+def _files(folder):
+    """Data files by month, with the time they were written."""
+    found = {}
+    for at, _, names in os.walk(folder):
+        for name in names:
+            if name.endswith(".parquet"):
+                found.setdefault(os.path.basename(at), set()).add((name, os.stat(os.path.join(at, name)).st_mtime_ns))
+    return found
+
+
+def test_a_capture_rewrites_only_the_months_it_changes(spark, tmp_path):
+    from lessonboard.plans.prepare import LESSON_LOG_COLUMNS, read_lesson_log
+    from lessonboard.plans.publishing import publish
+    from lessonboard.streaming.months import refresh_lesson_log
+    from tests.conftest import lesson_rows
+    from tests.conftest import tables as tabs_of
+
+    tabs, out = str(tmp_path / "tabs"), str(tmp_path / "out")
+    t = tabs_of(spark, archive=[(1, "2025-12-01", "S1", "중등", "출석", "95")])
+    t.archive.write.parquet(f"{tabs}/lesson_archive.parquet")
+    t.schedule.write.parquet(f"{tabs}/test_schedule.parquet")
+
+    def run(number, rows, fails=False):
+        def write(path):
+            lesson_rows(spark, rows).write.mode("overwrite").parquet(f"{path}/capture")
+            capture = spark.read.schema(t.live.schema).parquet(f"{path}/capture")
+            log = classify_tabs(type(t)(**{**t.__dict__, "live": capture})).log
+            at = refresh_lesson_log(spark, tabs, log, capture, out)
+            assert _same(read_lesson_log(spark, at).select(LESSON_LOG_COLUMNS), log.select(LESSON_LOG_COLUMNS))
+            if fails:
+                raise RuntimeError("stopped before publishing")
+
+        publish(spark, out, write, number)
+        return _files(f"{out}/lesson_log/rows")
+
+    # Made-up lessons of three months.
+    january, february, march = ((n, f"2026-0{n}-05", "S1", "중등", "출석", "90") for n in (1, 2, 3))
+    first = run(1, [january, february])
+    edited = run(2, [january, (*february[:5], "99")])
+    changed = {month for month in first if first[month] != edited[month]}
+    assert changed == {"lesson_month=2026-02-01"} and len(first) == 3
+    added = run(3, [january, (*february[:5], "99"), march])
+    assert {m for m in added if added[m] != edited.get(m)} == {"lesson_month=2026-03-01"}
+    with pytest.raises(RuntimeError):
+        run(4, [january, february, march], fails=True)
+    run(5, [january, (*february[:5], "99"), march])  # as published, but the log was changed by the run that failed
+    assert "lesson_month=2026-03-01" not in run(6, [january, february])
