@@ -104,3 +104,22 @@ def unit_difficulty(
         (F.sum("total") / F.sum("lessons")).alias("mean_vocab"),
         F.sum("below").alias("below_cut"),
     )
+
+
+def students_at_risk(
+    classified: DataFrame, excluded: DataFrame, as_of: _dt.date, prior_lessons: float = 3.0
+) -> DataFrame:
+    """Per student with graded lessons through ``as_of``, the chance that the next one is judged a villain.
+
+    It is the student's own share of villains, drawn towards the share of all
+    students as if ``prior_lessons`` further lessons had that share. So a
+    student with few lessons is neither cleared nor accused by one of them.
+    Later rows play no part.
+    """
+    graded = classified.filter(F.col("status").isin("hero", "normal", "villain") & (F.col("lesson_date") <= F.lit(as_of)))
+    students = exclude_students(graded, excluded).groupBy("student").agg(
+        F.count(F.lit(1)).alias("lessons"), F.count_if(F.col("status") == "villain").alias("villains")
+    )
+    overall = students.agg(F.sum("villains") / F.sum("lessons")).scalar()
+    chance = (F.col("villains") + overall * prior_lessons) / (F.col("lessons") + F.lit(prior_lessons))
+    return students.withColumn("chance", chance)

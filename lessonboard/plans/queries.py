@@ -375,6 +375,12 @@ def unit_difficulty(spark: SparkSession, tables_dir: str) -> DataFrame:
     return follow_up.unit_difficulty(p.schedule, p.tables.levels, p.log, p.tables.excluded, R)
 
 
+def students_at_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each student's next graded lesson after the report day is judged a villain."""
+    rows = _prepared(spark, tables_dir)
+    return follow_up.students_at_risk(rows.log, rows.tables.excluded, report_day(spark))
+
+
 def archive_finished_months(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes the archive with all months before the report day's, the remaining live tab and the copies; returns the archive."""
     out = job_dir(spark, "archive_finished_months", tables_dir)

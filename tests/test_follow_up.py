@@ -79,6 +79,28 @@ def test_unit_difficulty_counts_a_lesson_once_per_unit(spark):
     assert got == {1: (2, 1, 92.5, 1), 2: (3, 2, 280 / 3, 1), 3: (2, 1, 92.5, 1)}
 
 
+def test_chance_lies_between_the_student_and_all(spark):
+    villain = ("50", "50", "50")
+    live = [_lesson(n, "2026-03-02", scores=villain) for n in (1, 2)] + [_lesson(n, "2026-03-03", "다라") for n in (3, 4)]
+    live += [_lesson(5, "2026-03-16", "다라", villain), _lesson(6, "2026-03-02", "마바", villain)]
+    t = tables(spark, live=live, excluded=["마바"])
+    rows = follow_up.students_at_risk(classify_tabs(t).log, t.excluded, DAY).collect()
+    assert {tuple(r) for r in rows} == {("가나", 2, 2, 0.7), ("다라", 2, 0, 0.3)}
+    assert follow_up.students_at_risk(classify_tabs(tables(spark)).log, t.excluded, DAY).count() == 0
+
+
+def test_chances_predict_the_lessons_that_follow(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    chances = {r.student: r for r in queries.students_at_risk(spark, folder).collect()}
+    after = prepare(spark, folder).log.filter(F.col("status").isin("hero", "normal", "villain") & (F.col("lesson_date") > F.lit(DAY)))
+    days = after.groupBy("student", "lesson_date").agg(F.max((F.col("status") == "villain").cast("int")).alias("villain"))
+    following = days.groupBy("student").agg(F.min(F.struct("lesson_date", "villain")).alias("day")).collect()
+    pairs = [(chances[r.student].chance, r.day.villain) for r in following if r.student in chances]
+    same = sum(r.villains for r in chances.values()) / sum(r.lessons for r in chances.values())
+    assert len(pairs) > 300
+    assert sum((p - y) ** 2 for p, y in pairs) < 0.9 * sum((same - y) ** 2 for _, y in pairs)
+
+
 def test_closing_a_month_moves_each_lesson_once(spark):
     twice = [_lesson(n, "2026-02-10") for n in (3, 4, 5)]
     live = [*twice, _lesson(6, "2026. 2. 11"), _lesson(7, "2026-03-01"), _lesson(8, "unknown"), _lesson(9, "2026-01-05", group=None)]
