@@ -26,7 +26,7 @@ def changed_rows(captures: DataFrame) -> DataFrame:
     ids = ids.select("snapshot_id", *(f("snapshot_id").over(in_order).alias(n) for f, n in ((F.lag, "before"), (F.lead, "after"))))
     rows = (
         captures.select("snapshot_id", "row_no", F.struct(*(blank_to_null(c).alias(c) for c in CELLS)).alias("cells"))
-        .join(ids, "snapshot_id")
+        .join(F.broadcast(ids), "snapshot_id")  # a join by shuffle would put a whole capture in one task
         .repartition("row_no")
         .dropDuplicates(["row_no", "snapshot_id"])
     )

@@ -3,7 +3,7 @@
 import datetime as dt
 import unicodedata
 
-from lessonboard.operators.changes import CELLS, live_tab_changes
+from lessonboard.operators.changes import CELLS, changed_rows, live_tab_changes
 from lessonboard.operators.classify import comprehensive_keys
 from lessonboard.operators.cleaning import clean_schedule
 from lessonboard.operators.names import split_student_names
@@ -60,6 +60,17 @@ def test_added_edited_and_deleted_rows(spark):
     assert live_tab_changes(captures.limit(0), keys).count() == 0
 
 
+def test_no_task_gets_a_whole_capture(spark):
+    captures = _captures(spark, [(s, n, "2026-03-02", f"S{n}") for s in (1, 2) for n in range(5)])
+    kept = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as for captures too large to guess their number
+    try:
+        plan = changed_rows(captures)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", kept)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_changes_equal_a_comparison_of_whole_captures(spark, small_dir):
     """Every capture is loaded as the live tab of its own, and neighbours are compared in Python."""
     source = spark.read.schema(SNAPSHOT_SCHEMA).parquet(f"{small_dir}/live_snapshots.parquet")
