@@ -1,9 +1,8 @@
 """The daily scoreboard and its side lists: roster, masked names, audits, retests, pending.
 
 The board numbers each date's rows by status, class order and name. That
-numbering is computed with ``number_rows`` split by status and class, the name's
-first characters, the name and ranges of row numbers, so a crowded day and a
-very common name are both spread over many tasks.
+numbering is computed with ``number_rows`` split by status, class and the name's
+first character, so a crowded day is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -91,14 +90,14 @@ def daily_scoreboard(
         _status_rank().alias("_status"),
         F.col("class_order").isNull().cast("int").alias("_unknown"),
         F.coalesce(F.col("class_order"), F.lit(0)).alias("_cls"),
-        *_name_starts(),
-        row_range().alias("_range"),
+        F.substring("student", 1, 1).alias("_first"),
     )
+    # One level: finer ones would count nearly as many groups as there are rows, once for each level.
     numbered = number_rows(
         board,
         ["lesson_date"],
-        [["_status", "_unknown", "_cls"], ["_first"], ["_second"], ["student"], ["source_rank", "_range"]],
-        [F.col("row_no")],
+        [["_status", "_unknown", "_cls", "_first"]],
+        [F.col("student"), F.col("source_rank"), F.col("row_no")],
     )
     return numbered.select(
         "lesson_date",

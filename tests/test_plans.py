@@ -57,3 +57,14 @@ def test_lookups_are_not_reshuffled(spark, small_dir):
     t = load_tables(spark, small_dir)
     for lookup in (t.levels, t.classes, t.excluded):
         assert "RoundRobinPartitioning" not in _plan(lookup)
+
+
+def test_board_reads_the_log_twice(spark, small_dir, tmp_path):
+    """Once for the rows and once for the sizes of their groups, however finely the board is ordered."""
+    p = prepare(spark, small_dir)
+    path = str(tmp_path / "lesson_log")
+    write_lesson_log(p.log, path)
+    classes = spark.createDataFrame([("A", 1)], "class_code STRING, class_order INT")
+    excluded = spark.createDataFrame([("S",)], "student STRING")
+    plan = _plan(board.daily_scoreboard(read_lesson_log(spark, path), classes, excluded))
+    assert plan.count("FileScan parquet") == 2
