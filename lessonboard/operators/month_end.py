@@ -17,10 +17,12 @@ _LESSON = [c for c in PREPARED_COLUMNS if c not in ("source_rank", "row_no", *HO
 
 
 def _lesson() -> Column:
-    """All that makes two rows the same lesson, as one text that is never null; missing cells are left out by name."""
-    kinds = {"vocab", "spell", "reading", "grammar"}
-    # Adding zero makes a score of -0 the same as 0.
-    return F.to_json(F.struct(*((F.col(c) + F.lit(0.0) if c in kinds else F.col(c)).alias(c) for c in _LESSON)))
+    """All that makes two rows the same lesson, as two 64-bit hashes, so that the tabs are not shuffled by their text."""
+    scores = {"vocab", "spell", "reading", "grammar"}
+    # Adding zero makes a score of -0 the same as 0. A hash skips nulls, so whether a cell is null is hashed as well.
+    cells = [F.col(c) + F.lit(0.0) if c in scores else F.col(c) for c in _LESSON]
+    parts = [part for c in cells for part in (c, c.isNull())]
+    return F.struct(*(F.xxhash64(F.lit(seed), *parts).alias(f"hash{seed}") for seed in (0, 1)))
 
 
 def finished_rows(archive: DataFrame, live: DataFrame, as_of: _dt.date, rules: Rules = DEFAULT_RULES) -> DataFrame:

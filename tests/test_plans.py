@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from lessonboard.operators import board, leaderboards, levels, summaries
+from lessonboard.operators import board, leaderboards, levels, month_end, summaries
 from lessonboard.plans.prepare import prepare, read_lesson_log, write_lesson_log
 
 
@@ -68,3 +68,9 @@ def test_board_reads_the_log_twice(spark, small_dir, tmp_path):
     excluded = spark.createDataFrame([("S",)], "student STRING")
     plan = _plan(board.daily_scoreboard(read_lesson_log(spark, path), classes, excluded))
     assert plan.count("FileScan parquet") == 2
+
+
+def test_finished_lessons_are_not_shuffled_by_text(spark, small_dir):
+    t = prepare(spark, small_dir).tables
+    plan = _plan(month_end.finished_rows(t.archive, t.live, dt.date(2026, 3, 15)))
+    assert "to_json" not in plan and "StructsToJson" not in plan
