@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lessonboard.functions import mask_name, with_late_suffix
 from lessonboard.operators.classify import is_absent, spell_ok, vocab_ok
-from lessonboard.operators.common import exclude_students, number_rows, row_range
+from lessonboard.operators.common import exclude_students, number_rows
 from lessonboard.operators.cleaning import PREPARED_COLUMNS
 from lessonboard.rules import DEFAULT_RULES, STATUS_ORDER, Rules
 
