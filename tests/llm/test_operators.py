@@ -184,6 +184,23 @@ def test_rare_pairs_score_the_same_joined_or_broadcast(docs, monkeypatch):
         assert np.allclose(r[2:], whole[i][2:], rtol=1e-5)
 
 
+def test_rare_words_score_the_same_joined_or_broadcast(docs, monkeypatch):
+    held_out = F.col("doc_id") % 4 == 1
+    whole = by_id(pitman_yor.score(docs, held_out))
+    monkeypatch.setattr(pitman_yor, "HEAD_WORDS", 20)
+    monkeypatch.setattr(pitman_yor, "HEAD_PAIRS", 50)
+    for i, r in by_id(pitman_yor.score(docs, held_out)).items():
+        assert r[:5] == whole[i][:5] and np.allclose(r[5:], whole[i][5:], rtol=1e-5)
+
+
+def test_pairs_seen_once_are_not_stored(spark):
+    docs = spark.createDataFrame([(0, "a b a b c d"), (1, "c d e f"), (2, "e f g")], "doc_id BIGINT, text STRING")
+    _, pairs, words = pitman_yor.train(docs.where("doc_id < 2"), docs.where("doc_id = 2"))
+    # a b and c d come twice in training; e f comes once there and in the other text.
+    assert sorted(r["n"] for r in pairs.collect()) == [1, 2, 2]
+    assert words.count() == 7
+
+
 def test_leaks_are_found_whole_and_clean_texts_left(spark, docs, empty):
     items = spark.createDataFrame([(1, texts()[3][:200].rsplit(" ", 1)[0]), (2, prose(1234, 30)), (3, None), (4, "one two")], "item_id BIGINT, text STRING")
     assert {(r["doc_id"], r["item_id"]) for r in leaks.find_leaks(docs, items).collect()} == {(3, 1), (21, 4), (22, 4)}
