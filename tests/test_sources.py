@@ -40,3 +40,19 @@ def test_schedule_csv_with_original_headers(spark, tmp_path):
     assert (rows[0].student, str(rows[0].test_date), rows[0].range_start, rows[0].range_end) == ("D01", "2026-03-02", 3, 12)
     assert (rows[0].book_name, rows[0].options) == ("수능필수 2판", "파생어 포함")
     assert (rows[1].student, rows[1].test_date, rows[1].range_start, rows[1].range_end) == (None, None, None, None)
+
+
+def test_numbering_csv_rows_does_not_shuffle_them_by_file(spark, tmp_path):
+    # Made-up lessons. Without size estimates a small tab is joined like a large one.
+    folder = tmp_path / "live.csv"
+    folder.mkdir()
+    for part, names in (("a", ["D01", "D02"]), ("b", ["D03"])):
+        (folder / f"{part}.csv").write_text("이름,날짜\n" + "".join(f"{n},2026-03-02\n" for n in names), encoding="utf-8")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = read_lesson_log(spark, str(folder))
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert {(r.row_no, r.student) for r in df.collect()} == {(1, "D01"), (2, "D02"), (3, "D03")}
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
