@@ -5,7 +5,9 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from lessonboard.operators import board, leaderboards, levels, month_end, summaries
+from lessonboard.operators.cleaning import prepare_log, rejected_rows
 from lessonboard.plans.prepare import prepare, read_lesson_log, write_lesson_log
+from tests.conftest import tables
 
 
 def _plan(df):
@@ -74,3 +76,11 @@ def test_finished_lessons_are_not_shuffled_by_text(spark, small_dir):
     t = prepare(spark, small_dir).tables
     plan = _plan(month_end.finished_rows(t.archive, t.live, dt.date(2026, 3, 15)))
     assert "to_json" not in plan and "StructsToJson" not in plan
+
+
+def test_filters_do_not_parse_cells_again(spark):
+    t = tables(spark, live=[(1, "2026-03-02", "S1", "중등"), (2, "no date", "S2")])
+    for df in prepare_log(t.archive, t.live), rejected_rows(t.archive, t.live):
+        filters = df._jdf.queryExecution().optimizedPlan().toString().split("Filter ")[1:]
+        assert filters and not any("RLIKE" in f.splitlines()[0] or "trim(" in f.splitlines()[0] for f in filters)
+        assert df.count() == 1
