@@ -18,6 +18,8 @@ import pyarrow.compute as pc
 
 # Texts are handled in slices of about this many bytes, which bounds memory.
 SLICE_BYTES = 1 << 20
+# So many bytes are hashed at a time: arrays with eight bytes for each of them stay in the processor's cache.
+_BLOCK_BYTES = (1 << 16) - 1
 
 _BYTE_BASE = 0x9E3779B97F4A7C15 | 5
 _WORD_BASE = 0xD1342543DE82EF95
@@ -81,6 +83,18 @@ def _ranges(values: np.ndarray, start: np.ndarray, end: np.ndarray, powers: _Pow
     return mix((total[end] - total[start]) * down[start] + (end - start).astype(np.uint64))
 
 
+def _byte_ranges(body: np.ndarray, value: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hash of each ``body[start:end]``, with ``value`` for each byte; both ascend. A longer range is a block of its own."""
+    hashes = np.empty(len(start), np.uint64)
+    at = 0
+    while at < len(start):
+        first = start[at]
+        to = max(at + 1, int(np.searchsorted(end, first + _BLOCK_BYTES, "right")))
+        hashes[at:to] = _ranges(value[body[first : end[to - 1]]], start[at:to] - first, end[at:to] - first, _BYTES)
+        at = to
+    return hashes
+
+
 @dataclass
 class Words:
     """The words of ``n_rows`` texts in order.
@@ -163,13 +177,13 @@ def find_words(texts: pa.Array, lower: bool = False, breaks: np.ndarray = SPACE,
     end = np.flatnonzero(~space & (after | edge[1:])) + 1
     first = np.searchsorted(start, offsets)
     row = np.repeat(np.arange(len(offsets) - 1), np.diff(first))
-    hashes = _ranges((_LOWER_VALUES if lower else _BYTE_VALUES)[body], start, end, _BYTES)
+    hashes = _byte_ranges(body, _LOWER_VALUES if lower else _BYTE_VALUES, start, end)
     return Words(body, offsets, row, start, end, hashes, first)
 
 
 def range_hashes(body: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """Hash of each byte range ``body[start:end]``."""
-    return _ranges(_BYTE_VALUES[body], start, end, _BYTES)
+    """Hash of each byte range ``body[start:end]``; starts and ends ascend."""
+    return _byte_ranges(body, _BYTE_VALUES, start, end)
 
 
 def slices(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:

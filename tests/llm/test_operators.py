@@ -3,14 +3,17 @@
 import hashlib
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from lessonboard.llm import idfiles, jaccard, languages, leaks, lengths, mixing, pitman_yor, quality, repeats, sharding
 from lessonboard.llm.encoding import default_tokenizer
+from lessonboard.llm.words import find_words
 
 SCHEMA = "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT, hash STRING, node INT"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -262,3 +265,15 @@ def test_languages_of_held_out_and_mixed_texts(spark, empty):
     assert found[100]["lang_pred"] == found[101]["lang_pred"] == "und"
     assert found[102]["lang_pred"] == "one" and abs(found[102]["score"] - 2 / 3) < 0.05
     assert languages.predict_languages(empty, F.lit(False)).count() == 0
+
+
+def test_words_are_hashed_alike_and_in_little_memory():
+    long = ["x" * 70_000, "y" * 65_535, "z"]
+    text = " ".join(long + prose(3, 200_000).split())
+    tracemalloc.start()
+    words = find_words(pa.array([text]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 50 * len(text)
+    for i in 0, 1, 2, 3, 100_000, 200_002:
+        assert words.hash[i] == find_words(pa.array([text.split()[i]])).hash[0]
